@@ -62,6 +62,29 @@ def statement(*parts: str, **params) -> str:
     return Template(body).safe_substitute({k: str(v) for k, v in params.items()})
 
 
+PROGRESS = ["progress_detail", "progress_kpis", "progress_by_date", "progress_by_line", "progress_band_counts",
+            "quantity_variance_by_product", "overproduction_report", "unplanned_production",
+            "plan_by_product_date"]
+BACKLOG = ["backlog", "backlog_kpis", "backlog_by_line", "backlog_by_product", "backlog_by_date",
+           "top_backlog_products", "fifo_queue", "backlog_drilldown", "backlog_trend"]
+
+FIRST_LINE = "line = (SELECT min(line) FROM clean_master WHERE line IS NOT NULL)"
+
+
+def progress(part: str, start=None, end=None, line=None) -> str:
+    """A progress statement over [start, end] (default: the whole span) and a line."""
+    if start is not None and end is None:
+        end = start
+    return statement("progress_rows", part, start=sql_date(start, FIRST_DAY), end=sql_date(end, LATEST_DAY),
+                     line_filter=line_filter(line))
+
+
+def backlog(part: str, as_of=None, line_filter: str = "TRUE", k: int = 20, start=None, end=None) -> str:
+    """A backlog statement for ``as_of`` (default: the latest scheduled day)."""
+    return statement("progress_rows", "backlog_rows", part, as_of=sql_date(as_of), line_filter=line_filter,
+                     k=k, start=sql_date(start, FIRST_DAY), end=sql_date(end, LATEST_DAY))
+
+
 def _board(part: str, statuses_filter: bool = True) -> str:
     params = dict(day=LATEST_DAY, line_filter="TRUE", search_filter="TRUE")
     if statuses_filter:
@@ -78,4 +101,8 @@ def default_statements() -> dict[str, str]:
         "format_board_report": _board("format_board_report"),
         "daily_line_summary": statement("daily_line_summary", day=LATEST_DAY),
         "search_products": statement("search_products", search_filter="TRUE"),
+        **{name: progress(name) for name in PROGRESS},
+        **{name: backlog(name) for name in BACKLOG},
+        "backlog_line_kpis": backlog("backlog_line_kpis", line_filter=FIRST_LINE),
+        "plan_by_product": statement("plan_by_product", day=LATEST_DAY),
     }

@@ -14,7 +14,11 @@ from prodtrack.sources.actuals import load_actuals
 from prodtrack.sources.products import ingest_products
 from prodtrack.sources.schedules import ingest_schedules
 from prodtrack.sources.tables import read_table
-from prodtrack.plans import daily
+from pyspark.sql import functions as F
+
+from prodtrack.operators import plan
+from prodtrack.operators.filters import earliest_due_date, latest_due_date, resolve_day
+from prodtrack.plans import backlog, daily, progress
 
 
 def _clean(spark: SparkSession, data_dir: str):
@@ -66,3 +70,117 @@ def format_board_report(spark: SparkSession, data_dir: str, day=None, line=None,
 def search_products(spark: SparkSession, data_dir: str, pattern: str = "") -> DataFrame:
     master = ingest_products(read_table(spark, data_dir, "product_master"))
     return daily.search_products(master, pattern)
+
+
+# ---------------------------------------------------------------------------
+# Progress
+# ---------------------------------------------------------------------------
+
+def _progress(spark, data_dir):
+    return progress.progress_rows(*_clean(spark, data_dir))
+
+
+def progress_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return progress.progress_detail(*_clean(spark, data_dir))
+
+
+def progress_kpis(spark: SparkSession, data_dir: str, start=None, end=None, line=None) -> DataFrame:
+    return progress.progress_kpis(_progress(spark, data_dir), start, end, line)
+
+
+def progress_by_date(spark: SparkSession, data_dir: str, start=None, end=None, line=None) -> DataFrame:
+    return progress.progress_by_date(_progress(spark, data_dir), start, end, line)
+
+
+def progress_by_line(spark: SparkSession, data_dir: str, start=None, end=None, line=None) -> DataFrame:
+    return progress.progress_by_line(_progress(spark, data_dir), start, end, line)
+
+
+def progress_band_counts(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    return progress.progress_band_counts(_progress(spark, data_dir), start, end)
+
+
+def completion_percentiles_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    return progress.completion_percentiles_by_line(_progress(spark, data_dir))
+
+
+def quantity_variance_by_product(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    return progress.quantity_variance_by_product(_progress(spark, data_dir), start, end)
+
+
+def overproduction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return progress.overproduction_report(_progress(spark, data_dir))
+
+
+def unplanned_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    return progress.unplanned_production(*_clean(spark, data_dir))
+
+
+def plan_by_product_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    master, schedule, _ = _clean(spark, data_dir)
+    return plan.plan_by_product_date(schedule, master)
+
+
+def plan_by_product(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    master, schedule, _ = _clean(spark, data_dir)
+    return plan.plan_by_product(schedule, master, resolve_day(schedule, day))
+
+
+# ---------------------------------------------------------------------------
+# Backlog
+# ---------------------------------------------------------------------------
+
+def _backlog_rows(spark, data_dir, as_of):
+    return backlog.backlog_rows(*_clean(spark, data_dir), as_of=as_of)
+
+
+def backlog_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Overdue product-dates before ``as_of`` (default: the latest scheduled day)."""
+    return backlog.backlog(*_clean(spark, data_dir), as_of=as_of)
+
+
+def backlog_kpis(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return backlog.backlog_kpis(_backlog_rows(spark, data_dir, as_of))
+
+
+def backlog_by_line(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return backlog.backlog_by_line(_backlog_rows(spark, data_dir, as_of))
+
+
+def backlog_line_kpis(spark: SparkSession, data_dir: str, as_of=None, line=None) -> DataFrame:
+    """Headline of one line; by default the first line in plain character order."""
+    master, schedule, totals = _clean(spark, data_dir)
+    rows = backlog.backlog_rows(master, schedule, totals, as_of)
+    if line is None:
+        chosen = master.where(F.col("line").isNotNull()).agg(F.min("line")).scalar()
+        return backlog.backlog_line_kpis(rows.where(F.col("line") == chosen), None)
+    return backlog.backlog_line_kpis(rows, line)
+
+
+def backlog_by_product(spark: SparkSession, data_dir: str, as_of=None, line=None) -> DataFrame:
+    return backlog.backlog_by_product(_backlog_rows(spark, data_dir, as_of), line)
+
+
+def backlog_by_date(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return backlog.backlog_by_date(_backlog_rows(spark, data_dir, as_of))
+
+
+def top_backlog_products(spark: SparkSession, data_dir: str, as_of=None, k: int = 20) -> DataFrame:
+    return backlog.top_backlog_products(_backlog_rows(spark, data_dir, as_of), k)
+
+
+def fifo_queue(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return backlog.fifo_queue(_backlog_rows(spark, data_dir, as_of))
+
+
+def backlog_drilldown(spark: SparkSession, data_dir: str, as_of=None, line=None) -> DataFrame:
+    return backlog.backlog_drilldown(fifo_queue(spark, data_dir, as_of), line)
+
+
+def backlog_trend(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Backlog headline for every day from ``start`` to ``end`` (default: the
+    schedule's first and last due dates) with current totals."""
+    master, schedule, totals = _clean(spark, data_dir)
+    start = earliest_due_date(schedule) if start is None else start
+    end = latest_due_date(schedule) if end is None else end
+    return backlog.backlog_trend(backlog.pending_rows(master, schedule, totals), start, end)
