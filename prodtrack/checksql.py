@@ -68,6 +68,9 @@ PROGRESS = ["progress_detail", "progress_kpis", "progress_by_date", "progress_by
 BACKLOG = ["backlog", "backlog_kpis", "backlog_by_line", "backlog_by_product", "backlog_by_date",
            "top_backlog_products", "fifo_queue", "backlog_drilldown", "backlog_trend"]
 
+FOLDED = ["apply_declarations", "upsert_actuals", "declaration_outcome_summary", "declaration_lateness",
+          "outcome_counts", "export_actuals_sheet"]
+
 FIRST_LINE = "line = (SELECT min(line) FROM clean_master WHERE line IS NOT NULL)"
 
 
@@ -105,4 +108,8 @@ def default_statements() -> dict[str, str]:
         **{name: backlog(name) for name in BACKLOG},
         "backlog_line_kpis": backlog("backlog_line_kpis", line_filter=FIRST_LINE),
         "plan_by_product": statement("plan_by_product", day=LATEST_DAY),
+        "validate_declarations": statement("declaration_inputs", "validate_declarations"),
+        "dedupe_declarations": statement("dedupe_declarations"),
+        **{name: statement("declaration_inputs", "declaration_fold", name) for name in FOLDED},
+        "record_declarations": statement("declaration_inputs", "declaration_fold", "upsert_actuals"),
     }

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from prodtrack.operators import plan
 from prodtrack.operators.filters import earliest_due_date, latest_due_date, resolve_day
-from prodtrack.plans import backlog, daily, progress
+from prodtrack.plans import backlog, daily, declarations, progress, recording
+from prodtrack.session import shared_dir
+from prodtrack.sources.store import VersionedStore
 
 
 def _clean(spark: SparkSession, data_dir: str):
@@ -184,3 +186,57 @@ def backlog_trend(spark: SparkSession, data_dir: str, start=None, end=None) -> D
     start = earliest_due_date(schedule) if start is None else start
     end = latest_due_date(schedule) if end is None else end
     return backlog.backlog_trend(backlog.pending_rows(master, schedule, totals), start, end)
+
+
+# ---------------------------------------------------------------------------
+# Declarations
+# ---------------------------------------------------------------------------
+
+def _declaration_inputs(spark, data_dir):
+    master, schedule, totals = _clean(spark, data_dir)
+    decl = read_table(spark, data_dir, "declarations")
+    return decl, declarations.declaration_plan(schedule, master), totals
+
+
+def dedupe_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return declarations.dedupe_declarations(read_table(spark, data_dir, "declarations"))
+
+
+def validate_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return declarations.validate_declarations(*_declaration_inputs(spark, data_dir))
+
+
+def _applied(spark, data_dir):
+    return declarations.apply_declarations(*_declaration_inputs(spark, data_dir))
+
+
+def apply_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _applied(spark, data_dir).drop("declared_at")
+
+
+def upsert_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    decl, plan_, totals = _declaration_inputs(spark, data_dir)
+    applied = declarations.apply_declarations(decl, plan_, totals)
+    return declarations.upsert_actuals(totals, declarations.totals_updates(applied))
+
+
+def declaration_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return declarations.declaration_outcome_summary(_applied(spark, data_dir))
+
+
+def declaration_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return declarations.declaration_lateness(_applied(spark, data_dir))
+
+
+def record_declarations(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Record new declarations and publish totals in ``store`` (default: a new
+    folder under the session's shared working folder)."""
+    decl, plan_, totals = _declaration_inputs(spark, data_dir)
+    root = store or f"{shared_dir(spark)}/record_declarations-{VersionedStore.new_run_id()}"
+    return recording.record_declarations(decl, plan_, totals, VersionedStore(spark, root))
+
+
+def export_actuals_sheet(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    published = record_declarations(spark, data_dir, store)
+    master = ingest_products(read_table(spark, data_dir, "product_master"))
+    return recording.export_actuals_sheet(published, master)

@@ -1,5 +1,5 @@
 -- Clean inputs: the clean master, the clean schedule and the current totals.
-WITH
+WITH RECURSIVE
 pm AS (
   SELECT row_no,
          CASE WHEN code IN ('', 'NA', 'N/A', 'null', 'NaN') THEN NULL ELSE code END AS code,

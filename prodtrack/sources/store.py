@@ -1,0 +1,69 @@
+"""Versioned tables: readers only ever see complete, committed versions.
+
+A version's parts are written to fresh folders named by version number and a
+run id; a small commit record written last makes the version visible.  A run
+that stops half-way leaves unreferenced folders behind, never a half-written
+table, and its rerun writes to new folders.  Delta-style ``MERGE`` is not
+available on plain Parquet, so updates are published as whole new versions.
+"""
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("parts", T.StringType()),
+    T.StructField("meta", T.StringType()),
+])
+
+
+class VersionedStore:
+    """A folder of committed versions, each a set of named Parquet parts."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def commits(self) -> list[dict]:
+        """Committed versions in order (the commit log is tiny: one row per version)."""
+        try:
+            rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
+        except AnalysisException:
+            return []
+        out = [{"version": r["version"], "parts": json.loads(r["parts"]), "meta": json.loads(r["meta"])}
+               for r in rows]
+        return sorted(out, key=lambda c: c["version"])
+
+    def latest(self) -> dict | None:
+        c = self.commits()
+        return c[-1] if c else None
+
+    def read(self, part: str, schema: T.StructType, version: dict | None = None) -> DataFrame | None:
+        version = version or self.latest()
+        if version is None or part not in version["parts"]:
+            return None
+        return self.spark.read.schema(schema).parquet(version["parts"][part])
+
+    def read_all(self, part: str, schema: T.StructType) -> DataFrame:
+        """The union of one part over every committed version (e.g. an append-only log)."""
+        paths = [c["parts"][part] for c in self.commits() if part in c["parts"]]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def part_path(self, part: str, version: int, run_id: str) -> str:
+        return f"{self.root}/{part}/v{version:08d}-{run_id}"
+
+    def commit(self, version: int, parts: dict[str, str], meta: dict) -> None:
+        """Make a version visible.  Fails if another run committed the same number."""
+        row = [(version, json.dumps(parts), json.dumps(meta))]
+        (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write
+         .mode("errorifexists").json(f"{self.root}/_commits/v={version:08d}"))
+
+    @staticmethod
+    def new_run_id() -> str:
+        return uuid.uuid4().hex[:12]
