@@ -71,6 +71,12 @@ BACKLOG = ["backlog", "backlog_kpis", "backlog_by_line", "backlog_by_product", "
 FOLDED = ["apply_declarations", "upsert_actuals", "declaration_outcome_summary", "declaration_lateness",
           "outcome_counts", "export_actuals_sheet"]
 
+PLAIN = ["ingest_products", "ingest_schedules", "load_actuals", "master_duplicate_codes", "actuals_key_conflicts",
+         "schedule_coverage", "available_dates", "available_lines", "line_name_variants", "unknown_schedule_codes",
+         "duplicate_documents", "schedule_date_conflicts", "unresolved_schedule_dates", "invalid_quantities",
+         "orphan_actuals", "date_labels", "product_labels"]
+LISTING = ["bad_schedule_files", "schedule_manifest", "validate_inputs"]
+
 FIRST_LINE = "line = (SELECT min(line) FROM clean_master WHERE line IS NOT NULL)"
 
 
@@ -112,4 +118,7 @@ def default_statements() -> dict[str, str]:
         "dedupe_declarations": statement("dedupe_declarations"),
         **{name: statement("declaration_inputs", "declaration_fold", name) for name in FOLDED},
         "record_declarations": statement("declaration_inputs", "declaration_fold", "upsert_actuals"),
+        "export_board_csv": _board("export_board_csv"),
+        **{name: statement(name) for name in PLAIN},
+        **{name: statement("listing", name) for name in LISTING},
     }

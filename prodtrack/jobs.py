@@ -10,23 +10,21 @@ plan.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prodtrack.sources.actuals import load_actuals
-from prodtrack.sources.products import ingest_products
-from prodtrack.sources.schedules import ingest_schedules
 from prodtrack.sources.tables import read_table
 from pyspark.sql import functions as F
 
 from prodtrack.operators import plan
 from prodtrack.operators.filters import earliest_due_date, latest_due_date, resolve_day
-from prodtrack.plans import backlog, daily, declarations, progress, recording
+from prodtrack.plans import backlog, daily, declarations, progress, quality, recording
+from prodtrack.sources import actuals, files, products, schedules, sinks
 from prodtrack.session import shared_dir
 from prodtrack.sources.store import VersionedStore
 
 
 def _clean(spark: SparkSession, data_dir: str):
-    master = ingest_products(read_table(spark, data_dir, "product_master"))
-    schedule = ingest_schedules(read_table(spark, data_dir, "schedule_lines"))
-    totals = load_actuals(read_table(spark, data_dir, "actual_rows"))
+    master = products.ingest_products(read_table(spark, data_dir, "product_master"))
+    schedule = schedules.ingest_schedules(read_table(spark, data_dir, "schedule_lines"))
+    totals = actuals.load_actuals(read_table(spark, data_dir, "actual_rows"))
     return master, schedule, totals
 
 
@@ -70,7 +68,7 @@ def format_board_report(spark: SparkSession, data_dir: str, day=None, line=None,
 
 
 def search_products(spark: SparkSession, data_dir: str, pattern: str = "") -> DataFrame:
-    master = ingest_products(read_table(spark, data_dir, "product_master"))
+    master = products.ingest_products(read_table(spark, data_dir, "product_master"))
     return daily.search_products(master, pattern)
 
 
@@ -238,5 +236,131 @@ def record_declarations(spark: SparkSession, data_dir: str, store: str | None =
 
 def export_actuals_sheet(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     published = record_declarations(spark, data_dir, store)
-    master = ingest_products(read_table(spark, data_dir, "product_master"))
+    master = products.ingest_products(read_table(spark, data_dir, "product_master"))
     return recording.export_actuals_sheet(published, master)
+
+
+# ---------------------------------------------------------------------------
+# Ingest, listings and data quality
+# ---------------------------------------------------------------------------
+
+def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.ingest_products(read_table(spark, data_dir, "product_master"))
+
+
+def ingest_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schedules.ingest_schedules(read_table(spark, data_dir, "schedule_lines"))
+
+
+def load_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return actuals.load_actuals(read_table(spark, data_dir, "actual_rows"))
+
+
+def publish_clean_inputs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the clean master, the clean schedule (partitioned by due date), the
+    totals snapshot and the quarantine list of unreadable workbooks."""
+    out = out_dir.rstrip("/")
+    sinks.write_clean_master(ingest_products(spark, data_dir), f"{out}/clean_master")
+    sinks.write_clean_schedule(ingest_schedules(spark, data_dir), f"{out}/clean_schedule")
+    sinks.write_totals(load_actuals(spark, data_dir), f"{out}/totals")
+    files.bad_schedule_files(read_table(spark, data_dir, "schedule_files")).write.mode("errorifexists") \
+        .parquet(f"{out}/quarantine")
+
+
+def master_duplicate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.master_duplicate_codes(read_table(spark, data_dir, "product_master"))
+
+
+def actuals_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return actuals.actuals_key_conflicts(read_table(spark, data_dir, "actual_rows"))
+
+
+def bad_schedule_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.bad_schedule_files(read_table(spark, data_dir, "schedule_files"))
+
+
+def schedule_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.schedule_manifest(read_table(spark, data_dir, "schedule_files"))
+
+
+def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Input checks; fails the run when the product master is missing or empty."""
+    checks = files.validate_inputs(read_table(spark, data_dir, "product_master"),
+                                   read_table(spark, data_dir, "schedule_files"),
+                                   read_table(spark, data_dir, "schedule_lines"))
+    return files.require_master(checks)
+
+
+def schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.schedule_coverage(ingest_schedules(spark, data_dir))
+
+
+def available_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.available_dates(ingest_schedules(spark, data_dir))
+
+
+def available_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.available_lines(ingest_products(spark, data_dir))
+
+
+def line_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.line_name_variants(ingest_products(spark, data_dir))
+
+
+def unknown_schedule_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unknown_schedule_codes(ingest_schedules(spark, data_dir), ingest_products(spark, data_dir))
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_documents(ingest_schedules(spark, data_dir))
+
+
+def schedule_date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.schedule_date_conflicts(ingest_schedules(spark, data_dir))
+
+
+def unresolved_schedule_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unresolved_schedule_dates(read_table(spark, data_dir, "schedule_lines"))
+
+
+def invalid_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.invalid_quantities(read_table(spark, data_dir, "schedule_lines"))
+
+
+def orphan_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_actuals(load_actuals(spark, data_dir), ingest_products(spark, data_dir))
+
+
+def date_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.date_labels(ingest_schedules(spark, data_dir))
+
+
+def product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.product_labels(ingest_products(spark, data_dir))
+
+
+def approx_distinct_documents_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.approx_distinct_documents_by_day(ingest_schedules(spark, data_dir))
+
+
+def export_board_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, day=None, line=None,
+                     search=None, statuses=None) -> DataFrame:
+    """Write the filtered board as ``produccion_<day>.csv`` and return its rows.
+
+    ``out_dir`` defaults to a new folder under the session's shared folder.
+    """
+    master, schedule, totals = _clean(spark, data_dir)
+    rows = daily.board_export_rows(master, schedule, totals, day, line, search, statuses)
+    resolved = resolve_day(schedule, day)
+    day_text = spark.range(1).select(F.date_format(resolved, "yyyy-MM-dd")).first()[0]
+    folder = out_dir or f"{shared_dir(spark)}/exports-{VersionedStore.new_run_id()}"
+    sinks.export_board_csv(rows, folder, day_text or "sin-fecha")
+    return rows
+
+
+def refresh_changed_workbooks(spark: SparkSession, data_dir: str, since, stored: DataFrame | None = None) -> DataFrame:
+    """Re-ingest workbooks modified after ``since`` into a stored clean schedule
+    (by default the clean schedule as ingested now)."""
+    lines = read_table(spark, data_dir, "schedule_lines")
+    base = stored if stored is not None else schedules.ingest_schedules(lines)
+    return schedules.refresh_changed_workbooks(base, read_table(spark, data_dir, "schedule_files"), lines, since)

@@ -34,8 +34,8 @@ def master_duplicate_codes(product_master: DataFrame) -> DataFrame:
 
     Columns: row_no, code, product, line, kept_row_no (the group's lowest row_no).
     """
-    cells = _cells(product_master)
-    kept = cells.groupBy("code").agg(F.min("row_no").alias("kept_row_no"))
-    return (cells.join(kept, cells["code"].eqNullSafe(kept["code"]))
-            .where(F.col("row_no") != F.col("kept_row_no"))
-            .select("row_no", cells["code"], "product", "line", "kept_row_no"))
+    cells = _cells(product_master).alias("c")
+    kept = cells.groupBy("code").agg(F.min("row_no").alias("kept_row_no")).alias("k")
+    return (cells.join(kept, F.col("c.code").eqNullSafe(F.col("k.code")))
+            .where(F.col("c.row_no") != F.col("k.kept_row_no"))
+            .select("c.row_no", "c.code", "c.product", "c.line", "k.kept_row_no"))

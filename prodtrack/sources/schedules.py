@@ -74,3 +74,19 @@ def schedule_files_matching(schedule_files: DataFrame) -> DataFrame:
             .select("path", folder_of("path").alias("folder"), workbook_stem("path").alias("stem"),
                     "size_bytes", "modified_at",
                     (F.substring("head", 1, 4) == F.lit(ZIP_MAGIC)).alias("readable")))
+
+
+def refresh_changed_workbooks(stored: DataFrame, schedule_files: DataFrame, schedule_lines: DataFrame,
+                              since) -> DataFrame:
+    """The clean schedule with the rows of workbooks modified after ``since`` replaced.
+
+    Each refreshed path's rows are re-resolved from its current rows as a
+    whole (the date fallback is decided on the complete workbook); a refreshed
+    workbook that can no longer be opened loses its rows.  Rows of other paths
+    stay as stored.
+    """
+    changed = schedule_files_matching(schedule_files).where(F.col("modified_at") > F.lit(since).cast("timestamp_ntz"))
+    readable = changed.where(F.col("readable")).select("path")
+    fresh = ingest_schedules(schedule_lines.join(readable, "path", "left_semi"))
+    kept = stored.join(changed.select("path"), "path", "left_anti")
+    return kept.select(*CLEAN_COLUMNS).unionByName(fresh.select(*CLEAN_COLUMNS))
