@@ -59,6 +59,7 @@ def status_filter(statuses=None) -> str:
 def statement(*parts: str, **params) -> str:
     """The full statement: clean inputs, then the named parts in order."""
     body = "\n".join(_read(p).rstrip().rstrip(";") for p in ("clean_inputs", *parts))
+    params.setdefault("totals", "totals")
     return Template(body).safe_substitute({k: str(v) for k, v in params.items()})
 
 
@@ -121,4 +122,22 @@ def default_statements() -> dict[str, str]:
         "export_board_csv": _board("export_board_csv"),
         **{name: statement(name) for name in PLAIN},
         **{name: statement("listing", name) for name in LISTING},
+        **streamed(),
+    }
+
+
+def streamed() -> dict[str, str]:
+    """Statements of the streaming reports: their final state equals the batch
+    reports computed over the totals published after all declarations."""
+    fold = ("declaration_inputs", "declaration_fold")
+    board = dict(day=LATEST_DAY, line_filter="TRUE", search_filter="TRUE", status_filter=status_filter())
+    return {
+        "stream_schedules": statement("ingest_schedules"),
+        "stream_declarations": statement(*fold, "apply_declarations"),
+        "stream_declaration_outcomes": statement(*fold, "outcome_counts"),
+        "stream_progress": statement(*fold, "progress_rows", "progress_detail", totals="merged",
+                                     start=FIRST_DAY, end=LATEST_DAY, line_filter="TRUE"),
+        "stream_backlog": statement(*fold, "progress_rows", "backlog_rows", "fifo_queue", totals="merged",
+                                    as_of=LATEST_DAY, start=FIRST_DAY, end=LATEST_DAY, line_filter="TRUE"),
+        "stream_daily_board": statement(*fold, "board_rows", "daily_board", totals="merged", **board),
     }

@@ -10,7 +10,10 @@ plan.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prodtrack.schemas import TABLES
 from prodtrack.sources.tables import read_table
+from prodtrack.streaming import declarations as decl_stream
+from prodtrack.streaming import schedules as sched_stream
 from pyspark.sql import functions as F
 
 from prodtrack.operators import plan
@@ -364,3 +367,60 @@ def refresh_changed_workbooks(spark: SparkSession, data_dir: str, since, stored:
     lines = read_table(spark, data_dir, "schedule_lines")
     base = stored if stored is not None else schedules.ingest_schedules(lines)
     return schedules.refresh_changed_workbooks(base, read_table(spark, data_dir, "schedule_files"), lines, since)
+
+
+# ---------------------------------------------------------------------------
+# Streaming
+# ---------------------------------------------------------------------------
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
+    """One input table read as a stream (its files in arrival order)."""
+    return (spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
+            .option("maxFilesPerTrigger", max_files).parquet(data_dir))
+
+
+def _work_folder(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark)}/{name}-{VersionedStore.new_run_id()}"
+
+
+def stream_schedules(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Ingest workbooks as their listing rows arrive; returns the clean schedule built."""
+    work = work or _work_folder(spark, "stream_schedules")
+    rec = sched_stream.run_schedule_stream(spark, table_stream(spark, data_dir, "schedule_files"),
+                                           read_table(spark, data_dir, "schedule_lines"),
+                                           f"{work}/store", f"{work}/checkpoint")
+    return rec.clean_schedule()
+
+
+def _declaration_stream(spark, data_dir, work, views_kind=None, as_of=None, day=None):
+    master, schedule, totals = _clean(spark, data_dir)
+    plan_ = declarations.declaration_plan(schedule, master)
+    views = decl_stream.DerivedViews(clean_master=master, clean_schedule=schedule,
+                                     progress=views_kind == "progress",
+                                     backlog_as_of=(backlog.resolve_as_of(schedule, as_of)
+                                                    if views_kind == "backlog" else None),
+                                     board_day=(resolve_day(schedule, day) if views_kind == "board" else None))
+    work = work or _work_folder(spark, "stream_declarations")
+    return decl_stream.run_declaration_stream(spark, table_stream(spark, data_dir, "declarations"), plan_, totals,
+                                              f"{work}/store", f"{work}/checkpoint", views)
+
+
+def stream_declarations(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Apply declarations as they stream in; returns the outcome of every seq."""
+    return _declaration_stream(spark, data_dir, work).outcomes()
+
+
+def stream_declaration_outcomes(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    return _declaration_stream(spark, data_dir, work).part("counts")
+
+
+def stream_progress(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    return _declaration_stream(spark, data_dir, work, "progress").part("progress")
+
+
+def stream_backlog(spark: SparkSession, data_dir: str, work: str | None = None, as_of=None) -> DataFrame:
+    return _declaration_stream(spark, data_dir, work, "backlog", as_of=as_of).part("backlog")
+
+
+def stream_daily_board(spark: SparkSession, data_dir: str, work: str | None = None, day=None) -> DataFrame:
+    return _declaration_stream(spark, data_dir, work, "board", day=day).part("board")

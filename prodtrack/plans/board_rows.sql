@@ -5,7 +5,7 @@
   FROM clean_schedule WHERE due_date = (SELECT d FROM board_day) GROUP BY code
 )
 , board_totals AS (
-  SELECT code, actual_batches, actual_qty FROM totals
+  SELECT code, actual_batches, actual_qty FROM $totals
   WHERE due_date = (SELECT d FROM board_day) AND code IS NOT NULL
 )
 , board_measured AS (

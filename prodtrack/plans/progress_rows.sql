@@ -7,7 +7,7 @@
 )
 , pr_joined AS (
   SELECT p.*, coalesce(t.actual_batches, 0) AS total_batches, coalesce(t.actual_qty, 0) AS total_qty
-  FROM pr_plan p LEFT JOIN totals t ON t.due_date = p.due_date AND t.code = p.code
+  FROM pr_plan p LEFT JOIN $totals t ON t.due_date = p.due_date AND t.code = p.code
 )
 , progress_rows AS (
   SELECT due_date, code, product, line, plan_batches::BIGINT AS plan_batches,
