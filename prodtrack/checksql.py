@@ -70,7 +70,7 @@ BACKLOG = ["backlog", "backlog_kpis", "backlog_by_line", "backlog_by_product", "
            "top_backlog_products", "fifo_queue", "backlog_drilldown", "backlog_trend"]
 
 FOLDED = ["apply_declarations", "upsert_actuals", "declaration_outcome_summary", "declaration_lateness",
-          "outcome_counts", "export_actuals_sheet"]
+          "export_actuals_sheet"]
 
 PLAIN = ["ingest_products", "ingest_schedules", "load_actuals", "master_duplicate_codes", "actuals_key_conflicts",
          "schedule_coverage", "available_dates", "available_lines", "line_name_variants", "unknown_schedule_codes",
@@ -78,6 +78,8 @@ PLAIN = ["ingest_products", "ingest_schedules", "load_actuals", "master_duplicat
          "orphan_actuals", "date_labels", "product_labels"]
 LISTING = ["bad_schedule_files", "schedule_manifest", "validate_inputs"]
 
+HISTORY = ["daily_board_history", "status_counts_by_day", "line_summary_history"]
+
 FIRST_LINE = "line = (SELECT min(line) FROM clean_master WHERE line IS NOT NULL)"
 
 
@@ -122,6 +124,7 @@ def default_statements() -> dict[str, str]:
         "export_board_csv": _board("export_board_csv"),
         **{name: statement(name) for name in PLAIN},
         **{name: statement("listing", name) for name in LISTING},
+        **{name: statement("board_history", name) for name in HISTORY},
         **streamed(),
     }
 

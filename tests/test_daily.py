@@ -66,3 +66,17 @@ def test_search_products(spark, sf001, pattern):
     sql = checksql.statement("search_products",
                              search_filter=checksql.search_filter(pattern, "code", "product"))
     assert_same_rows(jobs.search_products(spark, sf001, pattern), sf001, sql)
+
+
+@pytest.mark.parametrize("data", DATA)
+@pytest.mark.parametrize("name", ["daily_board_history", "status_counts_by_day", "line_summary_history"])
+def test_history_reports(spark, request, data, name):
+    d = request.getfixturevalue(data)
+    assert_same_rows(getattr(jobs, name)(spark, d), d, checksql.default_statements()[name])
+
+
+def test_history_day_equals_board(spark, sf001):
+    day = "2024-03-05"
+    hist = jobs.daily_board_history(spark, sf001).where(f"due_date = DATE'{day}'").drop("due_date")
+    board = jobs.daily_board(spark, sf001, day=day, statuses=[]).drop("product", "line")
+    assert sorted(map(tuple, hist.collect())) == sorted(map(tuple, board.collect()))
