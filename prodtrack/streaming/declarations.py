@@ -1,32 +1,35 @@
 """Production declarations applied continuously with per-product-date state.
 
 Declarations arrive in nearly, but not exactly, ``seq`` order and some are
-delivered twice.  Each product-date keeps as state its running totals, the
-last applied seq and a compact history of its declarations (seq, declared
-values, outcome), seeded from the current totals.  A micro-batch whose
-declarations all follow the last applied seq is folded incrementally; one
-that brings an older seq re-folds that product-date from its seed, so the
-result always equals applying every declaration in seq order.  A seq already
-in the history is ignored, and there is no watermark on the due date: late
-production for any past date is applied however late it arrives.
-
-Every micro-batch is published by ``foreachBatch`` as one committed version
-of a ``VersionedStore`` (outcome-log rows, outcome counts, merged totals and,
-if asked, progress, backlog and one day's board for the touched
-product-dates).  The version number is the batch id + 1, so a batch replayed
-after a restart that had already been committed is skipped, and one that had
-not is written to fresh folders: nothing is lost or counted twice.
+delivered twice.  Each micro-batch is handled by ``foreachBatch`` as one
+committed version of a ``VersionedStore``:
+
+1. seqs already in the outcome log are dropped (redeliveries count once);
+2. the running totals and last applied seq of every product-date (the key
+   state, seeded from the current totals) are attached to the new rows;
+3. product-dates whose new seqs all follow their last applied seq are folded
+   on from their running totals; a product-date that receives an older seq is
+   re-folded from its seed over its logged history plus the new rows, so the
+   result always equals applying every declaration in seq order;
+4. the outcome rows, the new key state, outcome counts, merged totals and,
+   if asked, progress, backlog and one day's board for the touched
+   product-dates are written, and the version is committed last.
+
+The fold itself is the batch fold: hash-partitioned by product-date, sorted
+by seq, one vectorised pass per partition, so there is no per-key call.
+There is no watermark on the due date: late production for any past date is
+applied however late it arrives.  The version number is the batch id + 1, so
+a batch replayed after a restart that had already been committed is skipped,
+and one that had not is written to fresh folders: nothing is lost or counted
+twice.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from prodtrack.plans import backlog as bl
 from prodtrack.plans import daily
@@ -35,36 +38,6 @@ from prodtrack.plans import progress as pr
 from prodtrack.schemas import QTY, TOTALS
 from prodtrack.sources.store import VersionedStore
 
-QTY_UNITS = dec.QTY_UNITS
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("plan_b", T.LongType()),
-    T.StructField("plan_q", T.LongType()),
-    T.StructField("seed_a", T.LongType()),
-    T.StructField("seed_q", T.LongType()),
-    T.StructField("a", T.LongType()),
-    T.StructField("q", T.LongType()),
-    T.StructField("last_seq", T.LongType()),
-    T.StructField("seqs", T.ArrayType(T.LongType())),
-    T.StructField("raw_b", T.ArrayType(T.LongType())),
-    T.StructField("raw_q", T.ArrayType(T.LongType())),
-    T.StructField("at_us", T.ArrayType(T.LongType())),
-    T.StructField("outcomes", T.ArrayType(T.StringType())),
-])
-
-EMIT_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("due_date", T.DateType()),
-    T.StructField("code", T.StringType()),
-    T.StructField("batches", T.LongType()),
-    T.StructField("qty_units", T.LongType()),
-    T.StructField("outcome", T.StringType()),
-    T.StructField("batches_after", T.LongType()),
-    T.StructField("qty_after_units", T.LongType()),
-    T.StructField("declared_us", T.LongType()),
-    T.StructField("prev_outcome", T.StringType()),
-])
-
 LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("due_date", T.DateType()),
@@ -87,106 +60,15 @@ COUNTS_SCHEMA = T.StructType([
 ])
 
 
-def _none_if_nan(v):
-    return None if v is None or (isinstance(v, float) and v != v) else int(v)
-
-
-def _fold(plan_b, plan_q, a, q, b_list, q_list):
-    """Outcomes and running totals for declarations in seq order from totals (a, q)."""
-    outcomes, after_a, after_q = [], [], []
-    for b, dq in zip(b_list, q_list):
-        o = dec.fold_step(plan_b, plan_q, a, q, b, dq)
-        if o == dec.ACCEPTED:
-            a += b
-            q += dq
-        outcomes.append(o)
-        after_a.append(a)
-        after_q.append(q)
-    return outcomes, after_a, after_q, a, q
-
-
-def apply_key(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Stateful step of one product-date (see the module notes)."""
-    new = pd.concat(list(pdfs), ignore_index=True)
-    if state.exists:
-        (plan_b, plan_q, seed_a, seed_q, a, q, last_seq,
-         seqs, raw_b, raw_q, at_us, outcomes) = state.get
-        seqs, raw_b, raw_q, at_us, outcomes = (list(seqs), list(raw_b), list(raw_q), list(at_us), list(outcomes))
-    else:
-        first = new.iloc[0]
-        plan_b, plan_q = int(first["plan_b"]), int(first["plan_q"])
-        seed_a, seed_q = int(first["seed_a"]), int(first["seed_q"])
-        a, q, last_seq = seed_a, seed_q, None
-        seqs, raw_b, raw_q, at_us, outcomes = [], [], [], [], []
-    known = set(seqs)
-    new = new.drop_duplicates("seq").sort_values("seq")
-    new = new[~new["seq"].isin(known)]
-    if new.empty:
-        return
-    n_seq = [int(s) for s in new["seq"]]
-    n_rb = [_none_if_nan(v) for v in new["raw_b"]]
-    n_rq = [_none_if_nan(v) for v in new["raw_q"]]
-    n_at = [int(v) for v in new["at_us"]]
-    due, code = key
-    if last_seq is None or n_seq[0] > last_seq:
-        o, aa, qq, a, q = _fold(plan_b, plan_q, a, q, [v or 0 for v in n_rb], [v or 0 for v in n_rq])
-        emit_idx = list(range(len(seqs), len(seqs) + len(n_seq)))
-        seqs += n_seq
-        raw_b += n_rb
-        raw_q += n_rq
-        at_us += n_at
-        prev = [None] * len(n_seq)
-        outcomes += o
-        emit = (emit_idx, o, aa, qq, prev)
-    else:
-        rows = sorted(zip(seqs + n_seq, raw_b + n_rb, raw_q + n_rq, at_us + n_at,
-                          outcomes + [None] * len(n_seq)))
-        seqs, raw_b, raw_q, at_us, old = (list(x) for x in zip(*rows))
-        o, aa, qq, a, q = _fold(plan_b, plan_q, seed_a, seed_q, [v or 0 for v in raw_b], [v or 0 for v in raw_q])
-        outcomes = o
-        emit = (list(range(len(seqs))), o, aa, qq, old)
-    last_seq = seqs[-1]
-    state.update((plan_b, plan_q, seed_a, seed_q, a, q, last_seq, seqs, raw_b, raw_q, at_us, outcomes))
-    idx, o, aa, qq, prev = emit
-    yield pd.DataFrame({
-        "seq": [seqs[i] for i in idx],
-        "due_date": [due] * len(idx),
-        "code": [code] * len(idx),
-        "batches": pd.array([raw_b[i] for i in idx], dtype="Int64"),
-        "qty_units": pd.array([raw_q[i] for i in idx], dtype="Int64"),
-        "outcome": o,
-        "batches_after": aa,
-        "qty_after_units": qq,
-        "declared_us": [at_us[i] for i in idx],
-        "prev_outcome": prev,
-    })
-
-
-def prepare(stream: DataFrame, plan: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach plan and seed totals to each streamed declaration (stream-static joins)."""
-    t = (totals.where(F.col("due_date").isNotNull() & F.col("code").isNotNull())
-         .select("due_date", "code", F.col("actual_batches").alias("sb"), F.col("actual_qty").alias("sq")))
-    def units(c):
-        return (c * F.lit(QTY_UNITS)).cast("long")
-
-    return (stream.join(plan, ["due_date", "code"], "left").join(t, ["due_date", "code"], "left")
-            .select("seq", "due_date", "code",
-                    F.col("batches").alias("raw_b"),
-                    units(F.col("qty")).alias("raw_q"),
-                    F.unix_micros(F.col("declared_at").cast("timestamp")).alias("at_us"),
-                    F.coalesce("plan_batches", F.lit(0).cast("long")).alias("plan_b"),
-                    units(F.coalesce("plan_qty", F.lit(0).cast("decimal(28,4)"))).alias("plan_q"),
-                    F.coalesce("sb", F.lit(0).cast("long")).alias("seed_a"),
-                    units(F.coalesce("sq", F.lit(0).cast(QTY))).alias("seed_q")))
-
-
-def stateful_outcomes(stream: DataFrame, plan: DataFrame, totals: DataFrame) -> DataFrame:
-    return (prepare(stream, plan, totals).groupBy("due_date", "code")
-            .applyInPandasWithState(apply_key, EMIT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
-
-
-def _from_units(c: str):
-    return (F.col(c).cast("decimal(38,0)") / F.lit(QTY_UNITS)).cast(QTY)
+KEYSTATE_SCHEMA = T.StructType([
+    T.StructField("due_date", T.DateType()),
+    T.StructField("code", T.StringType()),
+    T.StructField("actual_batches", T.LongType()),
+    T.StructField("actual_qty", QTY),
+    T.StructField("last_seq", T.LongType()),
+])
+
+DECL_COLUMNS = ["seq", "declared_at", "due_date", "code", "batches", "qty"]
 
 
 @dataclass
@@ -201,11 +83,13 @@ class DerivedViews:
 
 
 class DeclarationStream:
-    """Publishes each micro-batch of the stateful fold as a committed version."""
+    """Publishes each micro-batch of declarations as a committed version."""
 
-    def __init__(self, spark: SparkSession, store_root: str, seed_totals: DataFrame, views: DerivedViews):
+    def __init__(self, spark: SparkSession, store_root: str, plan: DataFrame, seed_totals: DataFrame,
+                 views: DerivedViews):
         self.spark = spark
         self.store = VersionedStore(spark, store_root)
+        self.plan = plan
         self.seed_totals = seed_totals
         self.views = views
 
@@ -220,9 +104,10 @@ class DeclarationStream:
         parts["totals"] = totals_path
         totals = self.spark.read.schema(TOTALS).parquet(totals_path)
         parts.update(self._write_views(totals, None, 0, run, None))
-        counts_path = self.store.part_path("counts", 0, run)
-        self.spark.createDataFrame([], COUNTS_SCHEMA).write.parquet(counts_path)
-        parts["counts"] = counts_path
+        for name, schema in [("counts", COUNTS_SCHEMA), ("keystate", KEYSTATE_SCHEMA)]:
+            path = self.store.part_path(name, 0, run)
+            self.spark.createDataFrame([], schema).write.parquet(path)
+            parts[name] = path
         self.store.commit(0, parts, {"batch_id": -1})
 
     def _write_views(self, totals: DataFrame, touched: DataFrame | None, version: int, run: str,
@@ -257,34 +142,72 @@ class DeclarationStream:
         out.write.parquet(path)
         return path
 
+    @staticmethod
+    def _latest_per_seq(log: DataFrame) -> DataFrame:
+        w = Window.partitionBy("seq").orderBy(F.col("version").desc())
+        return log.withColumn("r", F.row_number().over(w)).where("r = 1").drop("r")
+
+    def _fold_batch(self, arrived: DataFrame, previous: dict) -> DataFrame:
+        """Outcome rows of one micro-batch, with the outcome they replace."""
+        keys = ["due_date", "code"]
+        log = self.store.read_all("log", LOG_SCHEMA)
+        fresh = dec.dedupe_declarations(arrived.select(*DECL_COLUMNS)).drop("copies")
+        fresh = fresh.join(log.select("seq"), "seq", "left_anti")
+        state = self.store.read("keystate", KEYSTATE_SCHEMA, previous)
+        first_new = fresh.groupBy(*keys).agg(F.min("seq").alias("first_new"))
+        late = (first_new.join(state.select(*keys, "last_seq"), keys)
+                .where(F.col("first_new") < F.col("last_seq")).select(*keys))
+
+        # Product-dates in order: fold on from their running totals.
+        seed = self.seed_totals.where(F.col("due_date").isNotNull() & F.col("code").isNotNull()) \
+            .select(*keys, "actual_batches", "actual_qty")
+        running = seed.join(state.select(*keys), keys, "left_anti") \
+            .unionByName(state.select(*keys, "actual_batches", "actual_qty"))
+        on_time = dec.apply_declarations(fresh.join(late, keys, "left_anti"), self.plan, running) \
+            .withColumn("prev_outcome", F.lit(None).cast("string"))
+
+        # Product-dates that received an older seq: re-fold their whole history from the seed.
+        logged = self._latest_per_seq(log.join(late, keys, "left_semi"))
+        history = logged.select(*DECL_COLUMNS).unionByName(fresh.join(late, keys, "left_semi").select(*DECL_COLUMNS))
+        refolded = dec.apply_declarations(history, self.plan, self.seed_totals) \
+            .join(logged.select("seq", F.col("outcome").alias("prev_outcome")), "seq", "left")
+        return on_time.unionByName(refolded)
+
     # -- one micro-batch ----------------------------------------------------
-    def publish(self, emitted: DataFrame, batch_id: int) -> None:
+    def publish(self, arrived: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         previous = self.store.latest()
         if previous is not None and previous["version"] >= version:
             return  # replay of a batch that was already committed
         run = self.store.new_run_id()
         log_path = self.store.part_path("log", version, run)
-        (emitted.select("seq", "due_date", "code", "batches", _from_units("qty_units").alias("qty"), "outcome",
-                        "batches_after", _from_units("qty_after_units").alias("qty_after"),
-                        F.timestamp_micros("declared_us").cast("timestamp_ntz").alias("declared_at"),
-                        "prev_outcome", F.lit(version).cast("long").alias("version"))
+        (self._fold_batch(arrived, previous)
+         .select(*[c for c in LOG_SCHEMA.fieldNames() if c != "version"], F.lit(version).cast("long").alias("version"))
          .write.parquet(log_path))
         log = self.spark.read.schema(LOG_SCHEMA).parquet(log_path)
         parts = {"log": log_path}
 
+        # Key state: running totals and last seq of every touched product-date.
+        touched_state = (log.groupBy("due_date", "code")
+                         .agg(F.max(F.struct("seq", "batches_after", "qty_after")).alias("r"))
+                         .select("due_date", "code", F.col("r.batches_after").alias("actual_batches"),
+                                 F.col("r.qty_after").alias("actual_qty"), F.col("r.seq").alias("last_seq")))
+        old_state = self.store.read("keystate", KEYSTATE_SCHEMA, previous)
+        state_path = self.store.part_path("keystate", version, run)
+        (old_state.join(touched_state.select("due_date", "code"), ["due_date", "code"], "left_anti")
+         .select(*KEYSTATE_SCHEMA.fieldNames()).unionByName(touched_state).write.parquet(state_path))
+        parts["keystate"] = state_path
+
         # Outcome counts: add this batch's outcomes, take back re-judged ones.
-        prev_log = self.store.read_all("log", LOG_SCHEMA)
-        replaced = prev_log.join(log.where(F.col("prev_outcome").isNotNull()).select("seq"), "seq", "left_semi")
-        replaced = replaced.withColumn("r", F.row_number().over(
-            Window.partitionBy("seq").orderBy(F.col("version").desc()))).where("r = 1")
-        def sign(df, s):
-            return df.select("outcome", F.lit(s).alias("n"), (F.coalesce("batches", F.lit(0)) * s).alias("b"),
-                             (F.coalesce("qty", F.lit(0).cast(QTY)) * s).alias("q"))
+        def signed(df, outcome_col, s):
+            return df.where(F.col(outcome_col).isNotNull()).select(
+                F.col(outcome_col).alias("outcome"), F.lit(s).alias("n"),
+                (F.coalesce("batches", F.lit(0)) * s).alias("b"),
+                (F.coalesce("qty", F.lit(0).cast(QTY)) * s).alias("q"))
 
         prev_counts = self.store.read("counts", COUNTS_SCHEMA, previous).select(
             "outcome", F.col("declarations").alias("n"), F.col("batches").alias("b"), F.col("qty").alias("q"))
-        counts = (prev_counts.unionByName(sign(log, 1)).unionByName(sign(replaced, -1))
+        counts = (prev_counts.unionByName(signed(log, "outcome", 1)).unionByName(signed(log, "prev_outcome", -1))
                   .groupBy("outcome").agg(F.sum("n").cast("long").alias("declarations"),
                                           F.sum("b").cast("long").alias("batches"),
                                           F.sum("q").cast("decimal(28,4)").alias("qty"))
@@ -308,10 +231,8 @@ class DeclarationStream:
     # -- results --------------------------------------------------------------
     def outcomes(self) -> DataFrame:
         """Latest outcome of every seq (a re-folded seq replaces its earlier row)."""
-        log = self.store.read_all("log", LOG_SCHEMA)
-        w = Window.partitionBy("seq").orderBy(F.col("version").desc())
-        return (log.withColumn("r", F.row_number().over(w)).where("r = 1")
-                .select("seq", "due_date", "code", "batches", "qty", "outcome", "batches_after", "qty_after"))
+        return self._latest_per_seq(self.store.read_all("log", LOG_SCHEMA)).select(
+            "seq", "due_date", "code", "batches", "qty", "outcome", "batches_after", "qty_after")
 
     def part(self, name: str) -> DataFrame:
         latest = self.store.latest()
@@ -323,10 +244,9 @@ def run_declaration_stream(spark: SparkSession, stream: DataFrame, plan: DataFra
                            available_now: bool = True, processing_time: str | None = None) -> DeclarationStream:
     """Start (or resume) the stream; with ``available_now`` it runs until the
     input present now is processed, otherwise it keeps polling."""
-    recorder = DeclarationStream(spark, store_root, seed_totals, views or DerivedViews())
+    recorder = DeclarationStream(spark, store_root, plan, seed_totals, views or DerivedViews())
     recorder.initialise()
-    writer = (stateful_outcomes(stream, plan, seed_totals).writeStream
-              .foreachBatch(recorder.publish).option("checkpointLocation", checkpoint))
+    writer = stream.writeStream.foreachBatch(recorder.publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time or "60 seconds")
     query: StreamingQuery = writer.start()

@@ -68,7 +68,7 @@ def plant(spark):
 
     master = ingest_products(spark.createDataFrame(PRODUCTS, PRODUCT_MASTER))
     lines = [(f"plan/{s}.xlsx", c, d, q, r, None) for s, c, d, q, r in SCHEDULE]
-    lines += [("plan/notas.xlsx", "001", "X1", "100", "2024-01-01")]
+    lines += [("plan/notas.xlsx", "001", "X1", "100", "2024-01-01", None)]
     schedule = ingest_schedules(spark.createDataFrame(lines, SCHEDULE_LINES))
     actual_rows = [(n, k, b, q, None, None, None, None) for n, k, b, q in ACTUALS]
     totals = load_actuals(spark.createDataFrame(actual_rows, ACTUAL_ROWS))

@@ -92,19 +92,20 @@ def test_decode_sheet_cells(folder):
 def test_schedule_workbooks_to_clean_schedule(spark, folder):
     lines, bad = read_schedule_workbooks(spark, str(folder / "plantas"))
     assert sorted(r["path"] for r in bad.collect()) == ["p1/20240104.xlsx", "p1/~$20240101.xlsx"]
-    got = sorted(tuple(r) for r in lines.select("path", "code", "doc_no", "qty_raw", "due_raw").collect())
-    assert got == [
+    got = sorted((tuple(r) for r in lines.select("path", "code", "doc_no", "qty_raw", "due_raw").collect()),
+                 key=repr)
+    assert got == sorted([
         ("p1/20240101.xlsx", "00000007", None, "3.5", None),
         ("p1/20240101.xlsx", "00000007", "OP-1", "10", None),
         ("p1/20240101.xlsx", "00000008", "OP-2", "12,5", None),
         ("p1/20240102.xlsx", "00000007", "OP-3", "4", "2024-01-02 12:00:00"),
         ("p1/20240102.xlsx", "00000007", "OP-4", "5", "2024-01-03"),
-    ]
+    ], key=repr)
     clean = ingest_schedules(lines).select("stem", "doc_no", F.col("qty").cast("double"), "due_date").collect()
-    assert sorted((r[0], r[1], r[2], str(r[3])) for r in clean) == sorted([
+    assert sorted(((r[0], r[1], r[2], str(r[3])) for r in clean), key=repr) == sorted([
         ("20240101", None, 3.5, "2024-01-01"), ("20240101", "OP-1", 10.0, "2024-01-01"),
         ("20240101", "OP-2", 0.0, "2024-01-01"), ("20240102", "OP-3", 4.0, "2024-01-02"),
-        ("20240102", "OP-4", 5.0, "2024-01-03")])
+        ("20240102", "OP-4", 5.0, "2024-01-03")], key=repr)
 
 
 def test_product_workbook(spark, folder):
