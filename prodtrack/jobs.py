@@ -24,11 +24,16 @@ from prodtrack.session import shared_dir
 from prodtrack.sources.store import VersionedStore
 
 
-def _clean(spark: SparkSession, data_dir: str):
+def _clean(spark: SparkSession, data_dir: str, day: str | None = None):
+    """Clean master, clean schedule and totals; with a ``day``, only the rows
+    that can belong to that day are read (same result for that day)."""
     master = products.ingest_products(read_table(spark, data_dir, "product_master"))
-    schedule = schedules.ingest_schedules(read_table(spark, data_dir, "schedule_lines"))
-    totals = actuals.load_actuals(read_table(spark, data_dir, "actual_rows"))
-    return master, schedule, totals
+    lines = read_table(spark, data_dir, "schedule_lines")
+    sheet = read_table(spark, data_dir, "actual_rows")
+    if day is not None:
+        lines = schedules.rows_for_day(lines, str(day))
+        sheet = actuals.rows_for_day(sheet, str(day))
+    return master, schedules.ingest_schedules(lines), actuals.load_actuals(sheet)
 
 
 # ---------------------------------------------------------------------------
@@ -38,19 +43,19 @@ def _clean(spark: SparkSession, data_dir: str):
 def daily_board(spark: SparkSession, data_dir: str, day=None, line=None, search=None,
                 statuses=None) -> DataFrame:
     """Status board of one due day (default: the latest scheduled day)."""
-    return daily.daily_board(*_clean(spark, data_dir), day=day, line=line, search=search, statuses=statuses)
+    return daily.daily_board(*_clean(spark, data_dir, day), day=day, line=line, search=search, statuses=statuses)
 
 
 def daily_kpis(spark: SparkSession, data_dir: str, day=None, line=None, search=None) -> DataFrame:
-    return daily.daily_kpis(*_clean(spark, data_dir), day=day, line=line, search=search)
+    return daily.daily_kpis(*_clean(spark, data_dir, day), day=day, line=line, search=search)
 
 
 def daily_line_summary(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
-    return daily.daily_line_summary(*_clean(spark, data_dir), day=day)
+    return daily.daily_line_summary(*_clean(spark, data_dir, day), day=day)
 
 
 def day_progress_band(spark: SparkSession, data_dir: str, day=None, line=None, search=None) -> DataFrame:
-    return daily.day_progress_band(*_clean(spark, data_dir), day=day, line=line, search=search)
+    return daily.day_progress_band(*_clean(spark, data_dir, day), day=day, line=line, search=search)
 
 
 def daily_board_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +130,7 @@ def plan_by_product_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_by_product(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
-    master, schedule, _ = _clean(spark, data_dir)
+    master, schedule, _ = _clean(spark, data_dir, day)
     return plan.plan_by_product(schedule, master, resolve_day(schedule, day))
 
 
@@ -352,7 +357,7 @@ def export_board_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     ``out_dir`` defaults to a new folder under the session's shared folder.
     """
-    master, schedule, totals = _clean(spark, data_dir)
+    master, schedule, totals = _clean(spark, data_dir, day)
     rows = daily.board_export_rows(master, schedule, totals, day, line, search, statuses)
     resolved = resolve_day(schedule, day)
     day_text = spark.range(1).select(F.date_format(resolved, "yyyy-MM-dd")).first()[0]

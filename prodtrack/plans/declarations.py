@@ -29,6 +29,7 @@ from prodtrack.functions.cells import record_key
 from prodtrack.functions.measures import pending
 from prodtrack.operators.plan import plan_per_key
 from prodtrack.schemas import QTY
+from prodtrack.session import ship_package
 
 ACCEPTED = "accepted"
 OUTCOMES = ["unscheduled", "already_complete", "no_batches", "too_many_batches", "qty_out_of_range", ACCEPTED]
@@ -190,6 +191,7 @@ def apply_declarations(declarations: DataFrame, plan: DataFrame, totals: DataFra
         "start_batches", _units(F.col("start_qty")).alias("start_units"),
         F.coalesce("batches", F.lit(0).cast("long")).alias("b"),
         _units(F.coalesce("qty", F.lit(0).cast(QTY))).alias("q_units"))
+    ship_package(declarations.sparkSession)
     parts = [partitions] if partitions else []
     ordered = (j.repartition(*parts, "due_date", "code")
                .sortWithinPartitions("due_date", "code", "seq"))

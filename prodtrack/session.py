@@ -33,3 +33,29 @@ def shared_dir(spark: SparkSession) -> str:
     sc.setCheckpointDir(d)
     spark.conf.set("spark.checkpoint.dir", d)
     return d
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Steps that run Python on executors (the ordered fold of declarations,
+    workbook decoding) refer to functions of this package; the package is
+    zipped once per application and added with ``addPyFile``, Spark's own way
+    of shipping Python code to every executor.
+    """
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="prodtrack-code-")) / "prodtrack.zip"
+    with zipfile.ZipFile(archive, "w") as z:
+        for f in sorted(root.rglob("*.py")):
+            z.write(f, f.relative_to(root.parent))
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(sc.applicationId)

@@ -1,7 +1,8 @@
 """The cumulative production sheet: current totals per record key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from prodtrack.functions.cells import key_code, key_date
 from prodtrack.schemas import QTY
@@ -49,3 +50,47 @@ def actuals_key_conflicts(actual_rows: DataFrame) -> DataFrame:
                     F.col("k.row_no").alias("kept_row_no"),
                     F.col("k.actual_batches").alias("kept_batches"),
                     F.col("k.actual_qty").alias("kept_qty")))
+
+
+def rows_for_day(actual_rows: DataFrame, day: str) -> DataFrame:
+    """Sheet rows whose key can name ``day`` ('YYYY-MM-DD||...'), pushed to the scan."""
+    return actual_rows.where(F.col("record_key").startswith(f"{day}||"))
+
+
+# Columns of the actuals sheet, in sheet order (A to G).
+SHEET_COLUMNS = ["key", "batch_real", "cant_real", "timestamp", "codigo", "producto", "fecha"]
+
+SHEET_CSV = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("batch_real", T.LongType()),
+    T.StructField("cant_real", QTY),
+    T.StructField("timestamp", T.StringType()),
+    T.StructField("codigo", T.StringType()),
+    T.StructField("producto", T.StringType()),
+    T.StructField("fecha", T.StringType()),
+])
+
+
+def read_actuals_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The actuals sheet exported as CSV (header row, columns A to G) as actual_rows.
+
+    The sheet position becomes ``row_no``: ids that grow with the position in
+    the file (``monotonically_increasing_id`` follows partition and row
+    order), which is all that "the highest row of a key wins" needs.
+    """
+    sheet = spark.read.schema(SHEET_CSV).option("header", True).option("mode", "FAILFAST").csv(path)
+    return sheet.select(
+        (F.monotonically_increasing_id() + 1).alias("row_no"),
+        F.col("key").alias("record_key"),
+        F.col("batch_real").alias("actual_batches"),
+        F.col("cant_real").alias("actual_qty"),
+        F.to_timestamp_ntz(F.col("timestamp")).alias("updated_at"),
+        F.col("codigo").alias("code"),
+        F.col("producto").alias("product"),
+        F.col("fecha").try_cast("date").alias("due_date"),
+    )
+
+
+def write_actuals_sheet_csv(sheet: DataFrame, path: str) -> None:
+    """Write rows in the sheet layout as one CSV file set with a header row."""
+    sheet.select(*SHEET_COLUMNS).coalesce(1).write.option("header", True).mode("errorifexists").csv(path)

@@ -90,3 +90,19 @@ def refresh_changed_workbooks(stored: DataFrame, schedule_files: DataFrame, sche
     fresh = ingest_schedules(schedule_lines.join(readable, "path", "left_semi"))
     kept = stored.join(changed.select("path"), "path", "left_anti")
     return kept.select(*CLEAN_COLUMNS).unionByName(fresh.select(*CLEAN_COLUMNS))
+
+
+def rows_for_day(schedule_lines: DataFrame, day: str) -> DataFrame:
+    """The raw rows that can resolve to ``day``, selected before any parsing.
+
+    A row resolves to the day either through its own date text, which then
+    starts with 'YYYY-MM-DD', or through the name fallback of a workbook named
+    for that day; and a workbook that falls back keeps all its rows.  Keeping
+    exactly those rows leaves the ingest of that day unchanged (a workbook's
+    fallback flag only looks at its own rows), while both predicates reach the
+    Parquet scan, so a one-day report does not read the whole schedule history.
+    """
+    stem = day.replace("-", "")
+    return schedule_lines.where(F.col("due_raw").startswith(day)
+                                | F.col("path").endswith(f"/{stem}.xlsx")
+                                | (F.col("path") == f"{stem}.xlsx"))

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from prodtrack.session import ship_package
+
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -155,6 +157,7 @@ def decode_workbooks(spark: SparkSession, root: str, glob: str, headers: dict[st
     header; ``cells`` maps column names to text; ``error`` is set (and the
     other fields null) for a file that cannot be opened.
     """
+    ship_package(spark)
     base = root.rstrip("/")
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(base))

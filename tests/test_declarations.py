@@ -60,3 +60,13 @@ def test_export_actuals_sheet(spark, sf001, scratch):
     got = jobs.export_actuals_sheet(spark, sf001, store=f"{scratch}/store")
     assert got.columns == ["key", "batch_real", "cant_real", "timestamp", "codigo", "producto", "fecha"]
     assert_same_rows(got, sf001, checksql.default_statements()["export_actuals_sheet"])
+
+
+def test_actuals_sheet_csv_round_trip(spark, sf001, scratch):
+    from prodtrack.sources.actuals import load_actuals, read_actuals_sheet_csv, write_actuals_sheet_csv
+
+    published = jobs.record_declarations(spark, sf001, store=f"{scratch}/store")
+    sheet = jobs.export_actuals_sheet(spark, sf001, store=f"{scratch}/store2")
+    write_actuals_sheet_csv(sheet, f"{scratch}/sheet")
+    back = load_actuals(read_actuals_sheet_csv(spark, f"{scratch}/sheet"))
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, published.collect()), key=repr)
