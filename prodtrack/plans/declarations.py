@@ -44,13 +44,11 @@ DECLARATION_COLUMNS = ["seq", "declared_at", "due_date", "code", "batches", "qty
 def dedupe_declarations(declarations: DataFrame) -> DataFrame:
     """One row per seq with the number of copies delivered.
 
-    Copies of a seq are identical; the minimum of the row struct picks one
-    deterministically with a map-side partial aggregate, so a seq delivered
-    very many times is collapsed before the shuffle.
+    Copies of a seq are identical, so grouping on all columns gives one row
+    per seq; the count is a hash aggregate combined map-side, so a seq
+    delivered very many times is collapsed before the shuffle.
     """
-    cols = [c for c in DECLARATION_COLUMNS if c != "seq"]
-    agg = declarations.groupBy("seq").agg(F.min(F.struct(*cols)).alias("r"), F.count(F.lit(1)).alias("copies"))
-    return agg.select("seq", *[F.col(f"r.{c}").alias(c) for c in cols], "copies")
+    return declarations.groupBy(*DECLARATION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def declaration_plan(clean_schedule: DataFrame, clean_master: DataFrame) -> DataFrame:
@@ -206,11 +204,11 @@ def totals_updates(applied: DataFrame) -> DataFrame:
     stamped with the time of its last accepted declaration."""
     last = (applied.where(F.col("outcome") == ACCEPTED)
             .groupBy("due_date", "code")
-            .agg(F.max(F.struct("seq", "batches_after", "qty_after", "declared_at")).alias("r")))
+            .agg(F.max_by("batches_after", "seq").alias("actual_batches"),
+                 F.max_by("qty_after", "seq").alias("actual_qty"),
+                 F.max_by("declared_at", "seq").alias("updated_at")))
     return last.select(record_key("due_date", "code").alias("record_key"), "due_date", "code",
-                       F.col("r.batches_after").alias("actual_batches"),
-                       F.col("r.qty_after").alias("actual_qty"),
-                       F.col("r.declared_at").alias("updated_at"))
+                       "actual_batches", "actual_qty", "updated_at")
 
 
 def upsert_actuals(totals: DataFrame, updates: DataFrame) -> DataFrame:

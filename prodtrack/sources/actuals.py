@@ -22,16 +22,20 @@ def load_actuals(actual_rows: DataFrame) -> DataFrame:
     columns of the sheet are ignored.  Null batches or quantity read as 0.
     Columns: record_key, due_date, code, actual_batches, actual_qty, updated_at.
     """
+    # max_by on fixed-width values keeps this a hash aggregate with map-side
+    # combining, so a key written many times is reduced before the shuffle.
     last = (_keyed(actual_rows)
             .groupBy("record_key")
-            .agg(F.max(F.struct("row_no", "actual_batches", "actual_qty", "updated_at")).alias("r")))
+            .agg(F.max_by("actual_batches", "row_no").alias("actual_batches"),
+                 F.max_by("actual_qty", "row_no").alias("actual_qty"),
+                 F.max_by("updated_at", "row_no").alias("updated_at")))
     return last.select(
         "record_key",
         key_date("record_key").alias("due_date"),
         key_code("record_key").alias("code"),
-        F.coalesce(F.col("r.actual_batches"), F.lit(0).cast("long")).alias("actual_batches"),
-        F.coalesce(F.col("r.actual_qty"), F.lit(0).cast(QTY)).alias("actual_qty"),
-        F.col("r.updated_at").alias("updated_at"),
+        F.coalesce(F.col("actual_batches"), F.lit(0).cast("long")).alias("actual_batches"),
+        F.coalesce(F.col("actual_qty"), F.lit(0).cast(QTY)).alias("actual_qty"),
+        F.col("updated_at").alias("updated_at"),
     )
 
 
@@ -43,13 +47,13 @@ def actuals_key_conflicts(actual_rows: DataFrame) -> DataFrame:
     """
     rows = _keyed(actual_rows).select("row_no", "record_key", "actual_batches", "actual_qty")
     kept = (rows.groupBy("record_key")
-            .agg(F.max(F.struct("row_no", "actual_batches", "actual_qty")).alias("k")))
+            .agg(F.max("row_no").alias("kept_row_no"),
+                 F.max_by("actual_batches", "row_no").alias("kept_batches"),
+                 F.max_by("actual_qty", "row_no").alias("kept_qty")))
     return (rows.join(kept, "record_key")
-            .where(F.col("row_no") != F.col("k.row_no"))
-            .select("row_no", "record_key", "actual_batches", "actual_qty",
-                    F.col("k.row_no").alias("kept_row_no"),
-                    F.col("k.actual_batches").alias("kept_batches"),
-                    F.col("k.actual_qty").alias("kept_qty")))
+            .where(F.col("row_no") != F.col("kept_row_no"))
+            .select("row_no", "record_key", "actual_batches", "actual_qty", "kept_row_no", "kept_batches",
+                    "kept_qty"))
 
 
 def rows_for_day(actual_rows: DataFrame, day: str) -> DataFrame:

@@ -189,9 +189,9 @@ class DeclarationStream:
 
         # Key state: running totals and last seq of every touched product-date.
         touched_state = (log.groupBy("due_date", "code")
-                         .agg(F.max(F.struct("seq", "batches_after", "qty_after")).alias("r"))
-                         .select("due_date", "code", F.col("r.batches_after").alias("actual_batches"),
-                                 F.col("r.qty_after").alias("actual_qty"), F.col("r.seq").alias("last_seq")))
+                         .agg(F.max_by("batches_after", "seq").alias("actual_batches"),
+                              F.max_by("qty_after", "seq").alias("actual_qty"),
+                              F.max("seq").alias("last_seq")))
         old_state = self.store.read("keystate", KEYSTATE_SCHEMA, previous)
         state_path = self.store.part_path("keystate", version, run)
         (old_state.join(touched_state.select("due_date", "code"), ["due_date", "code"], "left_anti")
