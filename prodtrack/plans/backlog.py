@@ -23,7 +23,12 @@ def pending_rows(clean_master: DataFrame, clean_schedule: DataFrame, totals: Dat
     Carries pending_qty_dec (the row's pending quantity rounded to 2, as a
     decimal) for exact sums.
     """
-    plan = attach_totals(plan_by_product_date(clean_schedule, clean_master), totals)
+    return pending_rows_of_plan(plan_by_product_date(clean_schedule, clean_master), totals)
+
+
+def pending_rows_of_plan(named_plan: DataFrame, totals: DataFrame) -> DataFrame:
+    """``pending_rows`` from an already aggregated plan per product-date."""
+    plan = attach_totals(named_plan, totals)
     pending_qty = pending("plan_qty", "total_qty", 2)
     rows = plan.select(
         "due_date", "code", "product", "line", "plan_batches",

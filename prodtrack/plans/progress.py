@@ -27,7 +27,12 @@ DETAIL_COLUMNS = ["due_date", "code", "product", "line", "plan_batches", "plan_q
 def progress_rows(clean_master: DataFrame, clean_schedule: DataFrame, totals: DataFrame) -> DataFrame:
     """Per product-date: plan, capped batches, uncapped quantity and both percents,
     with the quantities also kept as decimals (plan_qty_dec, actual_qty_dec)."""
-    plan = attach_totals(plan_by_product_date(clean_schedule, clean_master), totals)
+    return progress_of_plan(plan_by_product_date(clean_schedule, clean_master), totals)
+
+
+def progress_of_plan(named_plan: DataFrame, totals: DataFrame) -> DataFrame:
+    """``progress_rows`` from an already aggregated plan per product-date."""
+    plan = attach_totals(named_plan, totals)
     capped = F.least(F.col("total_batches"), F.col("plan_batches"))
     return plan.select(
         "due_date", "code", "product", "line", "plan_batches",

@@ -36,6 +36,7 @@ from prodtrack.plans import daily
 from prodtrack.plans import declarations as dec
 from prodtrack.plans import progress as pr
 from prodtrack.schemas import QTY, TOTALS
+from prodtrack.operators.plan import plan_by_product_date
 from prodtrack.sources.store import VersionedStore
 
 LOG_SCHEMA = T.StructType([
@@ -108,21 +109,40 @@ class DeclarationStream:
             path = self.store.part_path(name, 0, run)
             self.spark.createDataFrame([], schema).write.parquet(path)
             parts[name] = path
+        # The plan is fixed for the life of the stream: store it once so that
+        # micro-batches never rescan the raw schedule.
+        plan_path = self.store.part_path("plan", 0, run)
+        self.plan.write.parquet(plan_path)
+        parts["plan"] = plan_path
+        if self.views.progress or self.views.backlog_as_of is not None:
+            named_path = self.store.part_path("named_plan", 0, run)
+            plan_by_product_date(self.views.clean_schedule, self.views.clean_master).write.parquet(named_path)
+            parts["named_plan"] = named_path
         self.store.commit(0, parts, {"batch_id": -1})
 
     def _write_views(self, totals: DataFrame, touched: DataFrame | None, version: int, run: str,
                      previous: dict | None) -> dict:
         v = self.views
         parts = {}
+        named = None
+        if previous is not None and "named_plan" in previous["parts"]:
+            named = self.spark.read.parquet(previous["parts"]["named_plan"])
         if v.progress:
-            rows = pr.progress_detail(v.clean_master, v.clean_schedule, totals) if touched is None else \
-                pr.progress_detail(v.clean_master, v.clean_schedule.join(touched, ["due_date", "code"], "left_semi"),
-                                   totals)
+            if touched is None:
+                rows = pr.progress_detail(v.clean_master, v.clean_schedule, totals)
+            else:
+                rows = pr.progress_of_plan(named.join(touched, ["due_date", "code"], "left_semi"), totals) \
+                    .select(*pr.DETAIL_COLUMNS)
             parts["progress"] = self._replace(previous, "progress", rows, touched, ["due_date", "code"], version, run)
         if v.backlog_as_of is not None:
-            codes = None if touched is None else touched.select("code").distinct()
-            sched = v.clean_schedule if codes is None else v.clean_schedule.join(codes, "code", "left_semi")
-            rows = bl.fifo_queue(bl.backlog_rows(v.clean_master, sched, totals, v.backlog_as_of))
+            as_of = F.lit(v.backlog_as_of).cast("date")
+            if touched is None:
+                rows = bl.fifo_queue(bl.backlog_rows(v.clean_master, v.clean_schedule, totals, v.backlog_as_of))
+                codes = None
+            else:
+                codes = touched.select("code").distinct()
+                pending_rows = bl.pending_rows_of_plan(named.join(codes, "code", "left_semi"), totals)
+                rows = bl.fifo_queue(pending_rows.where(F.col("due_date") < as_of))
             parts["backlog"] = self._replace(previous, "backlog", rows, codes, ["code"], version, run)
         if v.board_day is not None:
             path = self.store.part_path("board", version, run)
@@ -154,6 +174,7 @@ class DeclarationStream:
         fresh = dec.dedupe_declarations(arrived.select(*DECL_COLUMNS)).drop("copies")
         fresh = fresh.join(log.select("seq"), "seq", "left_anti")
         state = self.store.read("keystate", KEYSTATE_SCHEMA, previous)
+        plan = self.spark.read.parquet(previous["parts"]["plan"])
         first_new = fresh.groupBy(*keys).agg(F.min("seq").alias("first_new"))
         late = (first_new.join(state.select(*keys, "last_seq"), keys)
                 .where(F.col("first_new") < F.col("last_seq")).select(*keys))
@@ -163,13 +184,13 @@ class DeclarationStream:
             .select(*keys, "actual_batches", "actual_qty")
         running = seed.join(state.select(*keys), keys, "left_anti") \
             .unionByName(state.select(*keys, "actual_batches", "actual_qty"))
-        on_time = dec.apply_declarations(fresh.join(late, keys, "left_anti"), self.plan, running) \
+        on_time = dec.apply_declarations(fresh.join(late, keys, "left_anti"), plan, running) \
             .withColumn("prev_outcome", F.lit(None).cast("string"))
 
         # Product-dates that received an older seq: re-fold their whole history from the seed.
         logged = self._latest_per_seq(log.join(late, keys, "left_semi"))
         history = logged.select(*DECL_COLUMNS).unionByName(fresh.join(late, keys, "left_semi").select(*DECL_COLUMNS))
-        refolded = dec.apply_declarations(history, self.plan, self.seed_totals) \
+        refolded = dec.apply_declarations(history, plan, self.seed_totals) \
             .join(logged.select("seq", F.col("outcome").alias("prev_outcome")), "seq", "left")
         return on_time.unionByName(refolded)
 
@@ -185,7 +206,9 @@ class DeclarationStream:
          .select(*[c for c in LOG_SCHEMA.fieldNames() if c != "version"], F.lit(version).cast("long").alias("version"))
          .write.parquet(log_path))
         log = self.spark.read.schema(LOG_SCHEMA).parquet(log_path)
-        parts = {"log": log_path}
+        # The stored plans stay valid for the life of the stream.
+        parts = {k: v for k, v in previous["parts"].items() if k in ("plan", "named_plan")}
+        parts["log"] = log_path
 
         # Key state: running totals and last seq of every touched product-date.
         touched_state = (log.groupBy("due_date", "code")
