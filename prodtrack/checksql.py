@@ -67,7 +67,7 @@ PROGRESS = ["progress_detail", "progress_kpis", "progress_by_date", "progress_by
             "quantity_variance_by_product", "overproduction_report", "unplanned_production",
             "plan_by_product_date"]
 BACKLOG = ["backlog", "backlog_kpis", "backlog_by_line", "backlog_by_product", "backlog_by_date",
-           "top_backlog_products", "fifo_queue", "backlog_drilldown", "backlog_trend"]
+           "top_backlog_products", "fifo_queue", "backlog_drilldown", "backlog_trend", "backlog_age_buckets"]
 
 FOLDED = ["apply_declarations", "upsert_actuals", "declaration_outcome_summary", "declaration_lateness",
           "export_actuals_sheet"]

@@ -429,3 +429,10 @@ def stream_backlog(spark: SparkSession, data_dir: str, work: str | None = None,
 
 def stream_daily_board(spark: SparkSession, data_dir: str, work: str | None = None, day=None) -> DataFrame:
     return _declaration_stream(spark, data_dir, work, "board", day=day).part("board")
+
+
+def backlog_age_buckets(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Overdue work per line and age bucket (1-7, 8-30, 31+ days late)."""
+    master, schedule, totals = _clean(spark, data_dir)
+    resolved = backlog.resolve_as_of(schedule, as_of)
+    return backlog.backlog_age_buckets(backlog.backlog_rows(master, schedule, totals, as_of), resolved)

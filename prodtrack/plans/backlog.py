@@ -186,3 +186,23 @@ def backlog_trend(pending: DataFrame, start, end) -> DataFrame:
         F.sum("b").over(w).cast("long").alias("pending_batches"),
         F.sum("q").over(w).cast("double").alias("pending_qty"),
     )
+
+
+# Age buckets of overdue work: lower bound in days late and label, oldest last.
+AGE_BUCKETS = [(1, "1-7"), (8, "8-30"), (31, "31+")]
+
+
+def backlog_age_buckets(rows: DataFrame, as_of) -> DataFrame:
+    """Overdue work per line and age bucket (days between due date and as-of).
+
+    Columns: line, age_bucket, items (product-dates), pending_batches, pending_qty.
+    """
+    as_of_c = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("date")
+    days = F.datediff(as_of_c, F.col("due_date"))
+    bucket = None
+    for bound, label in reversed(AGE_BUCKETS):
+        bucket = F.when(days >= bound, label) if bucket is None else bucket.when(days >= bound, label)
+    return rows.groupBy("line", bucket.alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("pending_batches").alias("pending_batches"),
+        F.bround(F.sum("pending_qty_dec"), 2).cast("double").alias("pending_qty"))
