@@ -63,3 +63,20 @@ def sheet_timestamp(ts) -> Column:
     frac = F.date_format(t, "SSSSSS")
     return F.concat(F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss"),
                     F.when(frac != "000000", F.concat(F.lit("."), frac)).otherwise(F.lit("")))
+
+
+def signed_qty_text(x) -> Column:
+    """Signed quantity with grouped thousands and two decimals: '+1,234.50', '-20.50'."""
+    v = F.bround(_col(x).cast("double"), 2)
+    return F.concat(F.when(v >= 0, F.lit("+")).otherwise(F.lit("")), F.format_number(v, 2))
+
+
+def whole_pct_text(x) -> Column:
+    """Percent without decimals: '67%'."""
+    return F.format_string("%.0f%%", F.bround(_col(x).cast("double"), 0))
+
+
+def batch_progress_text(pct, actual, plan) -> Column:
+    """Chart label of a completion bar: '33.3%  (1/3 BATCH)'."""
+    return F.concat(_col(pct).cast("string"), F.lit("%  ("), _col(actual).cast("string"), F.lit("/"),
+                    _col(plan).cast("string"), F.lit(" BATCH)"))

@@ -85,3 +85,8 @@ def filter_status(board: DataFrame, statuses: Iterable[str] | None = None) -> Da
     """Keep the listed statuses; by default all but 'Sin programación'; an empty list keeps all."""
     statuses = DEFAULT_STATUSES if statuses is None else list(statuses)
     return board if not statuses else board.where(F.col("status").isin(statuses))
+
+
+def scheduled_only(df: DataFrame) -> DataFrame:
+    """Rows with planned batches: the day's work list and the plan-versus-actual series."""
+    return df.where(F.col("plan_batches") > 0)

@@ -106,3 +106,15 @@ def rows_for_day(schedule_lines: DataFrame, day: str) -> DataFrame:
     return schedule_lines.where(F.col("due_raw").startswith(day)
                                 | F.col("path").endswith(f"/{stem}.xlsx")
                                 | (F.col("path") == f"{stem}.xlsx"))
+
+
+def union_schedules(*frames: DataFrame) -> DataFrame:
+    """Rows of several schedule sources (folders, plants) as one frame.
+
+    Columns are matched by name; a column missing from a source is null there,
+    and repeated rows are kept, since each row is a planned batch.
+    """
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
