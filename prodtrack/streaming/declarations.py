@@ -103,6 +103,7 @@ class DeclarationStream:
         totals_path = self.store.part_path("totals", 0, run)
         self.seed_totals.select(*TOTALS.fieldNames()).write.parquet(totals_path)
         parts["totals"] = totals_path
+        parts["seed"] = totals_path
         totals = self.spark.read.schema(TOTALS).parquet(totals_path)
         parts.update(self._write_views(totals, None, 0, run, None))
         for name, schema in [("counts", COUNTS_SCHEMA), ("keystate", KEYSTATE_SCHEMA)]:
@@ -175,12 +176,13 @@ class DeclarationStream:
         fresh = fresh.join(log.select("seq"), "seq", "left_anti")
         state = self.store.read("keystate", KEYSTATE_SCHEMA, previous)
         plan = self.spark.read.parquet(previous["parts"]["plan"])
+        seed_totals = self.spark.read.schema(TOTALS).parquet(previous["parts"]["seed"])
         first_new = fresh.groupBy(*keys).agg(F.min("seq").alias("first_new"))
         late = (first_new.join(state.select(*keys, "last_seq"), keys)
                 .where(F.col("first_new") < F.col("last_seq")).select(*keys))
 
         # Product-dates in order: fold on from their running totals.
-        seed = self.seed_totals.where(F.col("due_date").isNotNull() & F.col("code").isNotNull()) \
+        seed = seed_totals.where(F.col("due_date").isNotNull() & F.col("code").isNotNull()) \
             .select(*keys, "actual_batches", "actual_qty")
         running = seed.join(state.select(*keys), keys, "left_anti") \
             .unionByName(state.select(*keys, "actual_batches", "actual_qty"))
@@ -190,7 +192,7 @@ class DeclarationStream:
         # Product-dates that received an older seq: re-fold their whole history from the seed.
         logged = self._latest_per_seq(log.join(late, keys, "left_semi"))
         history = logged.select(*DECL_COLUMNS).unionByName(fresh.join(late, keys, "left_semi").select(*DECL_COLUMNS))
-        refolded = dec.apply_declarations(history, plan, self.seed_totals) \
+        refolded = dec.apply_declarations(history, plan, seed_totals) \
             .join(logged.select("seq", F.col("outcome").alias("prev_outcome")), "seq", "left")
         return on_time.unionByName(refolded)
 
@@ -207,7 +209,7 @@ class DeclarationStream:
          .write.parquet(log_path))
         log = self.spark.read.schema(LOG_SCHEMA).parquet(log_path)
         # The stored plans stay valid for the life of the stream.
-        parts = {k: v for k, v in previous["parts"].items() if k in ("plan", "named_plan")}
+        parts = {k: v for k, v in previous["parts"].items() if k in ("plan", "named_plan", "seed")}
         parts["log"] = log_path
 
         # Key state: running totals and last seq of every touched product-date.
