@@ -7,9 +7,13 @@ from pyspark.sql import SparkSession
 # Settings that suit these jobs at any scale: adaptive execution re-plans joins
 # from measured sizes (broadcasting only sides found small at run time),
 # coalesces small shuffle partitions and splits skewed ones.
+# Shuffles start from many partitions that adaptive execution merges to about
+# the advisory size, so one setting suits both a small plant and a large
+# cluster; raise spark.sql.shuffle.partitions with the cluster's cores.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",

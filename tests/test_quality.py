@@ -82,3 +82,29 @@ def test_refresh_with_current_rows_equals_full_ingest(spark, sf001):
     stale = full.join(changed, "path", "left_anti")
     refreshed = jobs.refresh_changed_workbooks(spark, sf001, since, stored=stale)
     assert sorted(map(tuple, refreshed.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+
+
+def test_publish_clean_inputs_round_trip(spark, sf001, scratch):
+    out = f"{scratch}/clean"
+    jobs.publish_clean_inputs(spark, sf001, out)
+    stored = spark.read.parquet(f"{out}/clean_schedule")
+    assert "due_date" in stored.columns
+    cols = ["path", "folder", "stem", "code", "doc_no", "qty", "due_date", "remarks"]
+    want = sorted(map(tuple, jobs.ingest_schedules(spark, sf001).select(*cols).collect()), key=repr)
+    got = sorted(map(tuple, stored.select(*cols).collect()), key=repr)
+    assert got == want
+    day = stored.where("due_date = DATE'2024-03-05'")
+    assert "PartitionFilters: [isnotnull(due_date" in day._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(spark.read.parquet(f"{out}/quarantine"), sf001,
+                     checksql.default_statements()["bad_schedule_files"])
+    assert_same_rows(spark.read.parquet(f"{out}/totals"), sf001, checksql.default_statements()["load_actuals"])
+
+
+def test_a_version_is_committed_once(spark, scratch):
+    from prodtrack.sources.store import VersionedStore
+
+    store = VersionedStore(spark, f"{scratch}/store")
+    store.commit(1, {"totals": "a"}, {})
+    with pytest.raises(Exception):
+        store.commit(1, {"totals": "b"}, {})
+    assert [c["parts"]["totals"] for c in store.commits()] == ["a"]
