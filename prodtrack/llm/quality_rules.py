@@ -24,6 +24,7 @@ BUCKETS = 1 << 16
 TRUSTED_DOCUMENTS = 20_000
 THRESHOLD = -0.06
 PRIOR = 1.0
+FILL = 100
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -102,12 +103,20 @@ def fit_weights(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS,
     total, good = sum(r["n"] for r in counted), sum(r["good"] for r in counted)
     if not good:
         return [0.0] * buckets
+    # A small corpus fills fewer buckets well; halving their number merges pairs.
+    table = {r["bucket"]: (r["n"], r["good"]) for r in counted}
+    while buckets > 1 and total < FILL * buckets:
+        buckets //= 2
+        merged: dict[int, tuple[int, int]] = {}
+        for b, (n, g) in table.items():
+            m = merged.get(b % buckets, (0, 0))
+            merged[b % buckets] = (m[0] + n, m[1] + g)
+        table = merged
     # The trusted side is mixed with the corpus, so a word that trusted documents
     # happen to lack counts against a text only a little.
     weights = [0.0] * buckets
-    for r in counted:
-        ratio = (r["good"] / good) / (r["n"] / total)
-        weights[r["bucket"]] = math.log((ratio + PRIOR) / (1 + PRIOR))
+    for b, (n, g) in table.items():
+        weights[b] = math.log(((g / good) / (n / total) + PRIOR) / (1 + PRIOR))
     return [round(w, 4) for w in weights]
 
 

@@ -16,6 +16,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -120,8 +121,8 @@ def write_packages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     """
     ship_package(pages.sparkSession)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (r for b in batches for r in b.astype(object).where(b.notna(), None).to_dict("records"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (r for b in batches for i in range(0, b.num_rows, 256) for r in b.slice(i, 256).to_pylist())
         page = next(rows, None)
         while page is not None:
             path = f"{folder}/{uuid.uuid4().hex}.zip"
@@ -137,9 +138,9 @@ def write_packages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
                         at += len(packed)
                         page = next(rows, None)
                 package.writestr(INDEX, "\n".join(index))
-            yield pd.DataFrame({"path": [path]})
+            yield pa.RecordBatch.from_pydict({"path": [path]})
 
-    return stored(pages.mapInPandas(run, "path string"), "packages")
+    return stored(pages.mapInArrow(run, "path string"), "packages")
 
 
 def read_packages(paths: DataFrame) -> DataFrame:
