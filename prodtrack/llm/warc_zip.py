@@ -172,6 +172,9 @@ def read_packages(paths: DataFrame) -> DataFrame:
                     file.seek(at)
                     yield pd.DataFrame([parse(gzip.decompress(file.read(int(n)))) for n in lengths]).astype({"refers_to": "Int64"})
 
-    return (paths.mapInPandas(locate, "path string, at long, lengths array<int>").repartition("path", "at")
+    # A row is small but stands for megabytes, so the number of tasks is set here
+    # and not left to be merged by row size.
+    tasks = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (paths.mapInPandas(locate, "path string, at long, lengths array<int>").repartition(tasks, "path", "at")
             .mapInPandas(read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
                                "payload_digest string, payload binary"))
