@@ -17,7 +17,7 @@ from prodtrack.streaming import schedules as sched_stream
 from pyspark.sql import functions as F
 
 from prodtrack.operators import plan
-from prodtrack.operators.filters import earliest_due_date, latest_due_date, resolve_day
+from prodtrack.operators.filters import as_date, earliest_due_date, latest_due_date, resolve_day
 from prodtrack.plans import backlog, daily, declarations, progress, quality, recording
 from prodtrack.sources import actuals, files, products, schedules, sinks
 from prodtrack.session import shared_dir
@@ -31,8 +31,9 @@ def _clean(spark: SparkSession, data_dir: str, day: str | None = None):
     lines = read_table(spark, data_dir, "schedule_lines")
     sheet = read_table(spark, data_dir, "actual_rows")
     if day is not None:
-        lines = schedules.rows_for_day(lines, str(day))
-        sheet = actuals.rows_for_day(sheet, str(day))
+        iso = as_date(day).isoformat()
+        lines = schedules.rows_for_day(lines, iso)
+        sheet = actuals.rows_for_day(sheet, iso)
     return master, schedules.ingest_schedules(lines), actuals.load_actuals(sheet)
 
 

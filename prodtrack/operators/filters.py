@@ -7,6 +7,8 @@ cluster inside the same plan and nothing is collected by the caller.
 
 from collections.abc import Iterable
 
+from datetime import date, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,17 @@ from prodtrack.functions.measures import STATUS_UNSCHEDULED, STATUSES
 DEFAULT_STATUSES = [s for s in STATUSES if s != STATUS_UNSCHEDULED]
 
 
+def as_date(day: date | str | None) -> date | None:
+    """A day given as a date, a datetime or an ISO text; anything else raises."""
+    if isinstance(day, datetime):
+        return day.date()
+    if day is None or isinstance(day, date):
+        return day
+    if isinstance(day, str):
+        return date.fromisoformat(day)
+    raise TypeError(f"not a day: {day!r}")
+
+
 def _date_lit(d) -> Column:
     return d if isinstance(d, Column) else F.lit(d).cast("date")
 

@@ -160,7 +160,7 @@ def backlog_trend(pending: DataFrame, start, end) -> DataFrame:
     start_c = start if isinstance(start, Column) else F.lit(start).cast("date")
     end_c = end if isinstance(end, Column) else F.lit(end).cast("date")
     days = (pending.sparkSession.range(1)
-            .select(F.explode(F.sequence(start_c, end_c)).alias("as_of")))
+            .select(F.explode(F.when(start_c <= end_c, F.sequence(start_c, end_c))).alias("as_of")))
     per_date = pending.groupBy("due_date").agg(
         F.sum("pending_batches").alias("b"), F.sum("pending_qty_dec").alias("q"))
     first_due = pending.groupBy("code").agg(F.min("due_date").alias("due_date")) \

@@ -26,7 +26,10 @@ LOG_SCHEMA = T.StructType([
     T.StructField("batches_after", T.LongType()),
     T.StructField("qty_after", QTY),
     T.StructField("declared_at", T.TimestampNTZType()),
+    T.StructField("version", T.LongType()),
 ])
+KEYS = ["due_date", "code"]
+DECLARED = ["seq", "declared_at", "due_date", "code", "batches", "qty"]
 
 
 def record_declarations(declarations: DataFrame, plan: DataFrame, sheet_totals: DataFrame,
@@ -34,14 +37,30 @@ def record_declarations(declarations: DataFrame, plan: DataFrame, sheet_totals:
     """Apply new declarations and publish the merged totals; returns the published totals."""
     latest = store.latest()
     current = store.read("totals", TOTALS, latest) if latest else sheet_totals
-    logged = store.read_all("log", LOG_SCHEMA).select("seq")
-    new = declarations.join(logged, "seq", "left_anti")
+    logged = outcome_log(store)
+    new = declarations.join(logged.select("seq"), "seq", "left_anti")
 
     version = (latest["version"] + 1) if latest else 1
     run_id = store.new_run_id()
     log_path = store.part_path("log", version, run_id)
+    if latest:
+        seed_path = latest["parts"]["seed"]
+    else:
+        seed_path = store.part_path("seed", version, run_id)
+        sheet_totals.select(*TOTALS.fieldNames()).write.parquet(seed_path)
+    seed = store.spark.read.schema(TOTALS).parquet(seed_path)
+    # A product-date that gets a declaration older than a recorded one is folded
+    # again from the start; its new outcomes replace the recorded ones.
+    late = (new.groupBy(*KEYS).agg(F.min("seq").alias("first_new"))
+            .join(logged.groupBy(*KEYS).agg(F.max("seq").alias("last_seq")), KEYS)
+            .where("first_new < last_seq").select(*KEYS))
+    history = (logged.join(late, KEYS, "left_semi").select(*DECLARED)
+               .unionByName(new.join(late, KEYS, "left_semi").select(*DECLARED)))
+    outcomes = (dec.apply_declarations(new.join(late, KEYS, "left_anti"), plan, current)
+                .unionByName(dec.apply_declarations(history, plan, seed)))
     # The fold runs once; the log is written and read back for the merge.
-    dec.apply_declarations(new, plan, current).select(*LOG_SCHEMA.fieldNames()).write.parquet(log_path)
+    (outcomes.withColumn("version", F.lit(version).cast("long")).select(*LOG_SCHEMA.fieldNames())
+     .write.parquet(log_path))
     log = store.spark.read.schema(LOG_SCHEMA).parquet(log_path)
     stats = log.agg(F.count(F.lit(1)).alias("n"), F.max("seq").alias("last_seq")).collect()[0]
     if stats["n"] == 0:
@@ -51,14 +70,16 @@ def record_declarations(declarations: DataFrame, plan: DataFrame, sheet_totals:
     merged.select(*TOTALS.fieldNames()).write.parquet(totals_path)
     previous_last = latest["meta"].get("last_seq") if latest else None
     last_seq = max(x for x in [previous_last, stats["last_seq"]] if x is not None)
-    store.commit(version, {"log": log_path, "totals": totals_path},
+    store.commit(version, {"log": log_path, "totals": totals_path, "seed": seed_path},
                  {"last_seq": last_seq, "applied": stats["n"]})
     return store.spark.read.schema(TOTALS).parquet(totals_path)
 
 
 def outcome_log(store: VersionedStore) -> DataFrame:
-    """Every recorded outcome, one row per seq."""
-    return store.read_all("log", LOG_SCHEMA)
+    """Every recorded outcome, one row per seq: the one of the latest version."""
+    log = store.read_all("log", LOG_SCHEMA)
+    last = F.max_by(F.struct(*LOG_SCHEMA.fieldNames()), "version")
+    return log.groupBy("seq").agg(last.alias("last")).select("last.*").drop("version")
 
 
 def export_actuals_sheet(totals: DataFrame, clean_master: DataFrame) -> DataFrame:

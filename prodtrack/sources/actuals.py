@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from prodtrack.functions.cells import key_code, key_date
 from prodtrack.schemas import QTY
+from prodtrack.sources.sinks import EXACT_CSV
 
 
 def _keyed(actual_rows: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def read_actuals_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
     the file (``monotonically_increasing_id`` follows partition and row
     order), which is all that "the highest row of a key wins" needs.
     """
-    sheet = spark.read.schema(SHEET_CSV).option("header", True).option("mode", "FAILFAST").csv(path)
+    sheet = spark.read.schema(SHEET_CSV).option("header", True).option("mode", "FAILFAST").options(**EXACT_CSV).csv(path)
     return sheet.select(
         (F.monotonically_increasing_id() + 1).alias("row_no"),
         F.col("key").alias("record_key"),
@@ -97,4 +98,4 @@ def read_actuals_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_actuals_sheet_csv(sheet: DataFrame, path: str) -> None:
     """Write rows in the sheet layout as one CSV file set with a header row."""
-    sheet.select(*SHEET_COLUMNS).coalesce(1).write.option("header", True).mode("errorifexists").csv(path)
+    sheet.select(*SHEET_COLUMNS).write.option("header", True).options(**EXACT_CSV).mode("errorifexists").csv(path)

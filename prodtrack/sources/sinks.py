@@ -9,6 +9,9 @@ from prodtrack.sources.store import VersionedStore
 # byte-order mark so spreadsheet programs detect the encoding.
 BOARD_CSV_HEADERS = ["CÓDIGO", "PRODUCTO", "LÍNEA", "BATCH Plan", "Cant. Plan", "BATCH Real", "Cant. Real",
                      "BATCH Pend.", "Cant. Pend.", "Avance %", "Estado"]
+# Spaces at the ends of a value are part of it, and quotes are doubled, as
+# ordinary CSV readers expect.
+EXACT_CSV = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 BOM = "﻿"
 
 
@@ -40,8 +43,8 @@ def board_csv_frame(rows: DataFrame) -> DataFrame:
     ordered = rows.repartition(1).sortWithinPartitions("row_no")
     cols = [
         F.col("code"), F.col("product"), F.col("line"), F.col("plan_batches").cast("string"),
-        _plain("plan_qty", 2), F.col("actual_batches").cast("string"), _plain("actual_qty", 2),
-        F.col("pending_batches").cast("string"), _plain("pending_qty", 2), _plain("pct", 1), F.col("status"),
+        _plain("plan_qty", 4), F.col("actual_batches").cast("string"), _plain("actual_qty", 4),
+        F.col("pending_batches").cast("string"), _plain("pending_qty", 4), _plain("pct", 1), F.col("status"),
     ]
     names = [BOM + BOARD_CSV_HEADERS[0]] + BOARD_CSV_HEADERS[1:]
     return ordered.select(*[c.alias(n) for c, n in zip(cols, names)])
@@ -64,7 +67,7 @@ def export_board_csv(rows: DataFrame, folder: str, day_text: str) -> str:
     spark = rows.sparkSession
     work = f"{folder.rstrip('/')}/_export-{VersionedStore.new_run_id()}"
     (board_csv_frame(rows).write.option("header", True).option("encoding", "UTF-8")
-     .option("emptyValue", "").mode("errorifexists").csv(work))
+     .option("emptyValue", "").options(**EXACT_CSV).mode("errorifexists").csv(work))
     fs, work_path = _hadoop_fs(spark, work)
     parts = [s.getPath() for s in fs.listStatus(work_path) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:

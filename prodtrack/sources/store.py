@@ -31,7 +31,7 @@ class VersionedStore:
     def commits(self) -> list[dict]:
         """Committed versions in order (the commit log is tiny: one row per version)."""
         try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
+            rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits/*.json").collect()
         except AnalysisException:
             return []
         out = [{"version": r["version"], "parts": json.loads(r["parts"]), "meta": json.loads(r["meta"])}
@@ -61,8 +61,17 @@ class VersionedStore:
     def commit(self, version: int, parts: dict[str, str], meta: dict) -> None:
         """Make a version visible.  Fails if another run committed the same number."""
         row = [(version, json.dumps(parts), json.dumps(meta))]
-        (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write
-         .mode("errorifexists").json(f"{self.root}/_commits/v={version:08d}"))
+        work = f"{self.root}/_pending/{self.new_run_id()}"
+        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.json(work)
+        # The finished record is renamed in one step, which fails if the target exists.
+        sc = self.spark.sparkContext
+        hadoop, conf = sc._jvm.org.apache.hadoop.fs, sc._jsc.hadoopConfiguration()
+        source, target = hadoop.Path(work), hadoop.Path(f"{self.root}/_commits/v{version:08d}.json")
+        fs = source.getFileSystem(conf)
+        part = next(s.getPath() for s in fs.listStatus(source) if s.getPath().getName().startswith("part-"))
+        fs.mkdirs(target.getParent())
+        files = hadoop.FileContext.getFileContext(fs.getUri(), conf)
+        files.rename(part, target, sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
 
     @staticmethod
     def new_run_id() -> str:
