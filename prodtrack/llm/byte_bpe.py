@@ -10,7 +10,6 @@ at more than the new bytes, and an edit keeps all prefixes before it.
 import base64
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import pandas as pd
@@ -42,14 +41,15 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {r: t for t, r in ranks.items()}
-        self.endings = {t[i:] for t in ranks for i in range(len(t))}
+        # Every ending of a token, with its own rank if it is a token itself.
+        self.endings = {t[i:]: -1 for t in ranks for i in range(1, len(t))} | ranks
         self.halves: dict[int, tuple[int, int]] = {}
         for token, rank in sorted(ranks.items(), key=lambda x: x[1]):
             if len(token) > 1:
                 parts = self._last_merge(token, rank)
                 if len(parts) == 2:
                     self.halves[rank] = (ranks[parts[0]], ranks[parts[1]])
-        self.follows = lru_cache(maxsize=1_000_000)(self._follows)
+        self.borders: dict[tuple[int, int], bool] = {}
 
     def _last_merge(self, token: bytes, rank: int) -> list[bytes]:
         """A token's parts just before its last merge."""
@@ -87,20 +87,31 @@ class ByteBpe:
         known: the result for a text that ``piece`` starts with; only the bytes
         behind it are worked on.
         """
-        last = list(known or [])
+        last, endings, borders = list(known or []), self.endings, self.borders
         for end in range(len(last) + 1, len(piece) + 1):
             start = end - 1
-            while start >= 0 and (tail := piece[start:end]) in self.endings:
-                token = self.ranks.get(tail)
-                if token is not None and (start == 0 or self.follows(last[start - 1], token)):
-                    last.append(token)
-                    break
+            while start >= 0:
+                token = endings.get(piece[start:end])
+                if token is None:
+                    raise ValueError("the vocabulary has no encoding for these bytes")
+                if token >= 0:
+                    if not start:
+                        break
+                    border = (last[start - 1], token)
+                    holds = borders.get(border)
+                    if holds is None:
+                        if len(borders) >= REMEMBERED:
+                            borders.clear()
+                        holds = borders[border] = self._follows(*border)
+                    if holds:
+                        break
                 start -= 1
-            else:
-                raise ValueError("the vocabulary has no encoding for these bytes")
+            last.append(token)
         return last
 
     def encode(self, piece: bytes) -> list[int]:
+        if (whole := self.ranks.get(piece)) is not None:
+            return [whole]
         last, out, end = self.last_tokens(piece), [], len(piece)
         while end:
             out.append(last[end - 1])
