@@ -11,6 +11,7 @@ question and its answer, word for word.
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -84,20 +85,28 @@ class Words(dict):
 
 def leaks(text: str | None, index: Index, words: Words, min_score: float, min_overlap: float) -> dict[int, tuple]:
     """Item, score and overlap with question and answer of every leak in a text."""
-    terms = np.fromiter((t for s in (text or "").split() for t in words[s]), np.int64)
+    terms = np.fromiter(chain.from_iterable(map(words.__getitem__, (text or "").split())), np.int64)
     found: dict[int, tuple] = {}
     if not len(terms) or not index.longest:
         return found
     step = max(index.longest, 32)
-    # Every stretch as long as the longest item lies whole in one passage.
-    starts = np.arange(0, max(1, len(terms) - step), step)
-    for chunk in range(0, len(starts), 512):
-        some = starts[chunk:chunk + 512]
-        held = terms[some[0]:some[-1] + 2 * step]
-        sums = np.add.reduceat(index.highest[held], some - some[0], axis=0)
-        bounds = sums + np.r_[sums[1:], np.zeros_like(sums[:1])]
-        for p, block in zip(*np.nonzero(bounds >= min_score)):
-            passage = terms[some[p]:some[p] + 2 * step].tolist()
+    # Passage p begins at p * step and is two steps long, so every stretch as
+    # long as the longest item lies whole in one.
+    size = len(index.terms)
+    for begin in range(0, len(terms), 1024 * step):
+        chunk = terms[begin:begin + 1025 * step]
+        at = np.flatnonzero(chunk >= 0)
+        held = chunk[at] + size * (at // step)
+        # A term counts once per passage.
+        held = np.unique(np.r_[held, held[at >= step] - size])
+        if not len(held):
+            continue
+        passages, terms_of = np.divmod(held, size)
+        first = np.flatnonzero(np.r_[True, passages[1:] != passages[:-1]])
+        bounds = np.add.reduceat(index.highest[terms_of], first, axis=0)
+        for row, block in zip(*np.nonzero(bounds >= min_score - 1e-4)):
+            start = begin + int(passages[first[row]]) * step
+            passage = terms[start:start + 2 * step].tolist()
             have = set(passage)
             for i in range(block * BLOCK_ITEMS, min(len(index.ids), (block + 1) * BLOCK_ITEMS)):
                 score = sum(x for t, x in index.weights[i].items() if t in have)
