@@ -11,10 +11,10 @@ question and its answer, word for word.
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,100 +22,113 @@ from prodtrack.llm.text import narrow
 from prodtrack.session import ship_package
 
 K1, B = 1.2, 0.75
-BLOCK_ITEMS = 8
+BLOCK_ITEMS = 4
 SHINGLE = 5
 # Share of an item's own score that a passage must reach to be looked at.
 MIN_SCORE = 0.5
 MIN_OVERLAP = 0.8
-INDEX_BYTES = 4 << 20
-WORD = re.compile(r"[^\W_]+(?:['’][^\W_]+)*")
+INDEX_BYTES = 1 << 20
+# Documents and block bounds worked on at once.
+SOME_DOCUMENTS = 256
+SOME_BOUNDS = 1 << 22
+MARKS = "".join(map(chr, range(33, 48))) + ":;<=>?@[\\]^_`{|}~¡¿«»‘’“”„…–—·、。，！？：；（）「」"
+LAST_SENTENCE = re.compile(r"[.?!:]\s+(?=\w)")
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of some texts in a row, in lower case and without marks around them, and where each text begins and ends."""
+    lists = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
+    words = pc.utf8_trim(lists.flatten(), characters=MARKS)
+    real = pc.greater(pc.binary_length(words), 0)
+    before = np.r_[0, np.cumsum(real.to_numpy(zero_copy_only=False))]
+    ends = np.cumsum(pc.list_value_length(lists).to_numpy())
+    return words.filter(real), before[np.r_[0, ends]]
 
 
 class Index:
     """BM25 postings of test items, weighted so that an item scores 1 against itself."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        texts = [[w.lower() for w in WORD.findall(t)] for _, t in items]
-        order = sorted((i for i, t in enumerate(texts) if t), key=lambda i: len(texts[i]))
-        self.ids, texts = [items[i][0] for i in order], [texts[i] for i in order]
-        self.terms: dict[str, int] = {}
-        self.sequences = [np.array([self.terms.setdefault(w, len(self.terms)) for w in t]) for t in texts]
+        items = sorted(items, key=lambda item: len(item[1]))
+        cuts = [max((m.end() for m in LAST_SENTENCE.finditer(t)), default=len(t)) for _, t in items]
+        # The last sentence is the answer.
+        halves = [half for (_, t), cut in zip(items, cuts) for half in (t[:cut], t[cut:])]
+        words, ends = split_words(pa.array(halves, pa.string()))
+        numbers: dict[str, int] = {}
+        sequence = [numbers.setdefault(w, len(numbers)) for w in words.to_pylist()]
+        spans = [(i, *ends[2 * n:2 * n + 3]) for n, (i, _) in enumerate(items) if ends[2 * n] < ends[2 * n + 2]]
+        self.ids = [i for i, *_ in spans]
+        self.parts = [[shingles(s) for s in (sequence[a:b], sequence[b:c]) if s] for _, a, b, c in spans]
+        self.terms = pa.array(list(numbers), pa.string())
+        texts = [sequence[a:c] for _, a, _, c in spans]
         self.longest = max(map(len, texts), default=0)
-        held = Counter(t for s in self.sequences for t in set(s.tolist()))
-        mean = sum(map(len, texts)) / max(1, len(texts))
-        self.weights: list[dict[int, float]] = []
-        for s in self.sequences:
-            w = {t: np.log(1 + (len(texts) - held[t] + 0.5) / (held[t] + 0.5)) * n * (K1 + 1)
-                 / (n + K1 * (1 - B + B * len(s) / mean)) for t, n in Counter(s.tolist()).items()}
-            total = sum(w.values())
-            self.weights.append({t: x / total for t, x in w.items()})
-        blocks = -(-len(texts) // BLOCK_ITEMS)
-        # One row per term and one for words that are in no item.
-        self.highest = np.zeros((len(self.terms) + 1, blocks), np.float32)
-        for i, w in enumerate(self.weights):
-            for t, x in w.items():
-                self.highest[t, i // BLOCK_ITEMS] = max(self.highest[t, i // BLOCK_ITEMS], x)
-        self.parts = [self._shingles(i, t) for (i, t) in zip(range(len(texts)), (items[i][1] for i in order))]
-
-    def _shingles(self, item: int, text: str) -> list[set]:
-        """Word shingles of the question and of the answer, the last sentence."""
-        s = self.sequences[item].tolist()
-        ends = [m.end() for m in re.finditer(r"[.?!:]\s+(?=\w)", text)]
-        answer = len(WORD.findall(text[ends[-1]:])) if ends else 0
-        return [shingles(p) for p in (s[:len(s) - answer], s[len(s) - answer:]) if p]
+        held = Counter(t for s in texts for t in set(s))
+        mean = len(sequence) / max(1, len(texts))
+        self.highest = np.zeros((len(numbers), -(-len(texts) // BLOCK_ITEMS)), np.float32)
+        # Terms of each block, in order, and their weight in each of its items.
+        self.blocks: list[tuple[np.ndarray, np.ndarray]] = []
+        for begin in range(0, len(texts), BLOCK_ITEMS):
+            some = texts[begin:begin + BLOCK_ITEMS]
+            terms = np.unique(np.concatenate(some))
+            weights = np.zeros((len(terms), len(some)))
+            for i, s in enumerate(some):
+                for t, n in Counter(s).items():
+                    weights[np.searchsorted(terms, t), i] = (np.log(1 + (len(texts) - held[t] + 0.5) / (held[t] + 0.5))
+                                                             * n * (K1 + 1) / (n + K1 * (1 - B + B * len(s) / mean)))
+            weights /= weights.sum(axis=0)
+            self.highest[terms, begin // BLOCK_ITEMS] = weights.max(axis=1)
+            self.blocks.append((terms, weights))
+
+    def scores(self, block: int, terms: np.ndarray) -> np.ndarray:
+        """The score of each item of a block for a passage with these terms."""
+        known, weights = self.blocks[block]
+        at = np.minimum(np.searchsorted(known, terms), len(known) - 1)
+        return weights[at[known[at] == terms]].sum(axis=0)
 
 
 def shingles(s: list[int], size: int = SHINGLE) -> set:
     return {tuple(s[i:i + size]) for i in range(max(1, len(s) - size + 1))}
 
 
-class Words(dict):
-    """Term numbers of a text's blank-separated strings; remembers a bounded number."""
-
-    def __init__(self, terms: dict[str, int]):
-        super().__init__()
-        self.terms = terms
-
-    def __missing__(self, string: str) -> tuple[int, ...]:
-        if len(self) > 400_000:
-            self.clear()
-        found = self[string] = tuple(self.terms.get(w.lower(), -1) for w in WORD.findall(string))
+def leaks(texts: pa.Array, index: Index, min_score: float, min_overlap: float) -> dict[tuple[int, int], tuple]:
+    """Score and overlap with question and answer of every leak, by the text's place and the item."""
+    found: dict[tuple[int, int], tuple] = {}
+    if not index.ids:
         return found
-
-
-def leaks(text: str | None, index: Index, words: Words, min_score: float, min_overlap: float) -> dict[int, tuple]:
-    """Item, score and overlap with question and answer of every leak in a text."""
-    terms = np.fromiter(chain.from_iterable(map(words.__getitem__, (text or "").split())), np.int64)
-    found: dict[int, tuple] = {}
-    if not len(terms) or not index.longest:
-        return found
-    step = max(index.longest, 32)
-    # Passage p begins at p * step and is two steps long, so every stretch as
-    # long as the longest item lies whole in one.
-    size = len(index.terms)
-    for begin in range(0, len(terms), 1024 * step):
-        chunk = terms[begin:begin + 1025 * step]
-        at = np.flatnonzero(chunk >= 0)
-        held = chunk[at] + size * (at // step)
-        # A term counts once per passage.
-        held = np.unique(np.r_[held, held[at >= step] - size])
-        if not len(held):
-            continue
-        passages, terms_of = np.divmod(held, size)
-        first = np.flatnonzero(np.r_[True, passages[1:] != passages[:-1]])
-        bounds = np.add.reduceat(index.highest[terms_of], first, axis=0)
+    words, ends = split_words(texts)
+    terms = pc.fill_null(pc.index_in(words, value_set=index.terms), -1).to_numpy().astype(np.int64)
+    # Passages begin every ``step`` words and are two steps long, so every
+    # stretch as long as the longest item lies whole in one.
+    step, size = max(index.longest, 32), len(index.terms)
+    steps = np.r_[0, np.cumsum(-(-np.diff(ends) // step))]
+    at = np.flatnonzero(terms >= 0)
+    text = np.searchsorted(ends, at, side="right") - 1
+    place = at - ends[text]
+    held = (steps[text] + place // step) * size + terms[at]
+    # A term counts once per passage.
+    held = np.sort(np.r_[held, held[place >= step] - size])
+    held = held[np.r_[True, held[1:] != held[:-1]][:len(held)]]
+    passages, terms_of = np.divmod(held, size)
+    first = np.flatnonzero(np.r_[True, passages[1:] != passages[:-1]][:len(passages)])
+    last = np.r_[first[1:], len(passages)]
+    some = max(1, SOME_BOUNDS // (2 * step * len(index.blocks)))
+    for begin in range(0, len(first), some):
+        starts, end = first[begin:begin + some], last[min(begin + some, len(last)) - 1]
+        bounds = np.add.reduceat(index.highest[terms_of[starts[0]:end]], starts - starts[0], axis=0)
         for row, block in zip(*np.nonzero(bounds >= min_score - 1e-4)):
-            start = begin + int(passages[first[row]]) * step
-            passage = terms[start:start + 2 * step].tolist()
-            have = set(passage)
-            for i in range(block * BLOCK_ITEMS, min(len(index.ids), (block + 1) * BLOCK_ITEMS)):
-                score = sum(x for t, x in index.weights[i].items() if t in have)
-                if score < min_score or index.ids[i] in found and found[index.ids[i]][0] >= score:
+            here = begin + row
+            scores = index.scores(block, terms_of[first[here]:last[here]])
+            for i in np.flatnonzero(scores >= min_score):
+                doc = int(np.searchsorted(steps, passages[first[here]], side="right")) - 1
+                item, score = block * BLOCK_ITEMS + i, float(scores[i])
+                key = doc, index.ids[item]
+                if key in found and found[key][0] >= score:
                     continue
-                own = {n: shingles(passage, n) for n in {len(next(iter(part))) for part in index.parts[i]}}
-                overlap = [len(part & own[len(next(iter(part)))]) / len(part) for part in index.parts[i]]
+                start = ends[doc] + (passages[first[here]] - steps[doc]) * step
+                passage = terms[start:min(start + 2 * step, ends[doc + 1])].tolist()
+                overlap = [len(part & shingles(passage, len(next(iter(part))))) / len(part) for part in index.parts[item]]
                 if min(overlap) >= min_overlap:
-                    found[index.ids[i]] = (score, overlap[0], overlap[-1])
+                    found[key] = score, overlap[0], overlap[-1]
     return found
 
 
@@ -145,14 +158,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE,
     for block in index_blocks(items):
         shared = spark.sparkContext.broadcast(block)
 
-        def run(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = Index(shared.value)
-            words = Words(index.terms)
             for b in batches:
-                rows = [(d, i, *map(float, x)) for d, t in zip(b["doc_id"], b["text"])
-                        for i, x in leaks(t, index, words, min_score, min_overlap).items()]
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "question", "answer"])
-
-        part = docs.mapInPandas(run, "doc_id long, item_id long, score double, question double, answer double")
+                for at in range(0, len(b), SOME_DOCUMENTS):
+                    part = b.slice(at, SOME_DOCUMENTS)
+                    rows = leaks(part["text"], index, min_score, min_overlap)
+                    figures = list(zip(*rows.values())) or [()] * 3
+                    yield pa.RecordBatch.from_arrays(
+                        [part["doc_id"].take(pa.array([d for d, _ in rows], pa.int32())), pa.array([i for _, i in rows], pa.int64()),
+                         *[pa.array(f, pa.float64()) for f in figures]], names=["doc_id", "item_id", "score", "question", "answer"])
+
+        part = docs.mapInArrow(run, "doc_id long, item_id long, score double, question double, answer double")
         result = part if result is None else result.union(part)
     return result
