@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prodtrack.llm.text import BLANKS, let, narrow, words_of
+from prodtrack.llm.text import BLANKS, let, narrow, without_blanks, words_of
 
 SYMBOLS = "#*$%&|<>"
 FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score")
@@ -64,7 +64,7 @@ def figures(text: Column, words: Column, hashes: Column) -> dict[str, Column]:
     with_words = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     return {
         "n_words": F.size(words).cast("long"),
-        "word_chars": F.length(F.array_join(words, "")).cast("long"),
+        "word_chars": F.length(without_blanks(text)).cast("long"),
         "n_symbols": (F.size(F.split(text, f"[{SYMBOLS}]")) - 1).cast("long"),
         "n_dup_lines": let(with_words, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "n_repeat_words": repeated_words(hashes),
@@ -93,13 +93,15 @@ def fit_weights(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS,
     trusted = (narrow(labels, "doc_id", "quality").where("quality = 1 and doc_id is not null")
                .select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_documents)
                .withColumn("trusted", F.lit(1)))
-    features = let(hashes_of(words_of(F.col("text"))),
-                   lambda hashes: F.concat(hashes, F.transform(hashes, lambda h, i: pair_hash(hashes, h, i))))
-    counted = (narrow(docs, "doc_id", "text").join(F.broadcast(trusted), "doc_id", "left")
-               .select("trusted", features.alias("features"))
-               .select("trusted", F.explode("features").alias("feature"))
-               .groupBy(bucket(F.col("feature"), buckets).alias("bucket"))
-               .agg(F.count("*").alias("n"), F.count("trusted").alias("good")).collect())
+    words = (narrow(docs, "doc_id", "text").join(F.broadcast(trusted), "doc_id", "left")
+             .select("trusted", words_of(F.col("text")).alias("words")))
+    # Each word in a row with its successor, so that hashing and counting run as compiled code.
+    pairs = words.select("trusted", F.inline(F.arrays_zip(
+        F.col("words").alias("word"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("next"))))
+    hashed = pairs.select("trusted", F.xxhash64("word").alias("h"), F.when(F.col("next").isNotNull(), F.xxhash64("next")).alias("next"))
+    counted = (hashed.select("trusted", F.explode(F.array(
+        bucket(F.col("h"), buckets), bucket(F.xxhash64("h", "next"), buckets))).alias("bucket"))
+               .groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("good")).collect())
     total, good = sum(r["n"] for r in counted), sum(r["good"] for r in counted)
     if not good:
         return [0.0] * buckets

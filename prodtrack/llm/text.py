@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # A word is a run of characters other than the six ASCII blanks.
 BLANKS = " \t\n\x0b\x0c\r"
-BLANK_RUN = "[\\x20\\x09-\\x0D]+"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -15,9 +14,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def replace_blanks(text: Column, blanks: str, new: str) -> Column:
+    for blank in blanks:
+        text = F.replace(text, F.lit(blank), F.lit(new))
+    return text
+
+
+def without_blanks(text: Column) -> Column:
+    return replace_blanks(text, BLANKS, "")
+
+
 def words_of(text: Column) -> Column:
     """The words of a text in order; none for an empty or null text."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANK_RUN), "")
+    # Splitting at one plain character is much faster than at a pattern.
+    return F.array_remove(F.split(replace_blanks(F.coalesce(text, F.lit("")), BLANKS[1:], " "), " "), "")
 
 
 def narrow(docs: DataFrame, *columns: str) -> DataFrame:
