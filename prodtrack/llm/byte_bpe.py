@@ -22,11 +22,13 @@ from prodtrack.session import ship_package
 # How the vocabulary splits text into pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = regex.compile(PATTERN)
-# A single space between two other characters always begins a piece, so the
-# stretches between such places can be split, and remembered, on their own.
+# A space before a visible character always begins a piece, so the stretches
+# between such places can be split, and remembered, on their own.
 STRETCHES = re.compile(r"(?<=\S)(?= \S)")
 REMEMBERED = 400_000
 LONGEST_REMEMBERED = 64
+# Long pieces begin with the stored tokens of their first bytes.
+PREFIX = 8
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -50,6 +52,7 @@ class ByteBpe:
                 if len(parts) == 2:
                     self.halves[rank] = (ranks[parts[0]], ranks[parts[1]])
         self.borders: dict[tuple[int, int], bool] = {}
+        self.prefixes: dict[bytes, list[int]] = {}
 
     def _last_merge(self, token: bytes, rank: int) -> list[bytes]:
         """A token's parts just before its last merge."""
@@ -112,7 +115,12 @@ class ByteBpe:
     def encode(self, piece: bytes) -> list[int]:
         if (whole := self.ranks.get(piece)) is not None:
             return [whole]
-        last, out, end = self.last_tokens(piece), [], len(piece)
+        known = None
+        if len(piece) > PREFIX and (known := self.prefixes.get(piece[:PREFIX])) is None:
+            if len(self.prefixes) >= REMEMBERED:
+                self.prefixes.clear()
+            known = self.prefixes[piece[:PREFIX]] = self.last_tokens(piece[:PREFIX])
+        last, out, end = self.last_tokens(piece, known), [], len(piece)
         while end:
             out.append(last[end - 1])
             end -= len(self.tokens[out[-1]])
@@ -128,22 +136,34 @@ class ByteBpe:
 
 
 class TextEncoder(dict):
-    """Encodes whole texts; maps short stretches of text to their ids and keeps a bounded number of them."""
+    """Encodes whole texts; maps what follows a space to the ids of both and keeps a bounded number of them.
+
+    Where blanks follow each other, a space need not begin a piece; such strings
+    map to None.
+    """
 
     def __init__(self, bpe: ByteBpe):
         super().__init__()
         self.bpe = bpe
 
-    def __missing__(self, stretch: str) -> list[int]:
-        ids = [i for piece in PIECES.findall(stretch) for i in self.bpe.encode(piece.encode())]
-        if len(stretch) <= LONGEST_REMEMBERED:
+    def __missing__(self, after_space: str) -> list[int] | None:
+        ids = self.ids(" " + after_space) if after_space and not after_space[0].isspace() else None
+        if len(after_space) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
                 self.clear()
-            self[stretch] = ids
+            self[after_space] = ids
         return ids
 
+    def ids(self, stretch: str) -> list[int]:
+        return [i for piece in PIECES.findall(stretch) for i in self.bpe.encode(piece.encode())]
+
     def encode(self, text: str | None) -> list[int]:
-        return list(chain.from_iterable(map(self.__getitem__, STRETCHES.split(text or ""))))
+        first, *others = (text or "").split(" ")
+        parts = list(map(self.__getitem__, others))
+        if None in parts:
+            first, *others = STRETCHES.split(text)
+            parts = [self[s[1:]] for s in others]
+        return self.ids(first) + list(chain.from_iterable(parts))
 
 
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -154,10 +174,11 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(load_ranks(rank_file))
+    # A worker process keeps the encoder, and what it remembers, from task to task.
+    shared = spark.sparkContext.broadcast(TextEncoder(ByteBpe(load_ranks(rank_file))))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(ByteBpe(shared.value))
+        encoder = shared.value
         for b in batches:
             for at in range(0, len(b), 256):
                 part = b.iloc[at:at + 256]
