@@ -76,6 +76,10 @@ def format_board_report(spark: SparkSession, data_dir: str, day=None, line=None,
     return daily.format_board_report(daily_board(spark, data_dir, day, line, search, statuses))
 
 
+def format_line_summary(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    return daily.format_line_summary(daily_line_summary(spark, data_dir, day))
+
+
 def search_products(spark: SparkSession, data_dir: str, pattern: str = "") -> DataFrame:
     master = products.ingest_products(read_table(spark, data_dir, "product_master"))
     return daily.search_products(master, pattern)
@@ -105,6 +109,10 @@ def progress_by_line(spark: SparkSession, data_dir: str, start=None, end=None, l
     return progress.progress_by_line(_progress(spark, data_dir), start, end, line)
 
 
+def weekly_line_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return progress.weekly_line_completion(_progress(spark, data_dir))
+
+
 def progress_band_counts(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     return progress.progress_band_counts(_progress(spark, data_dir), start, end)
 
@@ -231,6 +239,17 @@ def declaration_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame
     return declarations.declaration_outcome_summary(_applied(spark, data_dir))
 
 
+def declaration_refusal_reasons_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    master = products.ingest_products(read_table(spark, data_dir, "product_master"))
+    return declarations.refusals_by_product(_applied(spark, data_dir), master)
+
+
+def operator_work_list(spark: SparkSession, data_dir: str, day=None, line=None) -> DataFrame:
+    """Scheduled products of ``day`` (default: the latest scheduled day) and all work overdue by then."""
+    master, schedule, totals = _clean(spark, data_dir)
+    return declarations.operator_work_list(master, schedule, totals, resolve_day(schedule, day), line)
+
+
 def declaration_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return declarations.declaration_lateness(_applied(spark, data_dir))
 

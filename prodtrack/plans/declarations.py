@@ -21,13 +21,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prodtrack.functions.cells import record_key
-from prodtrack.functions.measures import pending
-from prodtrack.operators.plan import plan_per_key
+from prodtrack.functions.labels import BACKLOG_LABEL_WIDTH, BOARD_LABEL_WIDTH, product_label
+from prodtrack.functions.measures import pending, production_status
+from prodtrack.operators.filters import filter_line
+from prodtrack.operators.plan import attach_totals, plan_per_key
 from prodtrack.schemas import QTY
 from prodtrack.session import ship_package
 
@@ -244,3 +246,45 @@ def declaration_lateness(applied: DataFrame) -> DataFrame:
     return acc.groupBy(days.alias("days_late")).agg(
         F.count(F.lit(1)).alias("declarations"),
         F.sum(F.coalesce("batches", F.lit(0).cast("long"))).alias("batches"))
+
+
+def refusals_by_product(applied: DataFrame, clean_master: DataFrame) -> DataFrame:
+    """Refused declarations per product and outcome, next to all declarations of the product.
+
+    Counted per product, due date and outcome first, so a staple product's
+    declarations are combined before any row is moved.
+    """
+    per_date = applied.groupBy("code", "outcome", "due_date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.coalesce("batches", F.lit(0).cast("long"))).alias("batches"),
+        F.sum(F.coalesce("qty", F.lit(0).cast(QTY))).alias("qty"))
+    per_outcome = per_date.groupBy("code", "outcome").agg(
+        F.sum("n").alias("declarations"), F.count(F.lit(1)).alias("due_dates"),
+        F.sum("batches").alias("batches"), F.sum("qty").cast("decimal(28,4)").alias("qty"))
+    everything = F.sum("declarations").over(Window.partitionBy("code"))
+    names = clean_master.where(F.col("code").isNotNull()).select("code", "product")
+    return (per_outcome.withColumn("all_declarations", everything).where(F.col("outcome") != ACCEPTED)
+            .join(names, "code", "left")
+            .select("code", "outcome", "product", "declarations", "due_dates", "batches", "qty", "all_declarations"))
+
+
+def operator_work_list(clean_master: DataFrame, clean_schedule: DataFrame, totals: DataFrame, day: Column,
+                       line: str | None = None) -> DataFrame:
+    """What operators may declare on ``day``: its scheduled products, then all overdue work.
+
+    max_batches and max_qty are the most that one declaration may hold to be
+    accepted.  Overdue rows need a product name and a line, as in the backlog.
+    """
+    products = filter_line(clean_master.where(F.col("code").isNotNull()), line).select("code", "product", "line")
+    rows = attach_totals(declaration_plan(clean_schedule, clean_master).join(products, "code"), totals)
+    left, qty_left = pending("plan_batches", "total_batches"), pending("plan_qty", "total_qty")
+    overdue = (F.col("due_date") < day) & (left > 0) & F.col("product").isNotNull() & F.col("line").isNotNull()
+    section = F.when((F.col("due_date") == day) & (F.col("plan_batches") > 0), "day").when(overdue, "overdue")
+    most = F.when(left == 0, 0).when(qty_left > 0, qty_left).otherwise(F.col("plan_qty"))
+    label = F.when(F.col("section") == "day", product_label("code", "product", BOARD_LABEL_WIDTH)).otherwise(
+        product_label("code", "product", BACKLOG_LABEL_WIDTH))
+    return rows.withColumn("section", section).where(F.col("section").isNotNull()).select(
+        "due_date", "code", "section", "line", label.alias("label"),
+        production_status("plan_batches", "total_batches").alias("status"),
+        "plan_batches", F.col("total_batches").alias("actual_batches"), left.alias("pending_batches"),
+        qty_left.cast("double").alias("pending_qty"), left.alias("max_batches"), most.cast("double").alias("max_qty"))

@@ -105,6 +105,21 @@ def progress_by_line(detail: DataFrame, start=None, end=None, line=None) -> Data
                       pct.alias("pct"), progress_band(pct).alias("band"))
 
 
+def weekly_line_completion(detail: DataFrame) -> DataFrame:
+    """Completion per production line and ISO week (Monday to Sunday); weeks without schedule are absent."""
+    week = F.date_trunc("week", "due_date").cast("date")
+    agg = detail.groupBy(week.alias("week_start"), "line").agg(
+        F.sum("plan_batches").alias("plan_batches"),
+        F.sum("actual_batches").alias("actual_batches"),
+    )
+    pct = capped_pct(F.col("actual_batches"), F.col("plan_batches"))
+    return agg.select("week_start", "line",
+                      F.extract(F.lit("YEAROFWEEK"), "week_start").cast("int").alias("iso_year"),
+                      F.weekofyear("week_start").alias("iso_week"), "plan_batches", "actual_batches",
+                      pending("plan_batches", "actual_batches").alias("pending_batches"),
+                      pct.alias("pct"), progress_band(pct).alias("band"))
+
+
 def progress_band_counts(detail: DataFrame, start=None, end=None) -> DataFrame:
     """Product-dates per line and progress band over a range."""
     rows = select_rows(detail, start, end)
@@ -165,6 +180,6 @@ def unplanned_production(clean_master: DataFrame, clean_schedule: DataFrame, tot
                     F.coalesce("in_master", F.lit(False)).alias("in_master")))
 
 
-__all__ = ["progress_rows", "progress_detail", "progress_kpis", "progress_by_date", "progress_by_line",
+__all__ = ["progress_rows", "progress_detail", "progress_kpis", "progress_by_date", "progress_by_line", "weekly_line_completion",
            "progress_band_counts", "completion_percentiles_by_line", "quantity_variance_by_product",
            "overproduction_report", "unplanned_production", "known_products"]
