@@ -20,10 +20,6 @@ def replace_blanks(text: Column, blanks: str, new: str) -> Column:
     return text
 
 
-def without_blanks(text: Column) -> Column:
-    return replace_blanks(text, BLANKS, "")
-
-
 def words_of(text: Column) -> Column:
     """The words of a text in order; none for an empty or null text."""
     # Splitting at one plain character is much faster than at a pattern.
