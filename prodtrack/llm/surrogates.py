@@ -22,14 +22,15 @@ NAMES = {"f": "Anna Maria Julia Laura Clara Elena Sofia Nora Emma Alice Ines Mar
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 CARD = r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)"
-PHONE = r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d)"
+PHONE = (r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d)"
+         r"|\(\d{3}\) ?\d{3}[ -]\d{4}(?!\d)|(?<![\d.-])\d{3}([ .-])\d{3}\1\d{4}(?![\d-])")
 NAME = rf"\b(?:{TITLES['f']}|{TITLES['m']})\.? \p{{Lu}}\p{{L}}+"
 ENTITY = "|".join((EMAIL, IP, CARD, PHONE, NAME))
 
 
 def kind_of(entity: Column) -> Column:
     return (F.when(entity.contains("@"), "email").when(entity.rlike(rf"^(?:{IP})$"), "ip")
-            .when(entity.startswith("+"), "phone").when(entity.rlike(r"^\d"), "card").otherwise("name"))
+            .when(entity.rlike(r"^[+(]"), "phone").when(entity.rlike(r"^\d"), "card").otherwise("name"))
 
 
 def drawn(entity: Column, kind: Column, key: str, turn: Column) -> Column:
