@@ -19,7 +19,6 @@ from prodtrack.llm.text import narrow
 from prodtrack.session import ship_package
 
 REMEMBERED = 400_000
-LONGEST_REMEMBERED = 64
 
 
 class UnigramCounter:
@@ -31,33 +30,41 @@ class UnigramCounter:
 
     def __init__(self, ranks: dict[bytes, int]):
         norm = math.log(sum(1 / (r + 1) for r in ranks.values()))
-        self.scores = {t: -math.log(r + 1) - norm for t, r in ranks.items()}
-        self.endings = {t[i:] for t in ranks for i in range(len(t))}
+        # Ends of tokens are listed too: a longer token may begin further left.
+        self.scores = {t[i:]: -math.inf for t in ranks for i in range(len(t))}
+        self.scores |= {t: -math.log(r + 1) - norm for t, r in ranks.items()}
         self.known: dict[str, int] = {}
 
-    def extend(self, word: bytes, forward: list[tuple[float, int]]) -> None:
-        """Add the forward scores of the prefixes of ``word`` that ``forward`` lacks."""
-        for end in range(len(forward), len(word) + 1):
-            best, start = (-math.inf, 0), end - 1
-            while start >= 0 and (tail := word[start:end]) in self.endings:
-                score = self.scores.get(tail)
-                if score is not None:
-                    before = forward[start]
-                    # Of equally likely segmentations the one with fewer tokens counts.
-                    best = max(best, (before[0] + score, before[1] - 1))
-                start -= 1
-            forward.append(best)
+    def extend(self, word: bytes, totals: list[float], tokens: list[int]) -> None:
+        """Add the forward scores of the prefixes of ``word`` that the lists lack."""
+        score_of = self.scores.get
+        for end in range(len(totals), len(word) + 1):
+            best, fewest = -math.inf, 0
+            for start in range(end - 1, -1, -1):
+                score = score_of(word[start:end])
+                if score is None:
+                    break
+                score += totals[start]
+                # Of equally likely segmentations the one with fewer tokens counts.
+                if score > best or score == best and tokens[start] < fewest:
+                    best, fewest = score, tokens[start]
+            totals.append(best)
+            tokens.append(fewest + 1)
 
     def learn(self, words: set[str]) -> None:
-        """Walk the trie of the new words in depth-first order, which is their byte order."""
+        """Walk the trie of the new words in depth-first order, which is their order as strings."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        forward, last = [(0.0, 0)], b""
-        for word, text in sorted((b" " + w.encode(), w) for w in words if w not in self.known):
-            shared = next((i for i, (a, b) in enumerate(zip(word, last)) if a != b), min(len(word), len(last)))
-            del forward[shared + 1:]
-            self.extend(word, forward)
-            self.known[text], last = -forward[-1][1], word
+        totals, tokens, last = [0.0], [0], b""
+        for text in sorted(w for w in words if w not in self.known):
+            word, shared = b" " + text.encode(), 0
+            for a, b in zip(word, last):
+                if a != b:
+                    break
+                shared += 1
+            del totals[shared + 1:], tokens[shared + 1:]
+            self.extend(word, totals, tokens)
+            self.known[text], last = tokens[-1], word
 
 
 def count_tokens(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -69,10 +76,11 @@ def count_tokens(docs: DataFrame, rank_file: str) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(load_ranks(rank_file))
+    # A worker process keeps the counter, and what it remembers, from task to task.
+    shared = spark.sparkContext.broadcast(UnigramCounter(load_ranks(rank_file)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = UnigramCounter(shared.value)
+        counter = shared.value
         for b in batches:
             for at in range(0, len(b), 256):
                 part = b.iloc[at:at + 256]
