@@ -8,6 +8,7 @@ Only lines whose estimate lies near the threshold get an exact distinct count.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prodtrack.llm.simhash import near_duplicates
 from prodtrack.llm.storage import stored
 from prodtrack.llm.text import BLANKS
 
@@ -41,22 +42,33 @@ def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return spread.where(F.col("sites") > min_sites * (1 + NEAR)).select("line").union(exact)
 
 
+def copied_pages(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Keys of the documents whose widespread lines are the page itself, copied to many sites.
+
+    docs: key, text.  places: key, ``places`` of the widespread lines.  Such a document consists mostly of widespread
+    lines and has a near-duplicate that does too.  Cutting the lines would take the page out of every copy; which copy
+    stays is for a near-duplicate step to judge.  A short page below a long footer has no such twin.
+    """
+    mostly = docs.join(places, "key").where(2 * F.size("places") > F.size(line_hashes(F.col("text"))))
+    groups = stored(near_duplicates(mostly.select(F.col("key").alias("doc_id"), "text")), "page-copies")
+    several = groups.groupBy("component_id").count().where("count > 1").select("component_id")
+    return groups.join(several, "component_id").select(F.col("doc_id").alias("key")).distinct()
+
+
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """One row per document: doc_id, ``text`` without boilerplate lines, ``n_lines``, ``n_removed``, and its ``row``.
 
-    docs: doc_id, text, source (the site) and any others, which ``row`` keeps.  A document that is boilerplate for
-    more than half of its lines is a copy of a page rather than a page with
-    boilerplate; it stays whole, for a near-duplicate step to judge.  A null text
-    stays null.  Rows that share an id and a text get the same result.
+    docs: doc_id, text, source (the site) and any others, which ``row`` keeps.  Copies of a page stay whole, see
+    ``copied_pages``.  A null text stays null.  Rows that share an id and a text get the same result.
     """
     docs = docs.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64("row.doc_id", "row.text"))
     lines = (docs.select("key", F.col("row.source").cast("string").alias("site"), F.explode(line_hashes(F.col("row.text"))).alias("x"))
              .select("key", "site", "x.*"))
     common = stored(boilerplate(lines.select("line", "site"), min_sites), "boilerplate")
-    places = lines.join(common, "line").groupBy("key").agg(F.collect_set("at").alias("places"))
+    places = stored(lines.join(common, "line").groupBy("key").agg(F.collect_set("at").alias("places")), "boilerplate-places")
+    places = places.join(copied_pages(docs.select("key", "row.text"), places), "key", "left_anti")
     text = F.col("row.text")
     marked = docs.join(places, "key", "left").select("row", "places", F.size(line_hashes(text)).cast("long").alias("n_lines"))
-    removed = F.when(2 * F.size("places") <= F.col("n_lines"), F.col("places"))
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(removed, i)), "\n")
-    return marked.select("row.doc_id", F.when(removed.isNull(), text).otherwise(kept).alias("text"), "n_lines",
-                         F.when(removed.isNull(), 0).otherwise(F.size(removed)).cast("long").alias("n_removed"), "row")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("places", i)), "\n")
+    return marked.select("row.doc_id", F.when(F.col("places").isNull(), text).otherwise(kept).alias("text"), "n_lines",
+                         F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_removed"), "row")
