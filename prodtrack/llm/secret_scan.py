@@ -22,8 +22,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "guess")
 
 # Names that announce a credential, and the value behind them.
-CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|(?:api|access|auth|private|secret)[_-]?key|login)"""
-                     r"""["']?\x20{0,8}(?:[:=]|\bis\b)?\x20{0,8}["']?(?P<value>[^\s"',;]{6,})""", re.I | re.A)
+CONTEXT = re.compile(r"""(?:(?:api|access|auth|private|secret)[_-]?key|pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|login)"""
+                     r"""["']?\x20*(?:(?:[:=]|\bis\b)\x20*)?["']?""", re.I | re.A)
+VALUE = re.compile(r"""[^\s"',;]{6,}""")
 # Frequent parts of guessed passwords and of placeholders.
 WORDS = ("password passwd pass secret token admin root user login welcome letmein monkey dragon master shadow sunshine "
          "princess football baseball superman batman iloveyou trustno hello test example sample changeme default your "
@@ -78,10 +79,13 @@ def find_secrets(text: str | None, cost: GuessCost, min_guesses: float = MIN_GUE
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     fixed = sorted((s, e) for s, _, e in found)
+    end = 0
     for m in CONTEXT.finditer(text):
-        start, end = m.span("value")
-        if not any(s < end and start < e for s, e in fixed) and cost(m["value"]) >= min_guesses:
-            found.append((start, 3, end))
+        # A name can be the value of the one before it, as in "login password: ..."; what follows it is a value of its own.
+        if m.end() >= end and (value := VALUE.match(text, m.end())):
+            start, end = value.span()
+            if not any(s <= start and end <= e for s, e in fixed) and cost(value[0]) >= min_guesses:
+                found.append((start, 3, end))
     return sorted(found)
 
 
@@ -89,7 +93,7 @@ def scan(docs: DataFrame, words: list[str] = WORDS, min_guesses: float = MIN_GUE
     """One row per document: doc_id and ``secrets``, an array of kind, start and end.
 
     docs: doc_id, text.  Null texts are empty; repeated rows give repeated
-    results.  ``guess`` spans cover values that no fixed pattern covers and
+    results.  ``guess`` spans cover values that no fixed pattern covers whole and
     whose guess cost, a power of ten, reaches ``min_guesses``.
     """
     ship_package(docs.sparkSession)
