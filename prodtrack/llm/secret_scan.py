@@ -31,8 +31,9 @@ WORDS = ("password passwd pass secret token admin root user login welcome letmei
          "here the and for with this that from key value string none null true false insert redacted hidden summer "
          "winter spring autumn love king queen star blue green black white house money computer internet").split()
 KEYBOARD = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
+# A year alone is no date here: it costs less as four digits.
 DATE = re.compile(r"(?:19|20)\d\d[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01])"
-                  r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d|(?:19|20)\d\d")
+                  r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 MIN_GUESSES = 10.0
 
 
