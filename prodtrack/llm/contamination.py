@@ -31,14 +31,14 @@ INDEX_BYTES = 1 << 20
 # Documents and block bounds worked on at once.
 SOME_DOCUMENTS = 256
 SOME_BOUNDS = 1 << 22
-MARKS = "".join(map(chr, range(33, 48))) + ":;<=>?@[\\]^_`{|}~¡¿«»‘’“”„…–—·、。，！？：；（）「」"
+MARKS = r"[\p{P}$+<=>^`|~]+"
 LAST_SENTENCE = re.compile(r"[.?!:]\s+(?=\w)")
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words of some texts in a row, in lower case and without marks around them, and where each text begins and ends."""
-    lists = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
-    words = pc.utf8_trim(lists.flatten(), characters=MARKS)
+    """All words of some texts in a row, in lower case, and where each text begins and ends.  Marks part words as blanks do."""
+    lists = pc.utf8_split_whitespace(pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), MARKS, " "))
+    words = lists.flatten()
     real = pc.greater(pc.binary_length(words), 0)
     before = np.r_[0, np.cumsum(real.to_numpy(zero_copy_only=False))]
     ends = np.cumsum(pc.list_value_length(lists).to_numpy())
