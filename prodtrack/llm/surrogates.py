@@ -22,9 +22,13 @@ NAMES = {"f": "Anna Maria Julia Laura Clara Elena Sofia Nora Emma Alice Ines Mar
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 CARD = r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)"
-PHONE = (r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d)"
+# International numbers have 7 to 15 digits in groups of any length; an address or a card behind one is no part of it.
+PHONE = (rf"\+(?=(?:[ ().-]{{0,3}}\d){{7}})\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d(?:(?! (?:{IP}|{CARD}))[ .-]?\d){{2,13}}(?!\d)"
          r"|\(\d{3}\) ?\d{3}[ -]\d{4}(?!\d)|(?<![\d.-])\d{3}([ .-])\d{3}\1\d{4}(?![\d-])")
-NAME = rf"\b(?:{TITLES['f']}|{TITLES['m']})\.? \p{{Lu}}\p{{L}}+"
+# Initials, and words such as Smith, O'Brien and Smith-Jones.
+NAME_PART = r"(?:\p{Lu}\.(?= \p{Lu})|\p{Lu}\p{L}*(?:['’-]\p{Lu}\p{L}+)+|\p{Lu}\p{L}+)"
+TITLE = rf"\b(?:{TITLES['f']}|{TITLES['m']})\b\.?"
+NAME = rf"{TITLE} {NAME_PART}(?: (?!{TITLE} ){NAME_PART})*"
 ENTITY = "|".join((EMAIL, IP, CARD, PHONE, NAME))
 
 
