@@ -12,6 +12,8 @@ from prodtrack.llm import byte_bpe, contamination, line_spread, quality_rules, s
 from prodtrack.llm.queries import rank_file, table
 from prodtrack.llm.storage import stored
 
+KEY = "id_and_text"
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops what the quality rules reject."""
@@ -27,9 +29,16 @@ def unique_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near-duplicates; rows without an id stay."""
-    copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keeps one document of each group of near-duplicates: the one of the lowest id, or any if none has an id."""
+    keyed = docs.withColumn(KEY, F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(keyed.select(F.col(KEY).alias("doc_id"), "text")).select(F.col("doc_id").alias(KEY), "component_id")
+    rows = keyed.groupBy(KEY).agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
+    first = stored(rows.join(groups.distinct(), KEY).groupBy("component_id")
+                   .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", KEY, "n")).alias("x")).select(f"x.{KEY}", "x.n"), "first-copies")
+    # Only rows that are repeated as they stand need to be told apart.
+    once = keyed.join(first.where("n = 1"), KEY, "left_semi")
+    repeated = keyed.join(first.where("n > 1"), KEY, "left_semi").dropDuplicates([KEY])
+    return once.union(repeated).drop(KEY)
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
