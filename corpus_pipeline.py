@@ -18,7 +18,7 @@ KEY = "id_and_text"
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops what the quality rules reject."""
     weights = quality_rules.fit_weights(docs, table(spark, data_dir, "labels"))
-    return docs.where(quality_rules.rating(F.col("text"), weights)["kept"])
+    return quality_rules.rate(docs, weights).where("kept").select("row.*")
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

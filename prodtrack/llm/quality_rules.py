@@ -2,29 +2,29 @@
 
 A document fails the fixed limits when it is short or mostly repeats itself.
 The others are scored by how much likelier their words and word pairs are under
-trusted documents than under the whole corpus.  Both are multinomials over
-hashed features; the score is the mean log ratio per feature, so it does not
-depend on length, and one threshold decides every document.
+trusted documents than under the whole corpus.  The score is the mean log ratio
+per word and pair, so it does not depend on length, and one threshold decides
+every document.
 
-Everything runs as DataFrame expressions.  The two multinomials are counted over
-the whole corpus in one pass with partial aggregation; what comes back to the
-driver is one weight per bucket, whose number is fixed.
+Everything runs as DataFrame expressions.  The weights are a table with a row for
+each word and pair, which grows with the corpus and is joined to the documents.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prodtrack.llm.storage import stored
 from prodtrack.llm.text import BLANKS, let, narrow, words_of
 
 SYMBOLS = "#*$%&|<>"
-FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score")
-BUCKETS = 1 << 16
-TRUSTED_DOCUMENTS = 20_000
 THRESHOLD = -0.06
 PRIOR = 1.0
-FILL = 100
+# Occurrences at the corpus's own ratio that are added to those of each feature, so that rare ones weigh little.
+SMOOTHING = 30
+# Weights are whole numbers of this size, so that sums do not depend on their order.
+UNIT = 1e-6
+# The most frequent features are sent to every task, so none of them fills a task of its own.
+FREQUENT = 1 << 17
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -71,85 +71,78 @@ def figures(text: Column, words: Column, hashes: Column) -> dict[str, Column]:
     }
 
 
-def bucket(feature: Column, buckets: int) -> Column:
-    """A hashed feature's bucket; ``buckets`` is a power of two."""
-    return feature.bitwiseAND(F.lit(buckets - 1)).cast("int")
-
+def features(docs: DataFrame) -> DataFrame:
+    """Two rows for each word, with its hash and that of the word and its successor as ``feature``.
 
-def pair_hash(hashes: Column, h: Column, i: Column) -> Column:
-    """The feature of a word and its successor; the last word is paired with nothing."""
-    return F.xxhash64(h, F.get(hashes, i + 1))
+    docs: text and any others, which are kept.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    words = docs.select(*others, words_of(F.col("text")).alias("words"))
+    # Each word in a row with its successor, so that hashing and counting run as compiled code.
+    pairs = words.select(*others, F.inline(F.arrays_zip(
+        F.col("words").alias("word"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("next"))))
+    hashed = pairs.select(*others, F.xxhash64("word").alias("h"), F.when(F.col("next").isNotNull(), F.xxhash64("next")).alias("next"))
+    # The seed keeps the last word, which has no successor, apart from the word itself.
+    return hashed.select(*others, F.explode(F.array("h", F.xxhash64(F.lit(1), "h", "next"))).alias("feature"))
 
 
-def fit_weights(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS,
-                trusted_documents: int = TRUSTED_DOCUMENTS) -> list[float]:
-    """Log ratio of the trusted to the corpus probability, per bucket.
+def fit_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``feature``, its count ``n`` and its ``weight``: the log ratio of the trusted to the corpus probability, in UNITs.
 
     docs: doc_id, text; all of them make up the corpus.  labels: doc_id,
-    quality; documents of quality 1 are trusted.  At most ``trusted_documents``
-    of them (lowest hash of the id first) are used, so their ids have a fixed
-    size.  Without any trusted document every weight is 0.
+    quality; documents of quality 1 are trusted.  A feature that occurs once says
+    nothing about other documents and has no row.  Without any trusted document
+    the table is empty.
     """
     trusted = (narrow(labels, "doc_id", "quality").where("quality = 1 and doc_id is not null")
-               .select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_documents)
-               .withColumn("trusted", F.lit(1)))
-    words = (narrow(docs, "doc_id", "text").join(F.broadcast(trusted), "doc_id", "left")
-             .select("trusted", words_of(F.col("text")).alias("words")))
-    # Each word in a row with its successor, so that hashing and counting run as compiled code.
-    pairs = words.select("trusted", F.inline(F.arrays_zip(
-        F.col("words").alias("word"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("next"))))
-    hashed = pairs.select("trusted", F.xxhash64("word").alias("h"), F.when(F.col("next").isNotNull(), F.xxhash64("next")).alias("next"))
-    counted = (hashed.select("trusted", F.explode(F.array(
-        bucket(F.col("h"), buckets), bucket(F.xxhash64("h", "next"), buckets))).alias("bucket"))
-               .groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("good")).collect())
-    total, good = sum(r["n"] for r in counted), sum(r["good"] for r in counted)
-    if not good:
-        return [0.0] * buckets
-    # A small corpus fills fewer buckets well; halving their number merges pairs.
-    table = {r["bucket"]: (r["n"], r["good"]) for r in counted}
-    while buckets > 1 and total < FILL * buckets:
-        buckets //= 2
-        merged: dict[int, tuple[int, int]] = {}
-        for b, (n, g) in table.items():
-            m = merged.get(b % buckets, (0, 0))
-            merged[b % buckets] = (m[0] + n, m[1] + g)
-        table = merged
+               .select("doc_id").distinct().withColumn("trusted", F.lit(1)))
+    counted = stored(features(narrow(docs, "doc_id", "text").join(trusted, "doc_id", "left").select("trusted", "text"))
+                     .groupBy("feature").agg(F.count("*").alias("n"), F.count("trusted").alias("good")), "feature-counts")
+    total, good = counted.agg(F.sum("n"), F.sum("good")).first()
+    share = (good or 0) / (total or 1)
+    ratio = (F.col("good") + SMOOTHING * share) / ((F.col("n") + SMOOTHING) * F.lit(share))
     # The trusted side is mixed with the corpus, so a word that trusted documents
     # happen to lack counts against a text only a little.
-    weights = [0.0] * buckets
-    for b, (n, g) in table.items():
-        weights[b] = math.log(((g / good) / (n / total) + PRIOR) / (1 + PRIOR))
-    return [round(w, 4) for w in weights]
+    weight = F.round(F.log((ratio + PRIOR) / (1 + PRIOR)) / UNIT).cast("long")
+    return counted.where((F.col("n") > 1) & F.lit(share > 0)).select("feature", "n", weight.alias("weight"))
 
 
-def score(hashes: Column, weights: list[float]) -> Column:
-    """Mean weight of a text's features; 0 for a text without words."""
-    table = F.split(F.lit(",".join(map(str, weights))), ",").cast("array<double>")
-    n = len(weights)
-    pairs = F.transform(hashes, lambda h, i: F.get(table, bucket(h, n)) + F.get(table, bucket(pair_hash(hashes, h, i), n)))
-    total = F.aggregate(pairs, F.lit(0.0), lambda so_far, w: so_far + w)
-    return F.when(F.size(hashes) == 0, 0.0).otherwise(total / (2 * F.size(hashes)))
+def scores(docs: DataFrame, weights: DataFrame) -> DataFrame:
+    """``key`` and ``score``, the mean weight of a text's features; texts without words have no row.
 
+    docs: key, text.  Rows that share a key share their text.
+    """
+    frequent = F.broadcast(weights.orderBy(F.desc("n"), "feature").limit(FREQUENT).select("feature", "weight"))
+    found = features(docs)
+    first = found.join(frequent, "feature", "left").groupBy("key").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
+    others = (found.join(frequent, "feature", "left_anti").join(weights, "feature")
+              .groupBy("key").agg(F.sum("weight").alias("weight"), F.lit(0).cast("long").alias("n")))
+    return (first.union(others).groupBy("key")
+            .agg((F.coalesce(F.sum("weight"), F.lit(0)) * UNIT / F.sum("n")).alias("score")))
 
-def rating(text: Column, weights: list[float], threshold: float = THRESHOLD, min_words: int = MIN_WORDS,
-           max_repeated_percent: int = MAX_REPEATED_PERCENT) -> Column:
-    """A struct of the figures of a text, ``score``, ``base_failed`` and ``kept``."""
-    def measured(words: Column, hashes: Column) -> Column:
-        found = figures(text, words, hashes) | {"score": F.round(score(hashes, weights), 6)}
-        return F.struct(*[c.alias(name) for name, c in found.items()])
 
-    def judged(x: Column) -> Column:
-        failed = (x["n_words"] < min_words) | (100 * x["n_repeat_words"] > max_repeated_percent * x["n_words"])
-        return F.struct(*[x[n].alias(n) for n in FIGURES], failed.alias("base_failed"),
-                        (~failed & (x["score"] >= threshold)).alias("kept"))
+def rate(docs: DataFrame, weights: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS,
+         max_repeated_percent: int = MAX_REPEATED_PERCENT) -> DataFrame:
+    """One row per document: its ``row``, the figures of its text, ``score``, ``base_failed`` and ``kept``.
+
+    docs: doc_id, text and any others, which ``row`` keeps.
+    """
+    def measured(words: Column) -> Column:
+        return let(hashes_of(words), lambda hashes: F.struct(
+            *[c.alias(name) for name, c in figures(F.col("row.text"), words, hashes).items()]))
 
-    return let(words_of(text), lambda w: let(hashes_of(w), lambda h: let(measured(w, h), judged)))
+    keyed = docs.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64("row.doc_id", "row.text"))
+    rated = keyed.select("row", "key", F.inline(F.array(let(words_of(F.col("row.text")), measured))))
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
+    return (rated.join(scores(keyed.select("key", "row.text"), weights), "key", "left").drop("key")
+            .withColumn("score", F.round(F.coalesce("score", F.lit(0.0)), 6)).withColumn("base_failed", failed)
+            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)))
 
 
-def judge(docs: DataFrame, weights: list[float], **limits: float) -> DataFrame:
+def judge(docs: DataFrame, weights: DataFrame, **limits: float) -> DataFrame:
     """One row per document: doc_id and the fields of its rating.
 
     docs: doc_id, text.  A null text counts as empty and fails; repeated rows
     are judged alike, each on its own; an empty table gives an empty result.
     """
-    return narrow(docs, "doc_id", "text").select("doc_id", F.inline(F.array(rating(F.col("text"), weights, **limits))))
+    return rate(narrow(docs, "doc_id", "text"), weights, **limits).select("row.doc_id", "*").drop("row")
