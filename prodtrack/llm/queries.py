@@ -9,8 +9,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prodtrack.llm import (byte_bpe, contamination, line_spread, quality_rules, repeated_windows, secret_scan, simhash,
-                           surrogates, token_counts, warc_zip)
+from prodtrack.llm import (byte_bpe, contamination, filter_audit, line_spread, minhash, quality_rules, repeated_windows,
+                           secret_scan, simhash, surrogates, token_counts, warc_zip)
 from prodtrack.llm.storage import new_folder
 
 
@@ -91,3 +91,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = warc_zip.mark_revisits(table(spark, data_dir, "pages"))
     return warc_zip.read_packages(warc_zip.write_packages(pages, new_folder(spark, "warc"))).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents grouped by the similarity of their word pairs, with the one of each group to keep."""
+    return minhash.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def filter_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove from each source, in every order."""
+    return filter_audit.audit(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
