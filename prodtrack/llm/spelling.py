@@ -4,8 +4,9 @@ Words that could lie one letter from a word are generated and looked up in a
 Bloom filter of the vocabulary that every executor holds.  Only what the filter
 lets through is shuffled to a join with the vocabulary, which removes the
 filter's false positives.  The filter has a shard for each word length; a word is
-three bits of one 64-bit block.  Its size is bounded: a larger vocabulary lets
-more through, and the result stays the same.
+three bits of one 64-bit block.  Long words have more edits and get more blocks.
+The filter's size is bounded: a larger vocabulary lets more through, and the
+result stays the same.
 """
 
 import re
@@ -27,7 +28,7 @@ MIN_COUNT = 5
 RATIO = 5
 # Words of this length and above share a shard.
 LAST_SHARD = 64
-WORDS_PER_BLOCK = 4
+LETTERS_PER_BLOCK = 32
 MAX_BLOCKS = 1 << 22
 
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
@@ -54,9 +55,9 @@ def count_words(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int =
     return words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
-def shard_bounds(counts: dict[int, int]) -> np.ndarray:
-    """First block of each shard; 0 to LAST_SHARD + 1."""
-    blocks = np.array([-(-counts.get(k, 0) // WORDS_PER_BLOCK) for k in range(LAST_SHARD + 1)])
+def shard_bounds(letters: dict[int, int]) -> np.ndarray:
+    """First block of each shard, 0 to LAST_SHARD + 1, from the letters of all its words."""
+    blocks = np.array([-(-letters.get(k, 0) // LETTERS_PER_BLOCK) for k in range(LAST_SHARD + 1)])
     if blocks.sum() > MAX_BLOCKS:
         blocks = np.ceil(blocks * ((MAX_BLOCKS - len(blocks)) / blocks.sum())).astype(int)
     return np.r_[0, np.cumsum(blocks)]
@@ -132,19 +133,27 @@ def edits(letters: np.ndarray, bounds: np.ndarray, blocks: np.ndarray) -> Iterat
 def near_words(words: DataFrame) -> DataFrame:
     """Every pair of near words, both ways: word, n, near, near_n.  words: word, n; distinct, of Latin letters."""
     shard = F.least(F.length("word"), F.lit(LAST_SHARD))
-    bounds = shard_bounds({r[0]: r[1] for r in words.groupBy(shard).count().collect()})
+    bounds = shard_bounds({r[0]: r[1] for r in words.groupBy(shard).agg(F.sum(F.length("word"))).collect()})
     held = words.sparkSession.sparkContext.broadcast(build_filter(words, bounds))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for _, at, letters in by_length(b["word"]):
-                texts = b["word"].iloc[at].tolist()
+                texts, n = b["word"].iloc[at].tolist(), b["n"].to_numpy()[at]
+
+                def table(rows: list, near: list) -> pd.DataFrame:
+                    return pd.DataFrame({"word": [texts[r] for r in rows], "n": n[rows], "near": near})
+
                 rows, near = [], []
                 for row, i, new in edits(letters, bounds, held.value):
                     chars = new.tobytes().decode("latin-1") if new is not None else [""] * len(row)
                     rows.extend(row)
                     near.extend(texts[r][:i] + c + texts[r][i + 1:] for r, c in zip(row, chars))
-                yield b.iloc[at].iloc[rows].assign(near=near)
+                    if len(rows) * letters.shape[1] > 1 << 22:
+                        yield table(rows, near)
+                        rows, near = [], []
+                if rows:
+                    yield table(rows, near)
 
     found = words.mapInPandas(run, "word string, n long, near string")
     pairs = found.join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near").select("word", "n", "near", "near_n")
