@@ -1,49 +1 @@
-"""Column expressions shared by every report: cell cleaning, measures, labels.
-
-All of them are built-in Spark expressions, so they stay inside whole-stage
-code generation; none needs a Python UDF.
-"""
-
-from prodtrack.functions.cells import (
-    BLANK_TOKENS,
-    blank_to_null,
-    file_name,
-    folder_of,
-    is_daily_workbook,
-    parse_due_raw,
-    parse_qty_raw,
-    record_key,
-    stem_date,
-    key_code,
-    key_date,
-)
-from prodtrack.functions.measures import (
-    capped_pct,
-    completion_pct,
-    day_band,
-    pending,
-    progress_band,
-    production_status,
-    quantity_variance,
-    table_band,
-    variance_class,
-)
-from prodtrack.functions.labels import (
-    WEEKDAYS_ES,
-    date_dmy,
-    date_dmy_weekday,
-    date_iso,
-    product_label,
-    qty_text,
-    pct_text,
-    sheet_timestamp,
-)
-
-__all__ = [
-    "BLANK_TOKENS", "blank_to_null", "file_name", "folder_of", "is_daily_workbook",
-    "parse_due_raw", "parse_qty_raw", "record_key", "stem_date", "key_code", "key_date",
-    "capped_pct", "completion_pct", "day_band", "pending", "progress_band",
-    "production_status", "quantity_variance", "table_band", "variance_class",
-    "WEEKDAYS_ES", "date_dmy", "date_dmy_weekday", "date_iso", "product_label",
-    "qty_text", "pct_text", "sheet_timestamp",
-]
+"""Column expressions shared by every report: cell cleaning, measures, labels."""

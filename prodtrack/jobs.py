@@ -5,29 +5,37 @@ Every job takes ``(spark, data_dir)`` plus optional report parameters.  Jobs
 only wire the input tables to the composable operators in ``prodtrack``;
 they never collect data to the driver.  Parameters that default to something
 in the data (the latest due date, the whole span) are resolved inside the
-plan.
+plan.  Jobs that store tables take the folder for them, which a rerun may share;
+by default it is a new one below the session's shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prodtrack.schemas import TABLES
-from prodtrack.sources.tables import read_table
-from prodtrack.streaming import declarations as decl_stream
-from prodtrack.streaming import schedules as sched_stream
 from pyspark.sql import functions as F
 
+from prodtrack.schemas import TABLES
+from prodtrack.sources.tables import read_table
+from prodtrack.streaming.declarations import DeclarationStream
+from prodtrack.streaming.schedules import ScheduleStream
 from prodtrack.operators import plan
 from prodtrack.operators.filters import as_date, earliest_due_date, latest_due_date, resolve_day
-from prodtrack.plans import backlog, daily, declarations, progress, quality, recording
-from prodtrack.sources import actuals, files, products, schedules, sinks
-from prodtrack.session import shared_dir
-from prodtrack.sources.store import VersionedStore
+from prodtrack.plans import backlog, daily, declarations, nightly, progress, quality, recording
+from prodtrack.sources import actuals, files, products, schedules, sinks, workbooks
+from prodtrack.sources.stored import new_folder, write_table
+
+
+def _master(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.ingest_products(read_table(spark, data_dir, "product_master"))
+
+
+def _schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schedules.ingest_schedules(read_table(spark, data_dir, "schedule_lines"))
 
 
 def _clean(spark: SparkSession, data_dir: str, day: str | None = None):
     """Clean master, clean schedule and totals; with a ``day``, only the rows
     that can belong to that day are read (same result for that day)."""
-    master = products.ingest_products(read_table(spark, data_dir, "product_master"))
+    master = _master(spark, data_dir)
     lines = read_table(spark, data_dir, "schedule_lines")
     sheet = read_table(spark, data_dir, "actual_rows")
     if day is not None:
@@ -81,7 +89,7 @@ def format_line_summary(spark: SparkSession, data_dir: str, day=None) -> DataFra
 
 
 def search_products(spark: SparkSession, data_dir: str, pattern: str = "") -> DataFrame:
-    master = products.ingest_products(read_table(spark, data_dir, "product_master"))
+    master = _master(spark, data_dir)
     return daily.search_products(master, pattern)
 
 
@@ -109,6 +117,10 @@ def progress_by_line(spark: SparkSession, data_dir: str, start=None, end=None, l
     return progress.progress_by_line(_progress(spark, data_dir), start, end, line)
 
 
+def format_progress_report(spark: SparkSession, data_dir: str, start=None, end=None, line=None) -> DataFrame:
+    return progress.format_progress_report(_progress(spark, data_dir), start, end, line)
+
+
 def weekly_line_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.weekly_line_completion(_progress(spark, data_dir))
 
@@ -160,6 +172,10 @@ def backlog_kpis(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return backlog.backlog_kpis(_backlog_rows(spark, data_dir, as_of))
 
 
+def backlog_net_of_surplus(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return backlog.backlog_net_of_surplus(*_clean(spark, data_dir), as_of=as_of)
+
+
 def backlog_by_line(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return backlog.backlog_by_line(_backlog_rows(spark, data_dir, as_of))
 
@@ -229,10 +245,12 @@ def apply_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _applied(spark, data_dir).drop("declared_at")
 
 
-def upsert_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_actuals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Stores the totals with all accepted declarations merged in as a whole table and returns it."""
     decl, plan_, totals = _declaration_inputs(spark, data_dir)
     applied = declarations.apply_declarations(decl, plan_, totals)
-    return declarations.upsert_actuals(totals, declarations.totals_updates(applied))
+    merged = declarations.upsert_actuals(totals, declarations.totals_updates(applied))
+    return write_table(merged, f"{folder or new_folder(spark, 'merged')}/totals")
 
 
 def declaration_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +258,7 @@ def declaration_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def declaration_refusal_reasons_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    master = products.ingest_products(read_table(spark, data_dir, "product_master"))
+    master = _master(spark, data_dir)
     return declarations.refusals_by_product(_applied(spark, data_dir), master)
 
 
@@ -254,45 +272,54 @@ def declaration_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return declarations.declaration_lateness(_applied(spark, data_dir))
 
 
-def record_declarations(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Record new declarations and publish totals in ``store`` (default: a new
-    folder under the session's shared working folder)."""
+def record_declarations(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Records new declarations in ``folder`` and returns the totals published there."""
     decl, plan_, totals = _declaration_inputs(spark, data_dir)
-    root = store or f"{shared_dir(spark)}/record_declarations-{VersionedStore.new_run_id()}"
-    return recording.record_declarations(decl, plan_, totals, VersionedStore(spark, root))
+    return recording.record_declarations(decl, plan_, totals, folder or new_folder(spark, "declarations"))
 
 
-def export_actuals_sheet(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    published = record_declarations(spark, data_dir, store)
-    master = products.ingest_products(read_table(spark, data_dir, "product_master"))
-    return recording.export_actuals_sheet(published, master)
+def export_actuals_sheet(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    return recording.export_actuals_sheet(record_declarations(spark, data_dir, folder), _master(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------
 # Ingest, listings and data quality
 # ---------------------------------------------------------------------------
 
-def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.ingest_products(read_table(spark, data_dir, "product_master"))
+def ingest_products(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Stores the clean master in ``folder`` and returns it."""
+    return write_table(_master(spark, data_dir), f"{folder or new_folder(spark, 'clean')}/master")
 
 
-def ingest_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schedules.ingest_schedules(read_table(spark, data_dir, "schedule_lines"))
+def ingest_schedules(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Stores the clean schedule in ``folder``, partitioned by due date, and returns it."""
+    return write_table(_schedule(spark, data_dir), f"{folder or new_folder(spark, 'clean')}/schedule", by="due_date")
+
 
+def load_actuals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Stores the current totals in ``folder`` and returns them."""
+    totals = actuals.load_actuals(read_table(spark, data_dir, "actual_rows"))
+    return write_table(totals, f"{folder or new_folder(spark, 'clean')}/totals")
 
-def load_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return actuals.load_actuals(read_table(spark, data_dir, "actual_rows"))
 
+def ingest_workbook_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Reads whole workbook files into a clean schedule, stores it with the list of unreadable ones and returns it."""
+    folder = folder or new_folder(spark, "workbooks")
+    schedule, unreadable = workbooks.read_schedule_workbooks(read_table(spark, data_dir, "workbook_files"))
+    write_table(unreadable, f"{folder}/quarantine")
+    return write_table(schedule, f"{folder}/schedule")
 
-def publish_clean_inputs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the clean master, the clean schedule (partitioned by due date), the
-    totals snapshot and the quarantine list of unreadable workbooks."""
-    out = out_dir.rstrip("/")
-    sinks.write_clean_master(ingest_products(spark, data_dir), f"{out}/clean_master")
-    sinks.write_clean_schedule(ingest_schedules(spark, data_dir), f"{out}/clean_schedule")
-    sinks.write_totals(load_actuals(spark, data_dir), f"{out}/totals")
-    files.bad_schedule_files(read_table(spark, data_dir, "schedule_files")).write.mode("errorifexists") \
-        .parquet(f"{out}/quarantine")
+
+def nightly_line_report(spark: SparkSession, data_dir: str, day=None, folder: str | None = None) -> DataFrame:
+    """Stores all inputs clean and reports each line's day, completion and arrears from the stored tables."""
+    if read_table(spark, data_dir, "product_master").isEmpty():
+        raise RuntimeError("the product master is missing or empty")
+    folder = folder or new_folder(spark, "nightly")
+    bad_schedule_files(spark, data_dir, folder)
+    schedule = ingest_schedules(spark, data_dir, folder)
+    # A plain date lets the reports skip the files of later days.
+    day = schedule.agg(F.max("due_date")).first()[0] if day is None else as_date(day)
+    return nightly.line_report(ingest_products(spark, data_dir, folder), schedule, load_actuals(spark, data_dir, folder), day)
 
 
 def master_duplicate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,48 +330,49 @@ def actuals_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return actuals.actuals_key_conflicts(read_table(spark, data_dir, "actual_rows"))
 
 
-def bad_schedule_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return files.bad_schedule_files(read_table(spark, data_dir, "schedule_files"))
+def bad_schedule_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Stores the list of workbooks that cannot be opened in ``folder``, beside the clean schedule, and returns it."""
+    return write_table(files.bad_schedule_files(read_table(spark, data_dir, "schedule_files")), f"{folder or new_folder(spark, 'clean')}/quarantine")
 
 
 def schedule_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.schedule_manifest(read_table(spark, data_dir, "schedule_files"))
 
 
-def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Input checks; fails the run when the product master is missing or empty."""
+def validate_inputs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Stores the table of input checks in ``folder``; fails when the product master is missing or empty."""
     checks = files.validate_inputs(read_table(spark, data_dir, "product_master"),
                                    read_table(spark, data_dir, "schedule_files"),
                                    read_table(spark, data_dir, "schedule_lines"))
-    return files.require_master(checks)
+    return files.require_master(write_table(checks, f"{folder or new_folder(spark, 'checks')}/input-checks"))
 
 
 def schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.schedule_coverage(ingest_schedules(spark, data_dir))
+    return quality.schedule_coverage(_schedule(spark, data_dir))
 
 
 def available_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.available_dates(ingest_schedules(spark, data_dir))
+    return quality.available_dates(_schedule(spark, data_dir))
 
 
 def available_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.available_lines(ingest_products(spark, data_dir))
+    return quality.available_lines(_master(spark, data_dir))
 
 
 def line_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.line_name_variants(ingest_products(spark, data_dir))
+    return quality.line_name_variants(_master(spark, data_dir))
 
 
 def unknown_schedule_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.unknown_schedule_codes(ingest_schedules(spark, data_dir), ingest_products(spark, data_dir))
+    return quality.unknown_schedule_codes(_schedule(spark, data_dir), _master(spark, data_dir))
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.duplicate_documents(ingest_schedules(spark, data_dir))
+    return quality.duplicate_documents(_schedule(spark, data_dir))
 
 
 def schedule_date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.schedule_date_conflicts(ingest_schedules(spark, data_dir))
+    return quality.schedule_date_conflicts(_schedule(spark, data_dir))
 
 
 def unresolved_schedule_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,19 +384,19 @@ def invalid_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.orphan_actuals(load_actuals(spark, data_dir), ingest_products(spark, data_dir))
+    return quality.orphan_actuals(actuals.load_actuals(read_table(spark, data_dir, "actual_rows")), _master(spark, data_dir))
 
 
 def date_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.date_labels(ingest_schedules(spark, data_dir))
+    return quality.date_labels(_schedule(spark, data_dir))
 
 
 def product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.product_labels(ingest_products(spark, data_dir))
+    return quality.product_labels(_master(spark, data_dir))
 
 
 def approx_distinct_documents_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.approx_distinct_documents_by_day(ingest_schedules(spark, data_dir))
+    return quality.approx_distinct_documents_by_day(_schedule(spark, data_dir))
 
 
 def export_board_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, day=None, line=None,
@@ -381,17 +409,20 @@ def export_board_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     rows = daily.board_export_rows(master, schedule, totals, day, line, search, statuses)
     resolved = resolve_day(schedule, day)
     day_text = spark.range(1).select(F.date_format(resolved, "yyyy-MM-dd")).first()[0]
-    folder = out_dir or f"{shared_dir(spark)}/exports-{VersionedStore.new_run_id()}"
+    folder = out_dir or new_folder(spark, "exports")
     sinks.export_board_csv(rows, folder, day_text or "sin-fecha")
     return rows
 
 
-def refresh_changed_workbooks(spark: SparkSession, data_dir: str, since, stored: DataFrame | None = None) -> DataFrame:
-    """Re-ingest workbooks modified after ``since`` into a stored clean schedule
-    (by default the clean schedule as ingested now)."""
-    lines = read_table(spark, data_dir, "schedule_lines")
-    base = stored if stored is not None else schedules.ingest_schedules(lines)
-    return schedules.refresh_changed_workbooks(base, read_table(spark, data_dir, "schedule_files"), lines, since)
+def refresh_changed_workbooks(spark: SparkSession, data_dir: str, folder: str, since=None) -> DataFrame:
+    """Brings the clean schedule stored in ``folder`` up to date with workbooks changed since a time
+    (default: the last refresh) and returns it."""
+    return schedules.refresh_stored_schedule(folder, read_table(spark, data_dir, "schedule_files"),
+                                             read_table(spark, data_dir, "schedule_lines"), since)
+
+
+def missed_plan_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.missed_plan_revisions(read_table(spark, data_dir, "schedule_lines"))
 
 
 # ---------------------------------------------------------------------------
@@ -404,51 +435,64 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int =
             .option("maxFilesPerTrigger", max_files).parquet(data_dir))
 
 
-def _work_folder(spark: SparkSession, name: str) -> str:
-    return f"{shared_dir(spark)}/{name}-{VersionedStore.new_run_id()}"
+def stream_schedules(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Ingests workbook rows and the listing of the folders as they arrive; returns the clean schedule."""
+    stream = ScheduleStream(spark, folder or new_folder(spark, "schedule-stream"))
+    return stream.run(table_stream(spark, data_dir, "schedule_lines"), table_stream(spark, data_dir, "schedule_files")).clean_schedule()
+
 
+def _apply_stream(spark: SparkSession, data_dir: str, folder: str | None, reports=None, day=None) -> DeclarationStream:
+    master, schedule, totals = _clean(spark, data_dir)
+    due = None if day is None else schedule.where(F.col("due_date") == F.lit(day))
+    stream = DeclarationStream(spark, folder or new_folder(spark, "declaration-stream"), master, schedule, totals, reports, due)
+    return stream.run(table_stream(spark, data_dir, "declarations"))
 
-def stream_schedules(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Ingest workbooks as their listing rows arrive; returns the clean schedule built."""
-    work = work or _work_folder(spark, "stream_schedules")
-    rec = sched_stream.run_schedule_stream(spark, table_stream(spark, data_dir, "schedule_files"),
-                                           read_table(spark, data_dir, "schedule_lines"),
-                                           f"{work}/store", f"{work}/checkpoint")
-    return rec.clean_schedule()
 
+def _latest_day(spark: SparkSession, data_dir: str, day):
+    """The given day, or the latest scheduled one, as a date that holds for the whole stream."""
+    return as_date(day) if day is not None else _schedule(spark, data_dir).agg(F.max("due_date")).first()[0]
+
+
+def stream_declarations(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Applies declarations as they arrive; returns the outcome of every one."""
+    return _apply_stream(spark, data_dir, folder).outcomes()
+
+
+def stream_declaration_outcomes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Keeps counts per product and outcome current; returns their sums per outcome."""
+    def counts(t) -> DataFrame:
+        return declarations.outcome_counts(t.log, "code")
+
+    found = _apply_stream(spark, data_dir, folder, {"counts": counts}).read_report("counts")
+    return found.groupBy("outcome").agg(*[F.sum(c).cast(t).alias(c) for c, t in (("declarations", "long"), ("batches", "long"), ("qty", "decimal(28,4)"))])
 
-def _declaration_stream(spark, data_dir, work, views_kind=None, as_of=None, day=None):
-    master, schedule, totals = _clean(spark, data_dir)
-    plan_ = declarations.declaration_plan(schedule, master)
-    views = decl_stream.DerivedViews(clean_master=master, clean_schedule=schedule,
-                                     progress=views_kind == "progress",
-                                     backlog_as_of=(backlog.resolve_as_of(schedule, as_of)
-                                                    if views_kind == "backlog" else None),
-                                     board_day=(resolve_day(schedule, day) if views_kind == "board" else None))
-    work = work or _work_folder(spark, "stream_declarations")
-    return decl_stream.run_declaration_stream(spark, table_stream(spark, data_dir, "declarations"), plan_, totals,
-                                              f"{work}/store", f"{work}/checkpoint", views)
 
+def stream_progress(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Keeps the progress of every product-date current."""
+    def detail(t) -> DataFrame:
+        return progress.progress_of_plan(t.plan, t.totals).select(*progress.DETAIL_COLUMNS)
 
-def stream_declarations(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Apply declarations as they stream in; returns the outcome of every seq."""
-    return _declaration_stream(spark, data_dir, work).outcomes()
+    return _apply_stream(spark, data_dir, folder, {"progress": detail}).read_report("progress")
 
 
-def stream_declaration_outcomes(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    return _declaration_stream(spark, data_dir, work).part("counts")
+def stream_backlog(spark: SparkSession, data_dir: str, folder: str | None = None, as_of=None) -> DataFrame:
+    """Keeps the queue of overdue work current."""
+    as_of = _latest_day(spark, data_dir, as_of)
 
+    def queue(t) -> DataFrame:
+        return backlog.fifo_queue(backlog.pending_rows_of_plan(t.plan, t.totals).where(F.col("due_date") < F.lit(as_of)))
 
-def stream_progress(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    return _declaration_stream(spark, data_dir, work, "progress").part("progress")
+    return _apply_stream(spark, data_dir, folder, {"backlog": queue}).read_report("backlog")
 
 
-def stream_backlog(spark: SparkSession, data_dir: str, work: str | None = None, as_of=None) -> DataFrame:
-    return _declaration_stream(spark, data_dir, work, "backlog", as_of=as_of).part("backlog")
+def stream_daily_board(spark: SparkSession, data_dir: str, folder: str | None = None, day=None) -> DataFrame:
+    """Keeps one day's status board current."""
+    day = _latest_day(spark, data_dir, day)
 
+    def board(t) -> DataFrame:
+        return daily.daily_board(t.master, t.schedule, t.totals, day=day)
 
-def stream_daily_board(spark: SparkSession, data_dir: str, work: str | None = None, day=None) -> DataFrame:
-    return _declaration_stream(spark, data_dir, work, "board", day=day).part("board")
+    return _apply_stream(spark, data_dir, folder, {"board": board}, day).read_report("board")
 
 
 def backlog_age_buckets(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -1,26 +1 @@
 """Relational building blocks: filters and the plan-versus-actual joins."""
-
-from prodtrack.operators.filters import (
-    date_range,
-    filter_date_range,
-    filter_day,
-    filter_line,
-    filter_overdue,
-    filter_status,
-    latest_due_date,
-    search_match,
-)
-from prodtrack.operators.plan import (
-    attach_totals,
-    day_plan,
-    known_products,
-    plan_by_product,
-    plan_by_product_date,
-    plan_per_key,
-)
-
-__all__ = [
-    "date_range", "filter_date_range", "filter_day", "filter_line", "filter_overdue",
-    "filter_status", "latest_due_date", "search_match", "attach_totals", "day_plan",
-    "known_products", "plan_by_product", "plan_by_product_date", "plan_per_key",
-]

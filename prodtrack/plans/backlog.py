@@ -137,6 +137,25 @@ def fifo_queue(rows: DataFrame) -> DataFrame:
     return rows.select(*BACKLOG_COLUMNS, pos.alias("queue_pos"), (pos == 1).alias("is_next"))
 
 
+def backlog_net_of_surplus(clean_master: DataFrame, clean_schedule: DataFrame, totals: DataFrame, as_of=None) -> DataFrame:
+    """The backlog with each product's surplus batches set against its oldest dates.
+
+    Surplus is what was made above the plan on any date, so it may be overdue
+    work booked on the wrong one.  Nothing is rebooked.  A date takes what is left
+    of the surplus after the pending batches of all earlier ones.
+    """
+    made = totals.where(F.col("due_date").isNotNull() & F.col("code").isNotNull())
+    planned = clean_schedule.groupBy("due_date", "code").agg(F.count("doc_no").alias("planned"))
+    over = F.greatest(F.col("actual_batches") - F.coalesce("planned", F.lit(0)), F.lit(0))
+    surplus = made.join(planned, ["due_date", "code"], "left").groupBy("code").agg(F.sum(over).alias("surplus"))
+    earlier = F.sum("pending_batches").over(Window.partitionBy("code").orderBy("due_date")) - F.col("pending_batches")
+    rows = backlog_rows(clean_master, clean_schedule, totals, as_of).withColumn("earlier", earlier).join(surplus, "code", "left")
+    covered = F.least("pending_batches", F.greatest(F.coalesce("surplus", F.lit(0)) - F.col("earlier"), F.lit(0)))
+    return rows.withColumn("covered_batches", covered).select(
+        "due_date", "code", "product", "line", "pending_batches", "covered_batches",
+        (F.col("pending_batches") - F.col("covered_batches")).alias("net_pending_batches"))
+
+
 def backlog_drilldown(queue: DataFrame, line=None) -> DataFrame:
     """Drill-down lines per product and overdue date with display labels."""
     q = filter_line(queue, line)

@@ -59,13 +59,12 @@ def declaration_plan(clean_schedule: DataFrame, clean_master: DataFrame) -> Data
         "due_date", "code", "plan_batches", F.bround("plan_qty", 2).cast("decimal(28,4)").alias("plan_qty"))
 
 
-def _judged_inputs(declarations: DataFrame, plan: DataFrame, totals: DataFrame) -> DataFrame:
-    """Unique declarations with their plan and starting totals (missing means 0)."""
+def attach_plan(declarations: DataFrame, plan: DataFrame, totals: DataFrame) -> DataFrame:
+    """Declarations with their plan and starting totals (missing means 0)."""
     t = (totals.where(F.col("due_date").isNotNull() & F.col("code").isNotNull())
          .select("due_date", "code", F.col("actual_batches").alias("start_batches"),
                  F.col("actual_qty").alias("start_qty")))
-    uniq = dedupe_declarations(declarations).drop("copies")
-    return (uniq.join(plan, ["due_date", "code"], "left").join(t, ["due_date", "code"], "left")
+    return (declarations.join(plan, ["due_date", "code"], "left").join(t, ["due_date", "code"], "left")
             .select(*DECLARATION_COLUMNS,
                     F.coalesce("plan_batches", F.lit(0).cast("long")).alias("plan_batches"),
                     F.coalesce("plan_qty", F.lit(0).cast("decimal(28,4)")).alias("plan_qty"),
@@ -91,7 +90,7 @@ def validate_declarations(declarations: DataFrame, plan: DataFrame, totals: Data
 
     Columns: seq, due_date, code, batches, qty, pending_batches, pending_qty, outcome.
     """
-    j = _judged_inputs(declarations, plan, totals)
+    j = attach_plan(dedupe_declarations(declarations), plan, totals)
     b = F.coalesce("batches", F.lit(0).cast("long"))
     q = F.coalesce("qty", F.lit(0).cast(QTY))
     return j.select(
@@ -176,6 +175,15 @@ def _units(c):
     return (c * F.lit(QTY_UNITS)).cast("long")
 
 
+def fold_inputs(declarations: DataFrame, plan: DataFrame, totals: DataFrame) -> DataFrame:
+    """``attach_plan`` with what the fold adds up: whole numbers, quantities in units."""
+    return attach_plan(declarations, plan, totals).select(
+        *DECLARATION_COLUMNS, "plan_batches", _units(F.col("plan_qty")).alias("plan_units"),
+        "start_batches", _units(F.col("start_qty")).alias("start_units"),
+        F.coalesce("batches", F.lit(0).cast("long")).alias("b"),
+        _units(F.coalesce("qty", F.lit(0).cast(QTY))).alias("q_units"))
+
+
 def apply_declarations(declarations: DataFrame, plan: DataFrame, totals: DataFrame,
                        partitions: int | None = None) -> DataFrame:
     """Apply declarations in seq order per product-date against running totals.
@@ -186,11 +194,7 @@ def apply_declarations(declarations: DataFrame, plan: DataFrame, totals: DataFra
     Columns: seq, due_date, code, batches, qty, outcome, batches_after,
     qty_after, and declared_at (used to stamp merged totals).
     """
-    j = _judged_inputs(declarations, plan, totals).select(
-        *DECLARATION_COLUMNS, "plan_batches", _units(F.col("plan_qty")).alias("plan_units"),
-        "start_batches", _units(F.col("start_qty")).alias("start_units"),
-        F.coalesce("batches", F.lit(0).cast("long")).alias("b"),
-        _units(F.coalesce("qty", F.lit(0).cast(QTY))).alias("q_units"))
+    j = fold_inputs(dedupe_declarations(declarations), plan, totals)
     ship_package(declarations.sparkSession)
     parts = [partitions] if partitions else []
     ordered = (j.repartition(*parts, "due_date", "code")
@@ -231,9 +235,9 @@ def declaration_outcome_summary(applied: DataFrame) -> DataFrame:
         F.sum(F.coalesce("qty", F.lit(0).cast(QTY))).alias("qty"))
 
 
-def outcome_counts(applied: DataFrame) -> DataFrame:
-    """Declarations, batches and quantity per outcome."""
-    return applied.groupBy("outcome").agg(
+def outcome_counts(applied: DataFrame, *by: str) -> DataFrame:
+    """Declarations, batches and quantity per outcome (and further columns)."""
+    return applied.groupBy("outcome", *by).agg(
         F.count(F.lit(1)).alias("declarations"),
         F.sum(F.coalesce("batches", F.lit(0).cast("long"))).alias("batches"),
         F.sum(F.coalesce("qty", F.lit(0).cast(QTY))).alias("qty"))

@@ -6,9 +6,10 @@ row (overproduction never offsets a shortfall elsewhere), ignores production
 without a schedule row and gives a null percent for a zero plan.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prodtrack.functions.labels import batch_progress_text, pct_text
 from prodtrack.functions.measures import (
     capped_pct,
     completion_pct,
@@ -105,6 +106,26 @@ def progress_by_line(detail: DataFrame, start=None, end=None, line=None) -> Data
                       pct.alias("pct"), progress_band(pct).alias("band"))
 
 
+def format_progress_report(detail: DataFrame, start=None, end=None, line=None) -> DataFrame:
+    """The progress page as text: five headline figures and a label per line; no rows without a plan in the range.
+
+    Columns: section ('kpi' or 'line'), name, text.
+    """
+    def count(c: str) -> Column:
+        return F.format_number(F.col(c), 0)
+
+    share = F.when(F.col("plan_batches") == 0, "0%").otherwise(pct_text("pct"))
+    done = F.concat_ws("/", "completed_items", "total_items")
+    texts = {"Avance Global": share, "BATCH Producidos": count("actual_batches"), "BATCH Planificados": count("plan_batches"),
+             "BATCH Pendientes": count("pending_batches"), "Prod. Completados": done}
+    headline = progress_kpis(detail, start, end, line).where("total_items > 0").select(
+        F.lit("kpi").alias("section"), F.explode(F.array(*[F.struct(F.lit(k).alias("name"), v.alias("text")) for k, v in texts.items()])).alias("row"))
+    pct = F.when(F.col("pct").isNull(), "nan").otherwise(F.format_string("%.1f", "pct"))
+    lines = progress_by_line(detail, start, end, line).select(
+        F.lit("line").alias("section"), F.col("line").alias("name"), batch_progress_text(pct, "actual_batches", "plan_batches").alias("text"))
+    return headline.select("section", "row.*").unionByName(lines)
+
+
 def weekly_line_completion(detail: DataFrame) -> DataFrame:
     """Completion per production line and ISO week (Monday to Sunday); weeks without schedule are absent."""
     week = F.date_trunc("week", "due_date").cast("date")

@@ -1,85 +1,76 @@
-"""The batch job that records declarations and publishes production totals.
+"""Recorded declarations: the log of their outcomes and the production totals that follow.
 
-Each run applies only declarations whose seq is not yet in the outcome log,
-starting from the last published totals (or the actuals sheet on the first
-run), then publishes a new version holding the run's outcome log part and
-the complete merged totals.  Reruns on the same input, or after a stop at
-any point, publish the same totals and log: no seq is applied twice or lost.
+Both tables lie in buckets of the product code.  Declarations of one product-date
+are always judged together, from the totals before any of them, so a late one
+changes the outcomes behind it and a repeated one changes nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prodtrack.functions.labels import sheet_timestamp
 from prodtrack.plans import declarations as dec
-from prodtrack.schemas import QTY, TOTALS
-from prodtrack.sources.store import VersionedStore
-
-LOG_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("due_date", T.DateType()),
-    T.StructField("code", T.StringType()),
-    T.StructField("batches", T.LongType()),
-    T.StructField("qty", QTY),
-    T.StructField("outcome", T.StringType()),
-    T.StructField("batches_after", T.LongType()),
-    T.StructField("qty_after", QTY),
-    T.StructField("declared_at", T.TimestampNTZType()),
-    T.StructField("version", T.LongType()),
-])
+from prodtrack.schemas import DECLARATIONS, OUTCOMES, TOTALS
+from prodtrack.sources.stored import BUCKETS, new_folder, read_buckets, replace_buckets, touched_buckets, write_table
+
+LOG = T.StructType([*OUTCOMES.fields, T.StructField("declared_at", T.TimestampNTZType())])
 KEYS = ["due_date", "code"]
-DECLARED = ["seq", "declared_at", "due_date", "code", "batches", "qty"]
-
-
-def record_declarations(declarations: DataFrame, plan: DataFrame, sheet_totals: DataFrame,
-                        store: VersionedStore) -> DataFrame:
-    """Apply new declarations and publish the merged totals; returns the published totals."""
-    latest = store.latest()
-    current = store.read("totals", TOTALS, latest) if latest else sheet_totals
-    logged = outcome_log(store)
-    new = declarations.join(logged.select("seq"), "seq", "left_anti")
-
-    version = (latest["version"] + 1) if latest else 1
-    run_id = store.new_run_id()
-    log_path = store.part_path("log", version, run_id)
-    if latest:
-        seed_path = latest["parts"]["seed"]
-    else:
-        seed_path = store.part_path("seed", version, run_id)
-        sheet_totals.select(*TOTALS.fieldNames()).write.parquet(seed_path)
-    seed = store.spark.read.schema(TOTALS).parquet(seed_path)
-    # A product-date that gets a declaration older than a recorded one is folded
-    # again from the start; its new outcomes replace the recorded ones.
-    late = (new.groupBy(*KEYS).agg(F.min("seq").alias("first_new"))
-            .join(logged.groupBy(*KEYS).agg(F.max("seq").alias("last_seq")), KEYS)
-            .where("first_new < last_seq").select(*KEYS))
-    history = (logged.join(late, KEYS, "left_semi").select(*DECLARED)
-               .unionByName(new.join(late, KEYS, "left_semi").select(*DECLARED)))
-    outcomes = (dec.apply_declarations(new.join(late, KEYS, "left_anti"), plan, current)
-                .unionByName(dec.apply_declarations(history, plan, seed)))
-    # The fold runs once; the log is written and read back for the merge.
-    (outcomes.withColumn("version", F.lit(version).cast("long")).select(*LOG_SCHEMA.fieldNames())
-     .write.parquet(log_path))
-    log = store.spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    stats = log.agg(F.count(F.lit(1)).alias("n"), F.max("seq").alias("last_seq")).collect()[0]
-    if stats["n"] == 0:
-        return current
-    merged = dec.upsert_actuals(current, dec.totals_updates(log))
-    totals_path = store.part_path("totals", version, run_id)
-    merged.select(*TOTALS.fieldNames()).write.parquet(totals_path)
-    previous_last = latest["meta"].get("last_seq") if latest else None
-    last_seq = max(x for x in [previous_last, stats["last_seq"]] if x is not None)
-    store.commit(version, {"log": log_path, "totals": totals_path, "seed": seed_path},
-                 {"last_seq": last_seq, "applied": stats["n"]})
-    return store.spark.read.schema(TOTALS).parquet(totals_path)
-
-
-def outcome_log(store: VersionedStore) -> DataFrame:
-    """Every recorded outcome, one row per seq: the one of the latest version."""
-    log = store.read_all("log", LOG_SCHEMA)
-    last = F.max_by(F.struct(*LOG_SCHEMA.fieldNames()), "version")
-    return log.groupBy("seq").agg(last.alias("last")).select("last.*").drop("version")
+
+
+class Ledger:
+    """The outcome log, the totals, and the totals before the first declaration, in one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+
+    def log(self, buckets: list[int] | None = None) -> DataFrame:
+        return read_buckets(self.spark, f"{self.folder}/log", LOG, buckets)
+
+    def totals(self, buckets: list[int] | None = None) -> DataFrame:
+        return read_buckets(self.spark, f"{self.folder}/totals", TOTALS, buckets)
+
+    def first_totals(self, buckets: list[int] | None = None) -> DataFrame:
+        return read_buckets(self.spark, f"{self.folder}/first-totals", TOTALS, buckets)
+
+    def open(self, sheet_totals: DataFrame) -> None:
+        """Takes the totals to start from, unless declarations have been recorded already."""
+        if self.log().isEmpty():
+            everything = list(range(BUCKETS))
+            replace_buckets(sheet_totals.select(*TOTALS.fieldNames()), f"{self.folder}/first-totals", everything, "code")
+            replace_buckets(self.first_totals(), f"{self.folder}/totals", everything, "code")
+
+    def record(self, outcomes: DataFrame) -> list[int]:
+        """Replaces what is known of the outcomes' product-dates; returns the buckets it rewrote.
+
+        ``outcomes`` holds every declaration of each product-date that it names.
+        The log comes last: after a stop in between, a rerun judges and writes
+        the same declarations again.
+        """
+        outcomes = write_table(outcomes.select(*LOG.fieldNames()), new_folder(self.spark, "outcomes"))
+        buckets = touched_buckets(outcomes, "code")
+        if buckets:
+            merged = dec.upsert_actuals(self.totals(buckets), dec.totals_updates(outcomes))
+            replace_buckets(merged, f"{self.folder}/totals", buckets, "code")
+            others = self.log(buckets).join(outcomes.select(*KEYS).distinct(), KEYS, "left_anti").select(*LOG.fieldNames())
+            replace_buckets(others.unionByName(outcomes), f"{self.folder}/log", buckets, "code")
+        return buckets
+
+
+def record_declarations(declarations: DataFrame, plan: DataFrame, sheet_totals: DataFrame, folder: str) -> DataFrame:
+    """Applies declarations that the log in ``folder`` lacks and returns the published totals.
+
+    A rerun on the same input, or after a stop at any point, gives the same log and totals.
+    """
+    ledger = Ledger(declarations.sparkSession, folder)
+    ledger.open(sheet_totals)
+    columns = DECLARATIONS.fieldNames()
+    new = write_table(dec.dedupe_declarations(declarations.join(ledger.log().select("seq"), "seq", "left_anti")).select(*columns),
+                      new_folder(ledger.spark, "new-declarations"))
+    buckets = touched_buckets(new, "code")
+    known = ledger.log(buckets).select(*columns).join(new.select(*KEYS).distinct(), KEYS, "left_semi").select(*columns)
+    ledger.record(dec.apply_declarations(known.unionByName(new), plan, ledger.first_totals(buckets)))
+    return ledger.totals()
 
 
 def export_actuals_sheet(totals: DataFrame, clean_master: DataFrame) -> DataFrame:

@@ -51,6 +51,11 @@ DECLARATIONS = T.StructType([
     T.StructField("qty", QTY),
 ])
 
+WORKBOOK_FILES = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("content", T.BinaryType(), False),
+])
+
 CLEAN_SCHEDULE = T.StructType([
     T.StructField("path", T.StringType(), False),
     T.StructField("folder", T.StringType()),
@@ -88,4 +93,5 @@ TABLES = {
     "schedule_files": SCHEDULE_FILES,
     "actual_rows": ACTUAL_ROWS,
     "declarations": DECLARATIONS,
+    "workbook_files": WORKBOOK_FILES,
 }

@@ -7,7 +7,10 @@ partial aggregate (one flag per path) joined back to the rows, instead of a
 window over the path, so a huge workbook is never sorted inside one task.
 """
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodtrack.functions.cells import (
@@ -19,6 +22,8 @@ from prodtrack.functions.cells import (
     stem_date,
     workbook_stem,
 )
+from prodtrack.schemas import CLEAN_SCHEDULE
+from prodtrack.sources.stored import bucket_of, new_folder, read_buckets, replace_buckets, touched_buckets, write_table
 
 CLEAN_COLUMNS = ["path", "folder", "stem", "code", "doc_no", "qty", "due_date", "remarks"]
 
@@ -92,6 +97,39 @@ def refresh_changed_workbooks(stored: DataFrame, schedule_files: DataFrame, sche
     return kept.select(*CLEAN_COLUMNS).unionByName(fresh.select(*CLEAN_COLUMNS))
 
 
+def last_refresh(spark: SparkSession, folder: str) -> datetime | None:
+    """Until when the stored schedule in ``folder`` holds all changes; null if it was never refreshed."""
+    try:
+        return spark.read.schema("until timestamp_ntz").parquet(f"{folder}/refreshed").agg(F.max("until")).first()[0]
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def refresh_stored_schedule(folder: str, schedule_files: DataFrame, schedule_lines: DataFrame, since=None) -> DataFrame:
+    """Brings the clean schedule stored in ``folder`` up to date with changed workbooks and returns it.
+
+    ``since`` defaults to the time recorded by the last refresh; without one, all
+    workbooks count as changed.  Only buckets of changed workbooks are rewritten,
+    each in one step, so no workbook shows old and new rows together.  Changed
+    workbooks that can no longer be opened are listed in ``quarantine``.
+    """
+    spark = schedule_files.sparkSession
+    if since is None:
+        since = last_refresh(spark, folder) or datetime(1, 1, 1)
+    files = write_table(schedule_files_matching(schedule_files), new_folder(spark, "listing"))
+    changed = files.where(F.col("modified_at") > F.lit(since).cast("timestamp_ntz"))
+    buckets = touched_buckets(changed, "path")
+    if buckets:
+        stored = read_buckets(spark, f"{folder}/schedule", CLEAN_SCHEDULE, buckets)
+        replace_buckets(refresh_changed_workbooks(stored, schedule_files, schedule_lines, since), f"{folder}/schedule", buckets, "path")
+        unreadable = files.where(~F.col("readable") & bucket_of("path").isin(buckets))
+        replace_buckets(unreadable.drop("readable"), f"{folder}/quarantine", buckets, "path")
+        write_table(files.agg(F.max("modified_at").alias("until")), f"{folder}/refreshed")
+    return read_buckets(spark, f"{folder}/schedule", CLEAN_SCHEDULE)
+
+
 def rows_for_day(schedule_lines: DataFrame, day: str) -> DataFrame:
     """The raw rows that can resolve to ``day``, selected before any parsing.
 

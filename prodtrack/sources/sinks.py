@@ -1,9 +1,10 @@
-"""Writing clean tables and report files."""
+"""Writing report files."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prodtrack.sources.store import VersionedStore
 
 # Headers of the exported board, in file order; the first carries the UTF-8
 # byte-order mark so spreadsheet programs detect the encoding.
@@ -15,25 +16,6 @@ EXACT_CSV = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "fa
 BOM = "﻿"
 
 
-def write_clean_master(clean_master: DataFrame, path: str) -> None:
-    clean_master.write.mode("errorifexists").parquet(path)
-
-
-def write_clean_schedule(clean_schedule: DataFrame, path: str) -> None:
-    """The clean schedule partitioned by due date, so date filters prune files.
-
-    Partitioning is by the *resolved* date, never by the workbook name, since
-    a row's date may differ from its file's.
-    """
-    (clean_schedule.repartition("due_date").write.mode("errorifexists")
-     .partitionBy("due_date").parquet(path))
-
-
-def write_totals(totals: DataFrame, path: str) -> None:
-    """The totals snapshot, one row per record key, clustered by product-date."""
-    totals.sortWithinPartitions("due_date", "code").write.mode("errorifexists").parquet(path)
-
-
 def _plain(c: str, scale: int):
     return F.col(c).cast(f"decimal(38,{scale})").cast("string")
 
@@ -65,7 +47,7 @@ def export_board_csv(rows: DataFrame, folder: str, day_text: str) -> str:
     work folder removed.
     """
     spark = rows.sparkSession
-    work = f"{folder.rstrip('/')}/_export-{VersionedStore.new_run_id()}"
+    work = f"{folder.rstrip('/')}/_export-{uuid.uuid4().hex[:12]}"
     (board_csv_frame(rows).write.option("header", True).option("encoding", "UTF-8")
      .option("emptyValue", "").options(**EXACT_CSV).mode("errorifexists").csv(work))
     fs, work_path = _hadoop_fs(spark, work)

@@ -1,184 +1,149 @@
-"""Decoding Excel workbooks into the raw input tables.
-
-Workbooks are read with Spark's ``binaryFile`` source (one row per file) and
-decoded inside the tasks with ``mapInPandas``: parallelism is per file, and a
-workbook that cannot be opened is left out whole while the others still load
-(it comes out as one row carrying the error, which the caller splits off).
-
-Only what the inputs need is decoded: the first sheet, shared and inline
-strings, sparse cells, and numbers shown with a date format (turned into
-'YYYY-MM-DD HH:MM:SS' text).  Every cell becomes text, as in the raw tables.
-Header names are stripped of surrounding white space and mapped through a
-small alias table, so a padded ``Cod Item`` or an accented ``CÓDIGO`` still
-finds its column.
+"""Excel workbooks as tables: the rows of each file's first sheet.
+
+A small helper only unzips the files.  Spark parses their XML parts, looks up
+shared strings and finds columns by header, one workbook per row, before the
+sheet's rows are exploded.  A file that is no complete workbook gives one row
+with an ``error`` and does not stop the others.
 """
 
 import io
-import re
 import zipfile
 from collections.abc import Iterator
-from datetime import datetime, timedelta
-from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from prodtrack.session import ship_package
-
-NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-      "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-      "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
-
-# Source headers of the schedule workbooks and the raw columns they fill.
-SCHEDULE_HEADERS = {"Cod Item": "code", "Nro Documento": "doc_no", "Cantidad Planificada": "qty_raw",
-                    "Fecha de Vencimiento": "due_raw", "Observaciones": "remarks"}
-
-# Source headers of the product master (accented and plain spellings) and their columns.
-MASTER_HEADERS = {"CÓDIGO": "code", "CODIGO": "code", "PRODUCTO": "product", "LÍNEA": "line", "LINEA": "line"}
-
-# Built-in number formats that display dates or times.
-DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
-
-EXCEL_EPOCH = datetime(1899, 12, 30)
-
-DECODED = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("row_no", T.LongType()),
-    T.StructField("cells", T.MapType(T.StringType(), T.StringType())),
-    T.StructField("error", T.StringType()),
-])
-
-
-def _col_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
-
-
-def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
-
-
-def _first_sheet(z: zipfile.ZipFile) -> str:
-    wb = ElementTree.fromstring(z.read("xl/workbook.xml"))
-    sheet = wb.find("m:sheets/m:sheet", NS)
-    rid = sheet.get(f"{{{NS['r']}}}id")
-    rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    for rel in rels.findall("p:Relationship", NS):
-        if rel.get("Id") == rid:
-            target = rel.get("Target").lstrip("/")
-            return target if target.startswith("xl/") else f"xl/{target}"
-    raise ValueError("first sheet not found")
-
-
-def _date_styles(z: zipfile.ZipFile) -> set[int]:
-    """Indexes of cell styles whose number format shows a date."""
-    if "xl/styles.xml" not in z.namelist():
-        return set()
-    st = ElementTree.fromstring(z.read("xl/styles.xml"))
-    custom = set()
-    for fmt in st.findall("m:numFmts/m:numFmt", NS):
-        code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", fmt.get("formatCode", "")).lower()
-        if re.search(r"[dmyhs]", code):
-            custom.add(int(fmt.get("numFmtId")))
-    out = set()
-    for i, xf in enumerate(st.findall("m:cellXfs/m:xf", NS)):
-        fid = int(xf.get("numFmtId", "0"))
-        if fid in DATE_FORMAT_IDS or fid in custom:
-            out.add(i)
-    return out
-
-
-def _serial_text(value: str) -> str:
-    moment = EXCEL_EPOCH + timedelta(days=float(value))
-    return moment.replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S")
-
-
-def decode_sheet(content: bytes) -> list[tuple[int, dict[int, str]]]:
-    """Rows of the first sheet as (row number, {column index: text})."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        shared = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.findall("m:si", NS)]
-        dates = _date_styles(z)
-        sheet = ElementTree.fromstring(z.read(_first_sheet(z)))
-    rows = []
-    for n, row in enumerate(sheet.findall("m:sheetData/m:row", NS), start=1):
-        r = int(row.get("r", n))
-        cells = {}
-        for pos, c in enumerate(row.findall("m:c", NS)):
-            idx = _col_index(c.get("r")) if c.get("r") else pos
-            kind = c.get("t")
-            v = c.find("m:v", NS)
-            if kind == "inlineStr":
-                text = _text(c.find("m:is", NS))
-            elif v is None or v.text is None:
-                continue
-            elif kind == "s":
-                text = shared[int(v.text)]
-            elif kind in (None, "n") and int(c.get("s", "0")) in dates:
-                text = _serial_text(v.text)
-            else:
-                text = v.text
-            cells[idx] = text
-        rows.append((r, cells))
-    return rows
-
-
-def _decode_files(headers: dict[str, str]):
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
+
+from prodtrack.functions.cells import blank_to_null, is_daily_workbook, parse_due_raw, parse_qty_raw, stem_date, workbook_stem
+from prodtrack.schemas import QTY
+
+# Columns of the workbooks and the headers that name them.
+SCHEDULE_HEADERS = {"code": ["Cod Item"], "doc_no": ["Nro Documento"], "qty": ["Cantidad Planificada"],
+                    "due": ["Fecha de Vencimiento"], "remarks": ["Observaciones"]}
+MASTER_HEADERS = {"code": ["CODIGO", "CÓDIGO"], "product": ["PRODUCTO"], "line": ["LINEA", "LÍNEA"]}
+
+# Parts of a workbook file.
+BOOK, LINKS, STRINGS, SHEETS = "xl/workbook.xml", "xl/_rels/workbook.xml.rels", "xl/sharedStrings.xml", "xl/worksheets/"
+XML = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
+TEXT = "t: string, r: array<struct<t: string>>"
+
+# Day 0 of the sheet's calendar, and the day after its last one.
+FIRST_DAY, END_OF_DAYS = "1899-12-30", 2958466
+
+
+def unzip(files: DataFrame) -> DataFrame:
+    """path, ``parts`` (name to XML text) and ``error`` of every file.  files: path, content."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for path, content in zip(b["path"], b["content"]):
+                parts, error = None, None
                 try:
-                    rows = decode_sheet(bytes(content))
-                except Exception as exc:  # any unreadable file is reported, not fatal
-                    out.append((path, None, None, f"{type(exc).__name__}: {exc}"))
-                    continue
-                if not rows:
-                    continue
-                header = {i: headers.get(h.strip(), h.strip()) for i, h in rows[0][1].items()}
-                for r, cells in rows[1:]:
-                    named = {header[i]: v for i, v in cells.items() if i in header}
-                    out.append((path, r - 1, named, None))
-            yield pd.DataFrame(out, columns=["path", "row_no", "cells", "error"])
-    return decode
-
-
-def decode_workbooks(spark: SparkSession, root: str, glob: str, headers: dict[str, str]) -> DataFrame:
-    """Decoded rows of every workbook under ``root`` whose name matches ``glob``.
-
-    ``path`` is relative to ``root``; ``row_no`` is the sheet row below the
-    header; ``cells`` maps column names to text; ``error`` is set (and the
-    other fields null) for a file that cannot be opened.
-    """
-    ship_package(spark)
-    base = root.rstrip("/")
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(base))
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(base.split(":", 1)[-1].lstrip("/")) + "/", "")
-    return files.select(rel.alias("path"), "content").mapInPandas(_decode_files(headers), DECODED)
+                    with zipfile.ZipFile(io.BytesIO(content)) as z:
+                        names = [n for n in z.namelist() if n in (BOOK, LINKS, STRINGS) or n.startswith(SHEETS) and n.endswith(".xml")]
+                        parts = {n: z.read(n).decode() for n in names}
+                except Exception as e:  # whatever is wrong with one file, it is reported and the others load
+                    error = f"{type(e).__name__}: {e}"
+                yield pd.DataFrame({"path": [path], "parts": [parts], "error": [error]})
+
+    return files.select("path", "content").mapInPandas(run, "path string, parts map<string,string>, error string")
 
 
-def read_schedule_workbooks(spark: SparkSession, root: str, glob: str = "*.xlsx") -> tuple[DataFrame, DataFrame]:
-    """Schedule workbooks under ``root`` as (schedule_lines rows, unreadable files)."""
-    decoded = decode_workbooks(spark, root, glob, SCHEDULE_HEADERS)
-    ok = decoded.where(F.col("error").isNull())
-    lines = ok.select("path", *[F.col("cells")[c].alias(c) for c in
-                                ["code", "doc_no", "qty_raw", "due_raw", "remarks"]])
-    return lines, decoded.where(F.col("error").isNotNull()).select("path", "error")
+def _whole_text(x: Column) -> Column:
+    return F.when(x["r"].isNull(), x["t"]).otherwise(F.concat(F.coalesce(x["t"], F.lit("")), F.array_join(x["r"]["t"], "")))
+
+
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``value`` as a column that is computed once per row, however often later expressions use it."""
+    # A generated row is a boundary that the optimizer does not merge projections across.
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def _first_where(items: Column, test) -> Column:
+    return F.get(F.filter(items, test), 0)
+
+
+def read_sheets(files: DataFrame, headers: dict[str, list[str]]) -> DataFrame:
+    """Rows below the header of each file's first sheet.
+
+    files: path, content.  Columns: path, sheet_row (the header is row 1), one
+    struct (text, number) for each of ``headers``, and error.  ``number`` tells
+    cells that hold a number from text.  Rows without any value are left out; a
+    column that a sheet lacks is null.
+    """
+    parts = unzip(files)
+    sheet_id = F.from_xml(F.col("parts")[BOOK], "sheets struct<sheet: array<struct<_id: string>>>", XML)["sheets"]["sheet"][0]["_id"]
+    links = F.from_xml(F.col("parts")[LINKS], "Relationship array<struct<_Id: string, _Target: string>>", XML)["Relationship"]
+    target = F.ltrim(_first_where(links, lambda x: x["_Id"] == F.col("sheet_id"))["_Target"], F.lit("/"))
+    sheet = F.col("parts")[F.when(target.startswith("xl/"), target).otherwise(F.concat(F.lit("xl/"), target))]
+    rows = F.from_xml("sheet", f"sheetData struct<row: array<struct<_r: int, c: array<struct<_r: string, _t: string, v: string, `is`: struct<{TEXT}>>>>>>", XML)
+    strings = F.transform(F.from_xml(F.col("parts")[STRINGS], f"si array<struct<{TEXT}>>", XML)["si"], _whole_text)
+    parts = _once(parts.withColumn("sheet_id", sheet_id), "sheet", sheet)
+    missing = F.when(F.col("sheet").isNull(), "the first sheet is missing")
+    books = _once(parts, "parsed", F.struct(rows["sheetData"]["row"].alias("rows"), strings.alias("strings"))).select(
+        "path", F.coalesce("error", missing).alias("error"), "parsed.*")
+
+    def cell(c: Column) -> Column:
+        text = (F.when(c["_t"] == "s", F.get("strings", c["v"].try_cast("int"))).when(c["_t"] == "inlineStr", _whole_text(c["is"]))
+                .otherwise(c["v"]))
+        return F.struct(F.regexp_extract(c["_r"], "^[A-Z]+", 0).alias("at"), text.alias("text"),
+                        F.coalesce(c["_t"], F.lit("n")).isin("n").alias("number"))
+
+    read = F.transform("rows", lambda r: F.struct(r["_r"].alias("sheet_row"), F.filter(F.transform(r["c"], cell), lambda c: c["text"] != "").alias("cells")))
+    header = _first_where(F.col("rows"), lambda r: r["sheet_row"] == 1)["cells"]
+
+    def place(name: str) -> Column:
+        return _first_where(header, lambda c: F.regexp_replace(c["text"], r"(?U)^\s+|\s+$", "").isin(headers[name]))["at"].alias(name)
+
+    def value(name: str) -> Column:
+        found = _first_where(F.col("row.cells"), lambda c: c["at"] == F.col(f"places.{name}"))
+        return F.when(found.isNotNull(), F.struct(found["text"].alias("text"), found["number"].alias("number"))).alias(name)
+
+    books = _once(books, "read", read).select("path", "error", F.col("read").alias("rows")).select("path", "error", "rows", F.struct(*map(place, headers)).alias("places"))
+    below = F.filter("rows", lambda r: (r["sheet_row"] > 1) & (F.size(r["cells"]) > 0))
+    return (books.select("path", "error", "places", F.explode_outer(F.when(F.col("error").isNull(), below)).alias("row"))
+            .where("row is not null or error is not null")
+            .select("path", F.col("row.sheet_row").cast("long").alias("sheet_row"), *map(value, headers), "error"))
+
+
+def cell_text(c: str) -> Column:
+    """A cell as text: whole numbers as their digits, blank tokens as null."""
+    text, number = F.col(f"{c}.text"), F.col(f"{c}.text").try_cast("decimal(38,10)")
+    whole = F.col(f"{c}.number") & (number == F.floor(number))
+    return F.when(whole, F.floor(number).cast("string")).otherwise(blank_to_null(text))
+
+
+def cell_quantity(c: str) -> Column:
+    """A number, or text that is a plain number; anything else is 0."""
+    return F.when(F.col(f"{c}.number"), F.coalesce(F.col(f"{c}.text").try_cast("double").try_cast(QTY), F.lit(0).cast(QTY))).otherwise(
+        parse_qty_raw(f"{c}.text"))
+
+
+def cell_date(c: str) -> Column:
+    """A number of days without its fraction, or a date as text; null if it is neither."""
+    days = F.floor(F.col(f"{c}.text").try_cast("double"))
+    shown = F.when(days.between(1, END_OF_DAYS - 1), F.date_add(F.lit(FIRST_DAY).cast("date"), days.cast("int")))
+    return F.when(F.col(f"{c}.number"), shown).otherwise(parse_due_raw(f"{c}.text"))
+
+
+def read_schedule_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clean schedule of daily workbook files, and the files that cannot be read.
+
+    files: path, content.  The schedule has path, stem, sheet_row, code, doc_no,
+    qty and due_date, one row per planned batch; a workbook in which no row has a
+    valid date takes the one in its name.  The second table has path, stem, error.
+    """
+    cells = read_sheets(files.where(is_daily_workbook("path")), SCHEDULE_HEADERS).withColumn("stem", workbook_stem("path"))
+    rows = cells.where("error is null").select(
+        "path", "stem", "sheet_row", cell_text("code").alias("code"), cell_text("doc_no").alias("doc_no"),
+        cell_quantity("qty").alias("qty"), cell_date("due").alias("own_date"))
+    dated = rows.groupBy("path").agg(F.count("own_date").alias("dates"))
+    due = F.when(F.col("dates") > 0, F.col("own_date")).otherwise(stem_date("stem"))
+    return (rows.join(dated, "path").select("path", "stem", "sheet_row", "code", "doc_no", "qty", due.alias("due_date")),
+            cells.where("error is not null").select("path", "stem", "error"))
 
 
 def read_product_workbook(spark: SparkSession, path: str) -> DataFrame:
-    """The product master workbook as product_master rows (row_no is the sheet row)."""
-    folder, name = path.rsplit("/", 1)
-    decoded = decode_workbooks(spark, folder, name, MASTER_HEADERS)
-    failed = decoded.where(F.col("error").isNotNull()).select("error").limit(1).collect()
-    if failed:
-        raise ValueError(f"cannot read the product master {path}: {failed[0]['error']}")
-    return decoded.select("row_no", *[F.col("cells")[c].alias(c) for c in ["code", "product", "line"]])
+    """The master workbook as rows of ``product_master``; a file that cannot be read raises."""
+    cells = read_sheets(spark.read.format("binaryFile").load(path).select("path", "content"), MASTER_HEADERS)
+    whole = F.when(F.col("error").isNotNull(), F.raise_error(F.concat_ws(": ", "path", "error"))).otherwise(F.col("sheet_row") - 1)
+    return cells.select(whole.cast("long").alias("row_no"), *[cell_text(c).alias(c) for c in MASTER_HEADERS])

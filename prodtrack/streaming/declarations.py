@@ -1,280 +1,139 @@
-"""Production declarations applied continuously with per-product-date state.
-
-Declarations arrive in nearly, but not exactly, ``seq`` order and some are
-delivered twice.  Each micro-batch is handled by ``foreachBatch`` as one
-committed version of a ``VersionedStore``:
-
-1. seqs already in the outcome log are dropped (redeliveries count once);
-2. the running totals and last applied seq of every product-date (the key
-   state, seeded from the current totals) are attached to the new rows;
-3. product-dates whose new seqs all follow their last applied seq are folded
-   on from their running totals; a product-date that receives an older seq is
-   re-folded from its seed over its logged history plus the new rows, so the
-   result always equals applying every declaration in seq order;
-4. the outcome rows, the new key state, outcome counts, merged totals and,
-   if asked, progress, backlog and one day's board for the touched
-   product-dates are written, and the version is committed last.
-
-The fold itself is the batch fold: hash-partitioned by product-date, sorted
-by seq, one vectorised pass per partition, so there is no per-key call.
-There is no watermark on the due date: late production for any past date is
-applied however late it arrives.  The version number is the batch id + 1, so
-a batch replayed after a restart that had already been committed is skipped,
-and one that had not is written to fresh folders: nothing is lost or counted
-twice.
+"""Production declarations applied as they arrive.
+
+Spark's state store keeps the declarations of every product-date, in a few
+hundred groups of product-dates.  A new one is judged together with those that
+are there, in seq order, so the outcomes do not depend on the order of arrival
+and a repeated delivery changes nothing.  Nothing expires: late production for
+any past date is applied.
+
+Every micro-batch writes the outcomes of the product-dates it touches to the
+ledger and brings the reports up to date in the ledger's buckets it rewrote.  A
+micro-batch that is repeated after a stop writes the same again.  The plan is
+read anew whenever the stream starts.
 """
 
+import sys
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from prodtrack.plans import backlog as bl
-from prodtrack.plans import daily
-from prodtrack.plans import declarations as dec
-from prodtrack.plans import progress as pr
-from prodtrack.schemas import QTY, TOTALS
 from prodtrack.operators.plan import plan_by_product_date
-from prodtrack.sources.store import VersionedStore
-
-LOG_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("due_date", T.DateType()),
-    T.StructField("code", T.StringType()),
-    T.StructField("batches", T.LongType()),
-    T.StructField("qty", QTY),
-    T.StructField("outcome", T.StringType()),
-    T.StructField("batches_after", T.LongType()),
-    T.StructField("qty_after", QTY),
-    T.StructField("declared_at", T.TimestampNTZType()),
-    T.StructField("prev_outcome", T.StringType()),
-    T.StructField("version", T.LongType()),
-])
-
-COUNTS_SCHEMA = T.StructType([
-    T.StructField("outcome", T.StringType()),
-    T.StructField("declarations", T.LongType()),
-    T.StructField("batches", T.LongType()),
-    T.StructField("qty", T.DecimalType(28, 4)),
-])
-
-
-KEYSTATE_SCHEMA = T.StructType([
-    T.StructField("due_date", T.DateType()),
-    T.StructField("code", T.StringType()),
-    T.StructField("actual_batches", T.LongType()),
-    T.StructField("actual_qty", QTY),
-    T.StructField("last_seq", T.LongType()),
-])
-
-DECL_COLUMNS = ["seq", "declared_at", "due_date", "code", "batches", "qty"]
-
-
-@dataclass
-class DerivedViews:
-    """Optional tables kept current after each micro-batch."""
-
-    clean_master: DataFrame | None = None
-    clean_schedule: DataFrame | None = None
-    progress: bool = False
-    backlog_as_of: object = None
-    board_day: object = None
+from prodtrack.plans import declarations as dec
+from prodtrack.plans.declarations import ACCEPTED, FOLD_SCHEMA, QTY_UNITS, fold_step
+from prodtrack.plans.recording import Ledger
+from prodtrack.sources.stored import BUCKETS, bucket_of, read_buckets, replace_buckets, write_table
+
+STATE_GROUPS = 256
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Spark prepares the state in a Python process that packages are not shipped to,
+# so the code that judges declarations travels by value.
+for module in (__name__, dec.__name__):
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
+class JudgeDeclarations(StatefulProcessor):
+    """Keeps all declarations of each product-date and judges them again when one arrives."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.declared = handle.getMapState(
+            "declared", "due_date date, code string",
+            "seq array<long>, declared_at array<timestamp_ntz>, batches array<long>, qty array<decimal(18,4)>")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timers: object) -> Iterator[pd.DataFrame]:
+        arrived = pd.concat(rows)
+        out = []
+        for day, own in arrived.groupby(["due_date", "code"], sort=False):
+            known = dict(zip(*self._columns(day))) if self.declared.containsKey(day) else {}
+            known |= {r.seq: (r.declared_at.to_pydatetime(), None if r.batches is None else int(r.batches), r.qty) for r in own.itertuples()}
+            known = dict(sorted(known.items()))
+            self.declared.updateValue(day, ([*known], *map(list, zip(*known.values()))))
+            plan, made = (own["plan_batches"].iat[0], own["plan_units"].iat[0]), [own["start_batches"].iat[0], own["start_units"].iat[0]]
+            for seq, (declared_at, batches, qty) in known.items():
+                units = int((qty or 0) * QTY_UNITS)
+                outcome = fold_step(*plan, *made, batches or 0, units)
+                if outcome == ACCEPTED:
+                    made = [made[0] + batches, made[1] + units]
+                out.append((seq, declared_at, *day, batches, qty, outcome, *made))
+        yield pd.DataFrame(out, columns=FOLD_SCHEMA.fieldNames(), dtype=object)
+
+    def _columns(self, day: tuple) -> tuple:
+        seq, *values = self.declared.getValue(day)
+        return [int(s) for s in seq], zip(*values)
+
+
+@dataclass(frozen=True)
+class Tables:
+    """What reports are made from, restricted to the products of some buckets."""
+
+    master: DataFrame
+    schedule: DataFrame
+    plan: DataFrame
+    totals: DataFrame
+    log: DataFrame
 
 
 class DeclarationStream:
-    """Publishes each micro-batch of declarations as a committed version."""
-
-    def __init__(self, spark: SparkSession, store_root: str, plan: DataFrame, seed_totals: DataFrame,
-                 views: DerivedViews):
-        self.spark = spark
-        self.store = VersionedStore(spark, store_root)
-        self.plan = plan
-        self.seed_totals = seed_totals
-        self.views = views
-
-    # -- version 0: the seed ------------------------------------------------
-    def initialise(self) -> None:
-        if self.store.latest() is not None:
-            return
-        run = self.store.new_run_id()
-        parts = {}
-        totals_path = self.store.part_path("totals", 0, run)
-        self.seed_totals.select(*TOTALS.fieldNames()).write.parquet(totals_path)
-        parts["totals"] = totals_path
-        parts["seed"] = totals_path
-        totals = self.spark.read.schema(TOTALS).parquet(totals_path)
-        parts.update(self._write_views(totals, None, 0, run, None))
-        for name, schema in [("counts", COUNTS_SCHEMA), ("keystate", KEYSTATE_SCHEMA)]:
-            path = self.store.part_path(name, 0, run)
-            self.spark.createDataFrame([], schema).write.parquet(path)
-            parts[name] = path
-        # The plan is fixed for the life of the stream: store it once so that
-        # micro-batches never rescan the raw schedule.
-        plan_path = self.store.part_path("plan", 0, run)
-        self.plan.write.parquet(plan_path)
-        parts["plan"] = plan_path
-        if self.views.progress or self.views.backlog_as_of is not None:
-            named_path = self.store.part_path("named_plan", 0, run)
-            plan_by_product_date(self.views.clean_schedule, self.views.clean_master).write.parquet(named_path)
-            parts["named_plan"] = named_path
-        self.store.commit(0, parts, {"batch_id": -1})
+    """Applies a stream of declarations in ``folder`` and keeps reports current there.
+
+    reports: name to a function of ``Tables``; each looks at one product at a
+    time, and its rows have the product's ``code`` or already sum up a bucket.
+    ``schedule`` may be cut to the rows that the reports read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, master: DataFrame, schedule: DataFrame, sheet_totals: DataFrame,
+                 reports: dict[str, Callable[[Tables], DataFrame]] | None = None, report_schedule: DataFrame | None = None):
+        self.spark, self.folder, self.reports = spark, folder.rstrip("/"), reports or {}
+        self.ledger = Ledger(spark, f"{self.folder}/ledger")
+        self.ledger.open(sheet_totals)
+        self.plan = write_table(dec.declaration_plan(schedule, master), f"{self.folder}/plan")
+        if self.reports:
+            inputs = {"master": master, "named-plan": plan_by_product_date(schedule, master)}
+            inputs["schedule"] = report_schedule if report_schedule is not None else schedule.limit(0)
+            self.inputs = {k: write_table(v.withColumn("bucket", bucket_of("code")), f"{self.folder}/{k}", "bucket") for k, v in inputs.items()}
+            self.report(list(range(BUCKETS)))
+
+    def report(self, buckets: list[int]) -> None:
+        def own(name: str) -> DataFrame:
+            return self.inputs[name].where(F.col("bucket").isin(buckets)).drop("bucket")
+
+        for name, make in self.reports.items():
+            rows = make(Tables(own("master"), own("schedule"), own("named-plan"), self.ledger.totals(buckets), self.ledger.log(buckets)))
+            replace_buckets(rows, f"{self.folder}/reports/{name}", buckets, "code")
+
+    def publish(self, outcomes: DataFrame, batch_id: int) -> None:
+        units = F.col("qty_after_units").cast("decimal(38,0)") / F.lit(QTY_UNITS)
+        buckets = self.ledger.record(outcomes.withColumn("qty_after", units.cast("decimal(18,4)")))
+        if buckets and self.reports:
+            self.report(buckets)
+
+    def run(self, declarations: DataFrame, available_now: bool = True, interval: str = "60 seconds") -> "DeclarationStream":
+        """Starts or resumes; with ``available_now`` it ends when the input present now is applied."""
+        # As decimals, batches stay exact beside missing ones.
+        judged = dec.fold_inputs(declarations, self.plan, self.ledger.first_totals()).withColumns({
+            "batches": F.col("batches").cast("decimal(20,0)"), "group": F.pmod(F.xxhash64("due_date", "code"), F.lit(STATE_GROUPS))})
+        outcomes = judged.groupBy("group").transformWithStateInPandas(JudgeDeclarations(), FOLD_SCHEMA, "Update", "None")
+        before = self.spark.conf.get(STATE_STORE, None)
+        self.spark.conf.set(STATE_STORE, ROCKSDB)
+        try:
+            query = (outcomes.writeStream.outputMode("update").foreachBatch(self.publish)
+                     .option("checkpointLocation", f"{self.folder}/checkpoint")
+                     .trigger(**{"availableNow": True} if available_now else {"processingTime": interval}).start())
+        finally:
+            self.spark.conf.set(STATE_STORE, before) if before else self.spark.conf.unset(STATE_STORE)
+        if available_now:
+            query.awaitTermination()
+        return self
 
-    def _write_views(self, totals: DataFrame, touched: DataFrame | None, version: int, run: str,
-                     previous: dict | None) -> dict:
-        v = self.views
-        parts = {}
-        named = None
-        if previous is not None and "named_plan" in previous["parts"]:
-            named = self.spark.read.parquet(previous["parts"]["named_plan"])
-        if v.progress:
-            if touched is None:
-                rows = pr.progress_detail(v.clean_master, v.clean_schedule, totals)
-            else:
-                rows = pr.progress_of_plan(named.join(touched, ["due_date", "code"], "left_semi"), totals) \
-                    .select(*pr.DETAIL_COLUMNS)
-            parts["progress"] = self._replace(previous, "progress", rows, touched, ["due_date", "code"], version, run)
-        if v.backlog_as_of is not None:
-            as_of = F.lit(v.backlog_as_of).cast("date")
-            if touched is None:
-                rows = bl.fifo_queue(bl.backlog_rows(v.clean_master, v.clean_schedule, totals, v.backlog_as_of))
-                codes = None
-            else:
-                codes = touched.select("code").distinct()
-                pending_rows = bl.pending_rows_of_plan(named.join(codes, "code", "left_semi"), totals)
-                rows = bl.fifo_queue(pending_rows.where(F.col("due_date") < as_of))
-            parts["backlog"] = self._replace(previous, "backlog", rows, codes, ["code"], version, run)
-        if v.board_day is not None:
-            path = self.store.part_path("board", version, run)
-            daily.daily_board(v.clean_master, v.clean_schedule, totals, day=v.board_day).write.parquet(path)
-            parts["board"] = path
-        return parts
-
-    def _replace(self, previous, part, rows, touched, keys, version, run) -> str:
-        """Previous version of a part with the touched keys' rows replaced."""
-        path = self.store.part_path(part, version, run)
-        if touched is None or previous is None:
-            out = rows
-        else:
-            old = self.spark.read.parquet(previous["parts"][part])
-            kept = old.join(touched.select(*keys).distinct(), keys, "left_anti").select(*old.columns)
-            out = kept.unionByName(rows.select(*old.columns))
-        out.write.parquet(path)
-        return path
-
-    @staticmethod
-    def _latest_per_seq(log: DataFrame) -> DataFrame:
-        w = Window.partitionBy("seq").orderBy(F.col("version").desc())
-        return log.withColumn("r", F.row_number().over(w)).where("r = 1").drop("r")
-
-    def _fold_batch(self, arrived: DataFrame, previous: dict) -> DataFrame:
-        """Outcome rows of one micro-batch, with the outcome they replace."""
-        keys = ["due_date", "code"]
-        log = self.store.read_all("log", LOG_SCHEMA)
-        fresh = dec.dedupe_declarations(arrived.select(*DECL_COLUMNS)).drop("copies")
-        fresh = fresh.join(log.select("seq"), "seq", "left_anti")
-        state = self.store.read("keystate", KEYSTATE_SCHEMA, previous)
-        plan = self.spark.read.parquet(previous["parts"]["plan"])
-        seed_totals = self.spark.read.schema(TOTALS).parquet(previous["parts"]["seed"])
-        first_new = fresh.groupBy(*keys).agg(F.min("seq").alias("first_new"))
-        late = (first_new.join(state.select(*keys, "last_seq"), keys)
-                .where(F.col("first_new") < F.col("last_seq")).select(*keys))
-
-        # Product-dates in order: fold on from their running totals.
-        seed = seed_totals.where(F.col("due_date").isNotNull() & F.col("code").isNotNull()) \
-            .select(*keys, "actual_batches", "actual_qty")
-        running = seed.join(state.select(*keys), keys, "left_anti") \
-            .unionByName(state.select(*keys, "actual_batches", "actual_qty"))
-        on_time = dec.apply_declarations(fresh.join(late, keys, "left_anti"), plan, running) \
-            .withColumn("prev_outcome", F.lit(None).cast("string"))
-
-        # Product-dates that received an older seq: re-fold their whole history from the seed.
-        logged = self._latest_per_seq(log.join(late, keys, "left_semi"))
-        history = logged.select(*DECL_COLUMNS).unionByName(fresh.join(late, keys, "left_semi").select(*DECL_COLUMNS))
-        refolded = dec.apply_declarations(history, plan, seed_totals) \
-            .join(logged.select("seq", F.col("outcome").alias("prev_outcome")), "seq", "left")
-        return on_time.unionByName(refolded)
-
-    # -- one micro-batch ----------------------------------------------------
-    def publish(self, arrived: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        previous = self.store.latest()
-        if previous is not None and previous["version"] >= version:
-            return  # replay of a batch that was already committed
-        run = self.store.new_run_id()
-        log_path = self.store.part_path("log", version, run)
-        (self._fold_batch(arrived, previous)
-         .select(*[c for c in LOG_SCHEMA.fieldNames() if c != "version"], F.lit(version).cast("long").alias("version"))
-         .write.parquet(log_path))
-        log = self.spark.read.schema(LOG_SCHEMA).parquet(log_path)
-        # The stored plans stay valid for the life of the stream.
-        parts = {k: v for k, v in previous["parts"].items() if k in ("plan", "named_plan", "seed")}
-        parts["log"] = log_path
-
-        # Key state: running totals and last seq of every touched product-date.
-        touched_state = (log.groupBy("due_date", "code")
-                         .agg(F.max_by("batches_after", "seq").alias("actual_batches"),
-                              F.max_by("qty_after", "seq").alias("actual_qty"),
-                              F.max("seq").alias("last_seq")))
-        old_state = self.store.read("keystate", KEYSTATE_SCHEMA, previous)
-        state_path = self.store.part_path("keystate", version, run)
-        (old_state.join(touched_state.select("due_date", "code"), ["due_date", "code"], "left_anti")
-         .select(*KEYSTATE_SCHEMA.fieldNames()).unionByName(touched_state).write.parquet(state_path))
-        parts["keystate"] = state_path
-
-        # Outcome counts: add this batch's outcomes, take back re-judged ones.
-        def signed(df, outcome_col, s):
-            return df.where(F.col(outcome_col).isNotNull()).select(
-                F.col(outcome_col).alias("outcome"), F.lit(s).alias("n"),
-                (F.coalesce("batches", F.lit(0)) * s).alias("b"),
-                (F.coalesce("qty", F.lit(0).cast(QTY)) * s).alias("q"))
-
-        prev_counts = self.store.read("counts", COUNTS_SCHEMA, previous).select(
-            "outcome", F.col("declarations").alias("n"), F.col("batches").alias("b"), F.col("qty").alias("q"))
-        counts = (prev_counts.unionByName(signed(log, "outcome", 1)).unionByName(signed(log, "prev_outcome", -1))
-                  .groupBy("outcome").agg(F.sum("n").cast("long").alias("declarations"),
-                                          F.sum("b").cast("long").alias("batches"),
-                                          F.sum("q").cast("decimal(28,4)").alias("qty"))
-                  .where(F.col("declarations") != 0))
-        counts_path = self.store.part_path("counts", version, run)
-        counts.write.parquet(counts_path)
-        parts["counts"] = counts_path
-
-        # Totals: the last accepted running totals of each touched product-date.
-        updates = dec.totals_updates(log)
-        current = self.store.read("totals", TOTALS, previous)
-        totals_path = self.store.part_path("totals", version, run)
-        dec.upsert_actuals(current, updates).select(*TOTALS.fieldNames()).write.parquet(totals_path)
-        parts["totals"] = totals_path
-        totals = self.spark.read.schema(TOTALS).parquet(totals_path)
-
-        touched = updates.select("due_date", "code")
-        parts.update(self._write_views(totals, touched, version, run, previous))
-        self.store.commit(version, parts, {"batch_id": batch_id})
-
-    # -- results --------------------------------------------------------------
     def outcomes(self) -> DataFrame:
-        """Latest outcome of every seq (a re-folded seq replaces its earlier row)."""
-        return self._latest_per_seq(self.store.read_all("log", LOG_SCHEMA)).select(
-            "seq", "due_date", "code", "batches", "qty", "outcome", "batches_after", "qty_after")
-
-    def part(self, name: str) -> DataFrame:
-        latest = self.store.latest()
-        return self.spark.read.parquet(latest["parts"][name])
-
+        return self.ledger.log().drop("declared_at")
 
-def run_declaration_stream(spark: SparkSession, stream: DataFrame, plan: DataFrame, seed_totals: DataFrame,
-                           store_root: str, checkpoint: str, views: DerivedViews | None = None,
-                           available_now: bool = True, processing_time: str | None = None) -> DeclarationStream:
-    """Start (or resume) the stream; with ``available_now`` it runs until the
-    input present now is processed, otherwise it keeps polling."""
-    recorder = DeclarationStream(spark, store_root, plan, seed_totals, views or DerivedViews())
-    recorder.initialise()
-    writer = stream.writeStream.foreachBatch(recorder.publish).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=processing_time or "60 seconds")
-    query: StreamingQuery = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return recorder
+    def read_report(self, name: str) -> DataFrame:
+        schema = self.spark.read.parquet(f"{self.folder}/reports/{name}").drop("filled", "bucket").schema
+        return read_buckets(self.spark, f"{self.folder}/reports/{name}", schema)

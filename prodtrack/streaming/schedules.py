@@ -1,71 +1,59 @@
-"""Schedule workbooks ingested as they arrive.
+"""Schedule workbooks ingested as their rows arrive.
 
-The driving stream is the listing of the schedule folders (one row per file
-with its modification time), as a file source yields it.  Each micro-batch
-takes the newly arrived daily workbooks, reads all rows of each readable one
-(a workbook is always handled whole, so its date fallback is decided on the
-complete workbook), resolves them like the batch ingest and appends them to
-the clean schedule; unreadable workbooks go to the quarantine list.  Every
-micro-batch is one committed version, numbered by batch id, so a restart
-neither loses nor repeats a workbook.  A workbook replaced later is not seen
-again by a file stream; the batch refresh job swaps its rows.
+Two streams feed the clean schedule: the rows of the workbooks and the listing of
+the folders, which names workbooks that cannot be opened.  Rows are kept as they
+came, in buckets of the workbook's path; a micro-batch resolves all workbooks of
+the buckets it adds to again.  So a workbook may arrive in several parts, in any
+order with its listing, and its dates are still decided on all of its rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from prodtrack.schemas import CLEAN_SCHEDULE
-from prodtrack.sources.schedules import CLEAN_COLUMNS, ingest_schedules, schedule_files_matching
-from prodtrack.sources.store import VersionedStore
+from prodtrack.schemas import CLEAN_SCHEDULE, SCHEDULE_FILES, SCHEDULE_LINES
 from prodtrack.sources.files import bad_schedule_files
-
-QUARANTINE_COLUMNS = ["path", "folder", "stem", "size_bytes", "modified_at"]
+from prodtrack.sources.schedules import ingest_schedules
+from prodtrack.sources.stored import bucket_of, read_buckets, replace_buckets, touched_buckets
 
 
 class ScheduleStream:
-    def __init__(self, spark: SparkSession, store_root: str, schedule_lines: DataFrame):
-        self.spark = spark
-        self.store = VersionedStore(spark, store_root)
-        self.schedule_lines = schedule_lines
-
-    def publish(self, arrived: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        latest = self.store.latest()
-        if latest is not None and latest["version"] >= version:
-            return
-        run = self.store.new_run_id()
-        readable = schedule_files_matching(arrived).where(F.col("readable")).select("path")
-        rows = ingest_schedules(self.schedule_lines.join(readable, "path", "left_semi"))
-        rows_path = self.store.part_path("schedule", version, run)
-        rows.select(*CLEAN_COLUMNS).write.parquet(rows_path)
-        bad_path = self.store.part_path("quarantine", version, run)
-        bad_schedule_files(arrived).select(*QUARANTINE_COLUMNS).write.parquet(bad_path)
-        self.store.commit(version, {"schedule": rows_path, "quarantine": bad_path}, {"batch_id": batch_id})
+    """The clean schedule and the list of unreadable workbooks, kept current in ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+
+    def _keep(self, arrived: DataFrame, batch_id: int, name: str) -> None:
+        # A repeated micro-batch replaces its own rows.
+        (arrived.withColumns({"batch": F.lit(batch_id), "bucket": bucket_of("path")}).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch", "bucket").parquet(f"{self.folder}/{name}"))
+
+    def add_rows(self, arrived: DataFrame, batch_id: int) -> None:
+        self._keep(arrived, batch_id, "rows")
+        buckets = touched_buckets(arrived, "path")
+        if buckets:
+            schema = T.StructType([*SCHEDULE_LINES.fields, T.StructField("bucket", T.IntegerType())])
+            rows = self.spark.read.schema(schema).parquet(f"{self.folder}/rows")
+            clean = ingest_schedules(rows.where(F.col("bucket").isin(buckets)))
+            replace_buckets(clean, f"{self.folder}/schedule", buckets, "path")
+
+    def add_files(self, arrived: DataFrame, batch_id: int) -> None:
+        self._keep(arrived, batch_id, "files")
+
+    def run(self, rows: DataFrame, files: DataFrame, available_now: bool = True, interval: str = "60 seconds") -> "ScheduleStream":
+        """Starts or resumes both streams; with ``available_now`` they end when what is there is ingested."""
+        trigger = {"availableNow": True} if available_now else {"processingTime": interval}
+        queries = [stream.writeStream.foreachBatch(add).option("checkpointLocation", f"{self.folder}/checkpoint-{name}").trigger(**trigger).start()
+                   for name, stream, add in (("rows", rows, self.add_rows), ("files", files, self.add_files))]
+        for query in queries if available_now else []:
+            query.awaitTermination()
+        return self
 
     def clean_schedule(self) -> DataFrame:
-        return self.store.read_all("schedule", CLEAN_SCHEDULE)
+        return read_buckets(self.spark, f"{self.folder}/schedule", CLEAN_SCHEDULE)
 
     def quarantine(self) -> DataFrame:
-        paths = [c["parts"]["quarantine"] for c in self.store.commits()]
-        if not paths:
-            return self.spark.createDataFrame([], "path string, folder string, stem string, size_bytes bigint, "
-                                                  "modified_at timestamp_ntz")
-        return self.spark.read.parquet(*paths)
-
-
-def run_schedule_stream(spark: SparkSession, listing_stream: DataFrame, schedule_lines: DataFrame,
-                        store_root: str, checkpoint: str, available_now: bool = True,
-                        processing_time: str = "60 seconds") -> ScheduleStream:
-    """Start (or resume) the ingest of arriving workbooks.
-
-    The default polling interval of a continuously running ingest is one
-    minute; with ``available_now`` the stream stops once the files present
-    now are processed.
-    """
-    recorder = ScheduleStream(spark, store_root, schedule_lines)
-    writer = listing_stream.writeStream.foreachBatch(recorder.publish).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return recorder
+        """Daily workbooks that cannot be opened, as last listed."""
+        listed = self.spark.read.schema(SCHEDULE_FILES).parquet(f"{self.folder}/files")
+        last = listed.groupBy("path").agg(F.max(F.struct("modified_at", "size_bytes", "head")).alias("last"))
+        return bad_schedule_files(last.select("path", "last.*"))

@@ -38,26 +38,55 @@ def test_upsert_is_idempotent(spark, sf001):
     assert once.select("record_key").distinct().count() == once.count()
 
 
-def test_record_declarations_publishes_whole_versions_and_reruns(spark, sf001, scratch):
+def test_record_declarations_in_parts_and_again(spark, sf001, scratch):
     from prodtrack.plans import recording
-    from prodtrack.sources.store import VersionedStore
 
     decl, plan, totals = jobs._declaration_inputs(spark, sf001)
-    store = VersionedStore(spark, f"{scratch}/store")
-    # First run on the declarations up to a cut, then the rest, then a rerun.
-    cut = 1500
-    recording.record_declarations(decl.where("seq <= %d" % cut), plan, totals, store)
-    recording.record_declarations(decl, plan, totals, store)
-    published = recording.record_declarations(decl, plan, totals, store)
-    assert [c["version"] for c in store.commits()] == [1, 2]
+    # The later half first, then everything, then everything again.
+    for some in (decl.where("seq > 1500"), decl, decl):
+        published = recording.record_declarations(some, plan, totals, scratch)
     assert_same_rows(published, sf001, checksql.default_statements()["record_declarations"])
-    log = recording.outcome_log(store).drop("declared_at")
-    assert log.count() == log.select("seq").distinct().count()
+    log = recording.Ledger(spark, scratch).log().drop("declared_at")
     assert_same_rows(log, sf001, checksql.default_statements()["apply_declarations"])
 
 
+def test_one_product_date_rewrites_one_bucket(spark, sf0001, scratch):
+    import os
+
+    from prodtrack.plans import recording
+
+    def written() -> dict:
+        return {d: sorted(os.listdir(f"{scratch}/totals/{d}")) for d in os.listdir(f"{scratch}/totals") if d.startswith("bucket=")}
+
+    decl, plan, totals = jobs._declaration_inputs(spark, sf0001)
+    last = decl.orderBy("seq").tail(1)[0]["seq"]
+    recording.record_declarations(decl.where(f"seq <> {last}"), plan, totals, scratch)
+    before = written()
+    recording.record_declarations(decl, plan, totals, scratch)
+    after = written()
+    assert len(after) == len(before) and sum(before[b] != after[b] for b in before) == 1
+
+
+def test_totals_written_before_a_stop_are_written_again(spark, sf0001, scratch, monkeypatch):
+    from prodtrack.plans import recording
+
+    decl, plan, totals = jobs._declaration_inputs(spark, sf0001)
+    write = recording.replace_buckets
+
+    def stop_at_log(df, path, *rest):
+        if path.endswith("/log"):
+            raise OSError("stopped")
+        write(df, path, *rest)
+
+    monkeypatch.setattr(recording, "replace_buckets", stop_at_log)
+    with pytest.raises(OSError):
+        recording.record_declarations(decl, plan, totals, scratch)
+    monkeypatch.setattr(recording, "replace_buckets", write)
+    assert_same_rows(recording.record_declarations(decl, plan, totals, scratch), sf0001, checksql.default_statements()["record_declarations"])
+
+
 def test_export_actuals_sheet(spark, sf001, scratch):
-    got = jobs.export_actuals_sheet(spark, sf001, store=f"{scratch}/store")
+    got = jobs.export_actuals_sheet(spark, sf001, folder=f"{scratch}/store")
     assert got.columns == ["key", "batch_real", "cant_real", "timestamp", "codigo", "producto", "fecha"]
     assert_same_rows(got, sf001, checksql.default_statements()["export_actuals_sheet"])
 
@@ -65,8 +94,8 @@ def test_export_actuals_sheet(spark, sf001, scratch):
 def test_actuals_sheet_csv_round_trip(spark, sf001, scratch):
     from prodtrack.sources.actuals import load_actuals, read_actuals_sheet_csv, write_actuals_sheet_csv
 
-    published = jobs.record_declarations(spark, sf001, store=f"{scratch}/store")
-    sheet = jobs.export_actuals_sheet(spark, sf001, store=f"{scratch}/store2")
+    published = jobs.record_declarations(spark, sf001, folder=f"{scratch}/store")
+    sheet = jobs.export_actuals_sheet(spark, sf001, folder=f"{scratch}/store2")
     write_actuals_sheet_csv(sheet, f"{scratch}/sheet")
     back = load_actuals(read_actuals_sheet_csv(spark, f"{scratch}/sheet"))
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, published.collect()), key=repr)

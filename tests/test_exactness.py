@@ -1,4 +1,4 @@
-"""Days in every form, late declarations, stopped commits, exact CSV cells and empty ranges."""
+"""Days in every form, late declarations, exact CSV cells and empty ranges."""
 
 import csv
 from datetime import date, datetime
@@ -10,7 +10,6 @@ from prodtrack import jobs
 from prodtrack.plans import recording
 from prodtrack.schemas import TOTALS
 from prodtrack.sources import actuals
-from prodtrack.sources.store import VersionedStore
 
 
 def test_every_form_of_a_day_gives_the_same_figures(spark, sf0001):
@@ -28,7 +27,7 @@ def declared(spark, *rows):
                                  "seq long, declared_at timestamp_ntz, due_date date, code string, batches long, qty decimal(18,4)")
 
 
-def test_late_declarations_and_leftovers(spark, scratch):
+def test_late_declarations(spark, scratch):
     from prodtrack.plans import declarations as dec
 
     plan = spark.createDataFrame([("A", "Pan", "L1", date(2024, 3, 5), 3, Decimal(60))],
@@ -36,13 +35,10 @@ def test_late_declarations_and_leftovers(spark, scratch):
     none = spark.createDataFrame([], TOTALS)
     whole = {r["seq"]: (r["outcome"], r["batches_after"]) for r in
              dec.apply_declarations(declared(spark, (5, 2, 30), (6, 1, 20)), plan, none).collect()}
-    store = VersionedStore(spark, f"{scratch}/store")
-    # What a stop during an earlier commit may have left.
-    spark.range(1).write.json(f"{scratch}/store/_commits/v=00000001")
-    recording.record_declarations(declared(spark, (6, 1, 20)), plan, none, store)
-    got = recording.record_declarations(declared(spark, (5, 2, 30), (6, 1, 20)), plan, none, store).first()
+    recording.record_declarations(declared(spark, (6, 1, 20)), plan, none, scratch)
+    got = recording.record_declarations(declared(spark, (5, 2, 30), (6, 1, 20)), plan, none, scratch).first()
     assert (got["actual_batches"], got["actual_qty"]) == (3, Decimal(50))
-    assert {r["seq"]: (r["outcome"], r["batches_after"]) for r in recording.outcome_log(store).collect()} == whole
+    assert {r["seq"]: (r["outcome"], r["batches_after"]) for r in recording.Ledger(spark, scratch).log().collect()} == whole
 
 
 def test_sheet_cells_survive_a_csv_round_trip(spark, scratch):

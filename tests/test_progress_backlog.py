@@ -101,3 +101,35 @@ def test_trend_never_decreases(spark, sf001):
     assert all(a["pending_batches"] <= b["pending_batches"] for a, b in zip(rows, rows[1:]))
     assert_same_rows(jobs.backlog_trend(spark, sf001, "2024-01-01", "2024-07-10"), sf001,
                      checksql.backlog("backlog_trend", start="2024-01-01", end="2024-07-10"))
+
+
+def test_surplus_covers_the_oldest_dates(spark):
+    from datetime import date
+    from decimal import Decimal
+
+    from prodtrack.plans import backlog
+    from prodtrack.schemas import CLEAN_SCHEDULE, TOTALS
+
+    def day(n):
+        return date(2024, 1, n)
+
+    master = spark.createDataFrame([(1, "A", "Pan", "L1"), (2, "B", "Flan", "L1")], "row_no long, code string, product string, line string")
+    planned = [("A", 1, 3), ("A", 2, 2), ("A", 3, 4), ("A", 9, 1), ("B", 1, 2)]
+    schedule = spark.createDataFrame([("p", "f", "s", c, "doc", Decimal(1), day(d), None) for c, d, n in planned for _ in range(n)], CLEAN_SCHEDULE)
+    # A: 1 made of 3 on day 1; 3 above the plan on day 9 and 1 on a day without one.  B: nothing above the plan.
+    made = [("A", 1, 1), ("A", 9, 4), ("A", 5, 1), ("B", 1, 1)]
+    totals = spark.createDataFrame([("k", day(d), c, n, Decimal(0), None) for c, d, n in made], TOTALS)
+    got = backlog.backlog_net_of_surplus(master, schedule, totals, "2024-01-08").select("code", "due_date", "pending_batches", "covered_batches", "net_pending_batches")
+    assert sorted(map(tuple, got.collect())) == [("A", day(1), 2, 2, 0), ("A", day(2), 2, 2, 0), ("A", day(3), 4, 0, 4), ("B", day(1), 1, 0, 1)]
+
+
+def test_progress_report_as_text(spark):
+    from prodtrack.plans import progress
+
+    rows = [("2024-01-01", "Pan", 8000, 7000, 87.5), ("2024-01-01", "Flan", 0, 0, None), ("2024-01-02", "Pan", 1, 1, 100.0)]
+    detail = spark.createDataFrame(rows, "d string, line string, plan_batches long, actual_batches long, pct double").selectExpr("cast(d as date) due_date", "*")
+    got = {r["name"]: r["text"] for r in progress.format_progress_report(detail, "2024-01-01").collect()}
+    assert got == {"Avance Global": "87.5%", "BATCH Producidos": "7,000", "BATCH Planificados": "8,000", "BATCH Pendientes": "1,000",
+                   "Prod. Completados": "0/2", "Pan": "87.5%  (7000/8000 BATCH)", "Flan": "nan%  (0/0 BATCH)"}
+    assert progress.format_progress_report(detail, "2024-01-01", line="Flan").where("name = 'Avance Global'").first()["text"] == "0%"
+    assert progress.format_progress_report(detail, "2023-01-01").count() == 0

@@ -4,6 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from prodtrack import checksql, jobs
+from prodtrack.plans import quality
+from prodtrack.schemas import SCHEDULE_LINES
+from prodtrack.sources import schedules, stored
 from tests.conftest import assert_same_rows
 
 DATA = ["sf001", "odd"]
@@ -73,38 +76,78 @@ def test_export_board_csv_file(spark, sf001, scratch):
     assert codes == ordered
 
 
-def test_refresh_with_current_rows_equals_full_ingest(spark, sf001):
-    full = jobs.ingest_schedules(spark, sf001)
-    # A stale stored copy: the rows of workbooks modified after the cut are dropped.
+def store_outdated(spark, clean, changed, folder):
+    """Old rows of changed workbooks, made up for the test: other quantities and dates, one row too many."""
+    old = clean.join(changed, "path", "left_semi").withColumn("qty", (F.col("qty") + 1).cast("decimal(18,4)")).withColumn("due_date", F.date_add("due_date", 3))
+    kept = clean.join(changed, "path", "left_anti").select(*clean.columns)
+    stored.replace_buckets(kept.union(old.select(*clean.columns)).union(old.select(*clean.columns).limit(1)), f"{folder}/schedule", list(range(stored.BUCKETS)), "path")
+
+
+def test_refresh_replaces_outdated_rows(spark, sf001, scratch):
     since = "2024-04-01 00:00:00"
-    changed = (jobs.read_table(spark, sf001, "schedule_files")
-               .where(F.col("modified_at") > F.lit(since).cast("timestamp_ntz")).select("path"))
-    stale = full.join(changed, "path", "left_anti")
-    refreshed = jobs.refresh_changed_workbooks(spark, sf001, since, stored=stale)
-    assert sorted(map(tuple, refreshed.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
-
-
-def test_publish_clean_inputs_round_trip(spark, sf001, scratch):
-    out = f"{scratch}/clean"
-    jobs.publish_clean_inputs(spark, sf001, out)
-    stored = spark.read.parquet(f"{out}/clean_schedule")
-    assert "due_date" in stored.columns
-    cols = ["path", "folder", "stem", "code", "doc_no", "qty", "due_date", "remarks"]
-    want = sorted(map(tuple, jobs.ingest_schedules(spark, sf001).select(*cols).collect()), key=repr)
-    got = sorted(map(tuple, stored.select(*cols).collect()), key=repr)
-    assert got == want
-    day = stored.where("due_date = DATE'2024-03-05'")
-    assert "PartitionFilters: [isnotnull(due_date" in day._jdf.queryExecution().executedPlan().toString()
-    assert_same_rows(spark.read.parquet(f"{out}/quarantine"), sf001,
-                     checksql.default_statements()["bad_schedule_files"])
-    assert_same_rows(spark.read.parquet(f"{out}/totals"), sf001, checksql.default_statements()["load_actuals"])
-
-
-def test_a_version_is_committed_once(spark, scratch):
-    from prodtrack.sources.store import VersionedStore
-
-    store = VersionedStore(spark, f"{scratch}/store")
-    store.commit(1, {"totals": "a"}, {})
-    with pytest.raises(Exception):
-        store.commit(1, {"totals": "b"}, {})
-    assert [c["parts"]["totals"] for c in store.commits()] == ["a"]
+    files = jobs.read_table(spark, sf001, "schedule_files")
+    changed = files.where(F.col("modified_at") > F.lit(since).cast("timestamp_ntz")).select("path")
+    store_outdated(spark, jobs._schedule(spark, sf001), changed, scratch)
+    sql = checksql.default_statements()
+    assert_same_rows(jobs.refresh_changed_workbooks(spark, sf001, scratch, since), sf001, sql["ingest_schedules"])
+    # The time of the refresh is kept: nothing has changed since.
+    assert schedules.last_refresh(spark, scratch) == schedules.schedule_files_matching(files).agg(F.max("modified_at")).first()[0]
+    store_outdated(spark, jobs._schedule(spark, sf001), changed, scratch)
+    assert jobs.refresh_changed_workbooks(spark, sf001, scratch).count() > jobs._schedule(spark, sf001).count()
+
+
+def test_first_refresh_loads_everything(spark, sf001, scratch):
+    sql = checksql.default_statements()
+    assert_same_rows(jobs.refresh_changed_workbooks(spark, sf001, scratch), sf001, sql["ingest_schedules"])
+    bad = stored.read_buckets(spark, f"{scratch}/quarantine", jobs.bad_schedule_files(spark, sf001).select("path", "folder", "stem", "size_bytes", "modified_at").schema)
+    assert_same_rows(bad, sf001, sql["bad_schedule_files"])
+
+
+def test_a_bucket_left_empty_is_replaced(spark, scratch):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "code string, n int")
+    everything = list(range(stored.BUCKETS))
+    stored.replace_buckets(rows, f"{scratch}/t", everything, "code")
+    stored.replace_buckets(rows.where("false"), f"{scratch}/t", stored.touched_buckets(rows.where("n = 1"), "code"), "code")
+    assert [tuple(r) for r in stored.read_buckets(spark, f"{scratch}/t", rows.schema).collect()] == [("b", 2)]
+    assert stored.read_buckets(spark, f"{scratch}/none", rows.schema).collect() == []
+
+
+def test_missed_plan_revisions(spark):
+    def line(path, code, doc, qty):
+        return f"plantas/p1/{path}", code, doc, qty, None, None
+
+    rows = [line("20240105.xlsx", "A", "1", "10"), line("20240105.xlsx", "A", "2", "5"), line("20240105.xlsx", "B", "3", "7"),
+            line("20240105.xlsx", "C", "4", "1"), line("20240105_v2.xlsx", "A", "1", "10"), line("20240105_v2.xlsx", "A", "9", "5"),
+            line("20240105_v2.xlsx", "B", None, "7"), line("20240105_v2.xlsx", "D", "5", "x"), line("20240105 (2).xlsx", "C", "4", "1.5"),
+            line("20240106_v2.xlsx", "A", "6", "2"), line("copia_01.xlsx", "A", "7", "3"), line("20240105_v2.xlsx", "NA", "8", "3")]
+    found = quality.missed_plan_revisions(spark.createDataFrame(rows, SCHEDULE_LINES))
+    got = {(r["path"].split("/")[-1], r["code"]): tuple(float(x) for x in tuple(r)[2:]) for r in found.collect()}
+    assert got == {
+        ("20240105_v2.xlsx", "B"): (1, 0, 7, 7), ("20240105_v2.xlsx", "C"): (1, 0, 1, 0), ("20240105_v2.xlsx", "D"): (0, 1, 0, 0),
+        ("20240105 (2).xlsx", "A"): (2, 0, 15, 0), ("20240105 (2).xlsx", "B"): (1, 0, 7, 0), ("20240105 (2).xlsx", "C"): (1, 1, 1, 1.5),
+        ("20240106_v2.xlsx", "A"): (0, 1, 0, 2)}
+
+
+def test_nightly_report_from_stored_tables(spark, sf001, scratch):
+    by_line = {r["line"]: r for r in jobs.nightly_line_report(spark, sf001, "2024-03-05", scratch).collect()}
+    again = jobs.nightly_line_report(spark, sf001, "2024-03-05", scratch)
+    assert {r["line"]: r for r in again.collect()} == by_line
+    for r in jobs.daily_line_summary(spark, sf001, "2024-03-05").collect():
+        n = by_line.pop(r["line"])
+        assert [n[c] for c in ("scheduled_products", "plan_batches", "actual_batches", "pct")] == [r[c] for c in ("scheduled_products", "plan_batches", "actual_batches", "pct")]
+        assert n["overdue_batches"] <= n["period_plan_batches"] - n["period_actual_batches"]
+    assert not by_line
+    due = {r["line"]: (r["products"], r["pending_batches"], r["pending_qty"]) for r in jobs.backlog_by_line(spark, sf001, "2024-03-05").collect()}
+    assert {r["line"]: (r["overdue_products"], r["overdue_batches"], r["overdue_qty"]) for r in again.where("overdue_products > 0").collect()} == due
+    plan = again._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(due_date" in plan and "schedule_lines" not in plan
+    assert_same_rows(spark.read.parquet(f"{scratch}/quarantine"), sf001, checksql.default_statements()["bad_schedule_files"])
+
+
+def test_nightly_report_needs_a_master(spark, scratch):
+    from prodtrack.schemas import TABLES
+
+    for name, schema in TABLES.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    with pytest.raises(RuntimeError):
+        jobs.nightly_line_report(spark, scratch)

@@ -2,106 +2,63 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from prodtrack import checksql, jobs
-from prodtrack.plans import declarations as dec
-from prodtrack.schemas import DECLARATIONS, SCHEDULE_FILES
-from prodtrack.streaming import declarations as ds
-from prodtrack.streaming import schedules as ss
+from prodtrack.schemas import DECLARATIONS, SCHEDULE_FILES, SCHEDULE_LINES
+from prodtrack.streaming.declarations import DeclarationStream
+from prodtrack.streaming.schedules import ScheduleStream
 from tests.conftest import assert_same_rows
 
 
-def write_feed(table_path: str, folder: str, chunks: int, upto: int | None = None) -> None:
-    """Split a table, in its own row order, into numbered files of a stream feed."""
-    t = pq.read_table(table_path)
-    size = -(-t.num_rows // chunks)
-    for i in range(chunks if upto is None else upto):
-        pq.write_table(t.slice(i * size, size), f"{folder}/chunk_{i:03d}.parquet")
+def add_to_feed(table, folder, chunks: int, some: slice = slice(None)) -> None:
+    """Adds the chosen ones of a table's parts, in its own row order, to a stream's folder."""
+    folder.mkdir(exist_ok=True)
+    size = -(-table.num_rows // chunks)
+    for i in range(chunks)[some]:
+        pq.write_table(table.slice(i * size, size), folder / f"part_{i:03d}.parquet")
 
 
-def declaration_feed(spark, folder):
-    return spark.readStream.schema(DECLARATIONS).option("maxFilesPerTrigger", 1).parquet(folder)
+def feed(spark, folder, schema):
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(folder))
 
 
 @pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_stream_declarations_in_one_batch(spark, request, data, scratch):
+def test_declarations_in_many_batches_and_after_a_restart(spark, request, data, scratch, tmp_path):
     d = request.getfixturevalue(data)
-    got = jobs.stream_declarations(spark, d, work=scratch)
-    assert_same_rows(got, d, checksql.streamed()["stream_declarations"])
-
-
-@pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_stream_declarations_many_batches_and_restart(spark, request, data, scratch, tmp_path):
-    d = request.getfixturevalue(data)
-    feed = tmp_path / "feed"
-    feed.mkdir()
     master, schedule, totals = jobs._clean(spark, d)
-    plan = dec.declaration_plan(schedule, master)
-    store, ck = f"{scratch}/store", f"{scratch}/ck"
-    write_feed(f"{d}/declarations.parquet", str(feed), 12, upto=5)
-    ds.run_declaration_stream(spark, declaration_feed(spark, str(feed)), plan, totals, store, ck)
-    write_feed(f"{d}/declarations.parquet", str(feed), 12)
-    rec = ds.run_declaration_stream(spark, declaration_feed(spark, str(feed)), plan, totals, store, ck)
-    assert len(rec.store.commits()) == 13
-    assert_same_rows(rec.outcomes(), d, checksql.streamed()["stream_declarations"])
-    assert_same_rows(rec.part("counts"), d, checksql.streamed()["stream_declaration_outcomes"])
-    published = rec.part("totals")
-    assert_same_rows(published, d, checksql.default_statements()["record_declarations"])
-
-
-@pytest.mark.parametrize("kind", ["stream_progress", "stream_backlog", "stream_daily_board"])
-def test_stream_views_match_batch_reports(spark, sf001, scratch, tmp_path, kind):
-    feed = tmp_path / "feed"
-    feed.mkdir()
-    write_feed(f"{sf001}/declarations.parquet", str(feed), 4)
-    master, schedule, totals = jobs._clean(spark, sf001)
-    plan = dec.declaration_plan(schedule, master)
-    views = ds.DerivedViews(clean_master=master, clean_schedule=schedule,
-                            progress=kind == "stream_progress",
-                            backlog_as_of="2024-06-30" if kind == "stream_backlog" else None,
-                            board_day="2024-03-05" if kind == "stream_daily_board" else None)
-    rec = ds.run_declaration_stream(spark, declaration_feed(spark, str(feed)), plan, totals,
-                                    f"{scratch}/store", f"{scratch}/ck", views)
-    part = {"stream_progress": "progress", "stream_backlog": "backlog", "stream_daily_board": "board"}[kind]
-    params = dict(start=checksql.FIRST_DAY, end=checksql.LATEST_DAY, line_filter="TRUE",
-                  as_of=checksql.sql_date("2024-06-30"), day=checksql.sql_date("2024-03-05"),
-                  search_filter="TRUE", status_filter=checksql.status_filter(), totals="merged")
-    fold = ("declaration_inputs", "declaration_fold")
-    parts = {"stream_progress": ("progress_rows", "progress_detail"),
-             "stream_backlog": ("progress_rows", "backlog_rows", "fifo_queue"),
-             "stream_daily_board": ("board_rows", "daily_board")}[kind]
-    assert_same_rows(rec.part(part), sf001, checksql.statement(*fold, *parts, **params))
-
-
-@pytest.mark.parametrize("kind", ["stream_progress", "stream_backlog", "stream_daily_board",
-                                  "stream_declaration_outcomes"])
-def test_stream_jobs_default_parameters(spark, sf001, scratch, kind):
-    got = getattr(jobs, kind)(spark, sf001, work=scratch)
-    assert_same_rows(got, sf001, checksql.streamed()[kind])
-
-
-def test_stream_schedules_in_arrival_order_with_restart(spark, sf001, scratch, tmp_path):
-    feed = tmp_path / "listing"
-    feed.mkdir()
-    # The listing feed, oldest modification first, in six files.
-    t = pq.read_table(f"{sf001}/schedule_files.parquet").sort_by("modified_at")
-    size = -(-t.num_rows // 6)
-    lines = jobs.read_table(spark, sf001, "schedule_lines")
-
-    def listing():
-        return spark.readStream.schema(SCHEDULE_FILES).option("maxFilesPerTrigger", 1).parquet(str(feed))
-
-    for i in range(3):
-        pq.write_table(t.slice(i * size, size), f"{feed}/listing_{i:02d}.parquet")
-    ss.run_schedule_stream(spark, listing(), lines, f"{scratch}/store", f"{scratch}/ck")
-    for i in range(3, 6):
-        pq.write_table(t.slice(i * size, size), f"{feed}/listing_{i:02d}.parquet")
-    rec = ss.run_schedule_stream(spark, listing(), lines, f"{scratch}/store", f"{scratch}/ck")
-    assert len(rec.store.commits()) == 6
-    assert_same_rows(rec.clean_schedule(), sf001, checksql.default_statements()["ingest_schedules"])
-    assert_same_rows(rec.quarantine(), sf001, checksql.default_statements()["bad_schedule_files"])
-
-
-def test_stream_schedules_job(spark, sf001, scratch):
-    assert_same_rows(jobs.stream_schedules(spark, sf001, work=scratch), sf001,
-                     checksql.streamed()["stream_schedules"])
+    rows = pq.read_table(f"{d}/declarations.parquet")
+    reports = {"counts": lambda t: jobs.declarations.outcome_counts(t.log, "code")}
+    # The later declarations first; then a restart finds the rest.
+    for some in (slice(3, None), slice(0, 3)):
+        add_to_feed(rows, tmp_path / "feed", 5, some)
+        stream = DeclarationStream(spark, scratch, master, schedule, totals, reports).run(feed(spark, tmp_path / "feed", DECLARATIONS))
+    assert_same_rows(stream.outcomes(), d, checksql.streamed()["stream_declarations"])
+    assert_same_rows(stream.ledger.totals(), d, checksql.default_statements()["record_declarations"])
+    assert stream.read_report("counts").agg(F.sum("declarations")).first()[0] == stream.outcomes().count()
+
+
+def test_a_restart_reads_the_plan_anew(spark, sf0001, scratch, tmp_path):
+    master, schedule, totals = jobs._clean(spark, sf0001)
+    rows = pq.read_table(f"{sf0001}/declarations.parquet")
+    for some, plan in ((slice(0, 1), schedule.limit(0)), (slice(1, None), schedule)):
+        add_to_feed(rows, tmp_path / "feed", 2, some)
+        stream = DeclarationStream(spark, scratch, master, plan, totals).run(feed(spark, tmp_path / "feed", DECLARATIONS))
+        found = {r["outcome"] for r in stream.outcomes().select("outcome").distinct().collect()}
+        assert ("accepted" in found) == (some.start == 1)
+
+
+@pytest.mark.parametrize("kind", ["stream_declarations", "stream_progress", "stream_backlog", "stream_daily_board", "stream_declaration_outcomes"])
+def test_reports_kept_current(spark, odd, scratch, kind):
+    assert_same_rows(getattr(jobs, kind)(spark, odd, folder=scratch), odd, checksql.streamed()[kind])
+
+
+def test_workbooks_in_parts_and_before_their_listing(spark, sf001, scratch, tmp_path):
+    lines, files = pq.read_table(f"{sf001}/schedule_lines.parquet"), pq.read_table(f"{sf001}/schedule_files.parquet").sort_by("modified_at")
+    # Parts end inside workbooks; the first rows come without a listing, the last ones long after it.
+    for some, listed in ((slice(0, 2), slice(0, 0)), (slice(2, 3), slice(None)), (slice(3, None), slice(0, 0))):
+        add_to_feed(lines, tmp_path / "lines", 5, some)
+        add_to_feed(files, tmp_path / "files", 2, listed)
+        stream = ScheduleStream(spark, scratch).run(feed(spark, tmp_path / "lines", SCHEDULE_LINES), feed(spark, tmp_path / "files", SCHEDULE_FILES))
+    assert_same_rows(stream.clean_schedule(), sf001, checksql.default_statements()["ingest_schedules"])
+    assert_same_rows(stream.quarantine(), sf001, checksql.default_statements()["bad_schedule_files"])

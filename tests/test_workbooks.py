@@ -11,9 +11,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from prodtrack.sources.schedules import ingest_schedules
 from prodtrack.sources.products import ingest_products
-from prodtrack.sources.workbooks import decode_sheet, read_product_workbook, read_schedule_workbooks
+from prodtrack.sources.workbooks import read_product_workbook, read_schedule_workbooks
 
 WORKBOOK = """<?xml version="1.0"?><workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"
  xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">
@@ -83,29 +82,50 @@ def folder(tmp_path):
     return tmp_path
 
 
-def test_decode_sheet_cells(folder):
-    rows = decode_sheet((folder / "plantas/p1/20240102.xlsx").read_bytes())
-    assert rows[0][1][0] == " Cod Item "
-    assert rows[1][1] == {0: "00000007", 1: "OP-3", 2: "4", 3: "2024-01-02 12:00:00"}
+def files(spark, folder):
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(folder))
+    return found.select(F.regexp_extract("path", "plantas/(.*)", 1).alias("path"), "content")
 
 
 def test_schedule_workbooks_to_clean_schedule(spark, folder):
-    lines, bad = read_schedule_workbooks(spark, str(folder / "plantas"))
-    assert sorted(r["path"] for r in bad.collect()) == ["p1/20240104.xlsx", "p1/~$20240101.xlsx"]
-    got = sorted((tuple(r) for r in lines.select("path", "code", "doc_no", "qty_raw", "due_raw").collect()),
-                 key=repr)
-    assert got == sorted([
-        ("p1/20240101.xlsx", "00000007", None, "3.5", None),
-        ("p1/20240101.xlsx", "00000007", "OP-1", "10", None),
-        ("p1/20240101.xlsx", "00000008", "OP-2", "12,5", None),
-        ("p1/20240102.xlsx", "00000007", "OP-3", "4", "2024-01-02 12:00:00"),
-        ("p1/20240102.xlsx", "00000007", "OP-4", "5", "2024-01-03"),
-    ], key=repr)
-    clean = ingest_schedules(lines).select("stem", "doc_no", F.col("qty").cast("double"), "due_date").collect()
-    assert sorted(((r[0], r[1], r[2], str(r[3])) for r in clean), key=repr) == sorted([
-        ("20240101", None, 3.5, "2024-01-01"), ("20240101", "OP-1", 10.0, "2024-01-01"),
-        ("20240101", "OP-2", 0.0, "2024-01-01"), ("20240102", "OP-3", 4.0, "2024-01-02"),
-        ("20240102", "OP-4", 5.0, "2024-01-03")], key=repr)
+    clean, bad = read_schedule_workbooks(files(spark, folder / "plantas"))
+    assert [r["path"] for r in bad.collect()] == ["p1/20240104.xlsx"]
+    rows = clean.select("path", "sheet_row", "code", "doc_no", F.col("qty").cast("double"), F.col("due_date").cast("string"))
+    assert sorted(map(tuple, rows.collect())) == [
+        ("p1/20240101.xlsx", 2, "00000007", "OP-1", 10.0, "2024-01-01"),
+        ("p1/20240101.xlsx", 3, "00000008", "OP-2", 0.0, "2024-01-01"),
+        ("p1/20240101.xlsx", 4, "00000007", None, 3.5, "2024-01-01"),
+        ("p1/20240102.xlsx", 2, "00000007", "OP-3", 4.0, "2024-01-02"),
+        ("p1/20240102.xlsx", 3, "00000007", "OP-4", 5.0, "2024-01-03")]
+
+
+def test_cells_of_every_kind(spark, tmp_path):
+    write_xlsx(tmp_path / "plantas/20240110.xlsx", ["\u00a0Cod Item\n", " con espacio ", "NA"], [
+        [("inline", "Fecha de Vencimiento"), ("s", 0), ("inline", "Nro Documento"), ("inline", "Cantidad Planificada"), ("inline", "Otra")],
+        [("n", "45292.75"), ("n", "37.0"), ("n", "1200000"), ("n", "1.25E2"), None],
+        [("inline", "2024-02-30"), ("s", 1), ("s", 2), ("inline", "12.5"), None],
+        [None, None, None, None, None],
+        [("inline", "2024-02-03 10:00:00"), ("inline", "a&amp;b"), None, ("inline", "12,5"), None],
+        [("n", "99999999"), None, None, None, ("inline", "x")]])
+    clean, bad = read_schedule_workbooks(files(spark, tmp_path / "plantas"))
+    rows = clean.select("sheet_row", "code", "doc_no", F.col("qty").cast("double"), F.col("due_date").cast("string"))
+    assert sorted(map(tuple, rows.collect())) == [
+        (2, "37", "1200000", 125.0, "2024-01-01"), (3, " con espacio ", None, 12.5, None),
+        (5, "a&b", None, 0.0, "2024-02-03"), (6, None, None, 0.0, None)]
+    assert bad.count() == 0
+
+
+def test_no_workbooks(spark):
+    clean, bad = read_schedule_workbooks(spark.createDataFrame([], "path string, content binary"))
+    assert clean.count() == bad.count() == 0
+
+
+def test_stored_workbook_schedule(spark, sf001, scratch):
+    from prodtrack import jobs
+
+    rows = jobs.ingest_workbook_files(spark, sf001, scratch)
+    assert rows.count() == rows.select("path", "sheet_row").distinct().count() > 1000
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 2
 
 
 def test_product_workbook(spark, folder):
@@ -115,5 +135,5 @@ def test_product_workbook(spark, folder):
 
 
 def test_unreadable_master_raises(spark, folder):
-    with pytest.raises(ValueError):
-        read_product_workbook(spark, str(folder / "plantas/p1/20240104.xlsx"))
+    with pytest.raises(Exception, match="20240104"):
+        read_product_workbook(spark, str(folder / "plantas/p1/20240104.xlsx")).collect()
