@@ -6,8 +6,9 @@ trusted documents than under the whole corpus.  The score is the mean log ratio
 per word and pair, so it does not depend on length, and one threshold decides
 every document.
 
-Everything runs as DataFrame expressions.  The weights are a table with a row for
-each word and pair, which grows with the corpus and is joined to the documents.
+Everything runs as DataFrame expressions.  Words and pairs are counted in a fixed
+number of hashed buckets over all documents.  The buckets' weights are one array
+that every task holds, so each text is scored where it is read.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +24,9 @@ PRIOR = 1.0
 SMOOTHING = 30
 # Weights are whole numbers of this size, so that sums do not depend on their order.
 UNIT = 1e-6
-# The most frequent features are sent to every task, so none of them fills a task of its own.
-FREQUENT = 1 << 17
+BUCKETS = 1 << 20
+# Trusted documents that are used at most, chosen by the hash of their id.
+MAX_TRUSTED = 1 << 16
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -71,54 +73,46 @@ def figures(text: Column, words: Column, hashes: Column) -> dict[str, Column]:
     }
 
 
-def features(docs: DataFrame) -> DataFrame:
-    """Two rows for each word, with its hash and that of the word and its successor as ``feature``.
-
-    docs: text and any others, which are kept.
-    """
-    others = [c for c in docs.columns if c != "text"]
-    words = docs.select(*others, words_of(F.col("text")).alias("words"))
-    # Each word in a row with its successor, so that hashing and counting run as compiled code.
-    pairs = words.select(*others, F.inline(F.arrays_zip(
-        F.col("words").alias("word"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("next"))))
-    hashed = pairs.select(*others, F.xxhash64("word").alias("h"), F.when(F.col("next").isNotNull(), F.xxhash64("next")).alias("next"))
-    # The seed keeps the last word, which has no successor, apart from the word itself.
-    return hashed.select(*others, F.explode(F.array("h", F.xxhash64(F.lit(1), "h", "next"))).alias("feature"))
+def bucket(*parts: Column) -> Column:
+    """The bucket of a word's hash, or of the hashes of a word and its successor (null for the last word)."""
+    # The number of parts keeps a last word apart from the word itself.
+    return F.pmod(F.xxhash64(F.lit(len(parts)), *parts), F.lit(BUCKETS)).cast("int")
 
 
 def fit_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``feature``, its count ``n`` and its ``weight``: the log ratio of the trusted to the corpus probability, in UNITs.
+    """One row with ``weights``: per bucket, the log ratio of the trusted to the corpus probability, in UNITs.
 
     docs: doc_id, text; all of them make up the corpus.  labels: doc_id,
-    quality; documents of quality 1 are trusted.  A feature that occurs once says
-    nothing about other documents and has no row.  Without any trusted document
-    the table is empty.
+    quality; documents of quality 1 are trusted.  A bucket that occurs once says
+    nothing about other documents and weighs 0, as all do without any trusted document.
     """
-    trusted = (narrow(labels, "doc_id", "quality").where("quality = 1 and doc_id is not null")
-               .select("doc_id").distinct().withColumn("trusted", F.lit(1)))
-    counted = stored(features(narrow(docs, "doc_id", "text").join(trusted, "doc_id", "left").select("trusted", "text"))
-                     .groupBy("feature").agg(F.count("*").alias("n"), F.count("trusted").alias("good")), "feature-counts")
+    trusted = (narrow(labels, "doc_id", "quality").where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED).withColumn("trusted", F.lit(1)))
+    words = (narrow(docs, "doc_id", "text").join(F.broadcast(trusted), "doc_id", "left")
+             .select("trusted", hashes_of(words_of(F.col("text"))).alias("words")))
+    # Each word in a row with its successor, so that counting runs as compiled code.
+    pairs = words.select("trusted", F.inline(F.arrays_zip(
+        F.col("words").alias("word"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("next"))))
+    counted = stored(pairs.select("trusted", F.explode(F.array(bucket(F.col("word")), bucket(F.col("word"), F.col("next")))).alias("bucket"))
+                     .groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("good")), "bucket-counts")
     total, good = counted.agg(F.sum("n"), F.sum("good")).first()
     share = (good or 0) / (total or 1)
     ratio = (F.col("good") + SMOOTHING * share) / ((F.col("n") + SMOOTHING) * F.lit(share))
     # The trusted side is mixed with the corpus, so a word that trusted documents
     # happen to lack counts against a text only a little.
-    weight = F.round(F.log((ratio + PRIOR) / (1 + PRIOR)) / UNIT).cast("long")
-    return counted.where((F.col("n") > 1) & F.lit(share > 0)).select("feature", "n", weight.alias("weight"))
+    weight = F.round(F.log((ratio + PRIOR) / (1 + PRIOR)) / UNIT).cast("int")
+    weighed = counted.where((F.col("n") > 1) & F.lit(share > 0)).select("bucket", weight.alias("weight"))
+    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"), F.lit(0).alias("weight"))
+    whole = weighed.union(every).groupBy("bucket").agg(F.sum("weight").cast("int").alias("weight"))
+    placed = F.sort_array(F.collect_list(F.struct("bucket", "weight")))
+    return stored(whole.agg(F.transform(placed, lambda x: x["weight"]).alias("weights")), "bucket-weights")
 
 
-def scores(docs: DataFrame, weights: DataFrame) -> DataFrame:
-    """``key`` and ``score``, the mean weight of a text's features; texts without words have no row.
-
-    docs: key, text.  Rows that share a key share their text.
-    """
-    frequent = F.broadcast(weights.orderBy(F.desc("n"), "feature").limit(FREQUENT).select("feature", "weight"))
-    found = features(docs)
-    first = found.join(frequent, "feature", "left").groupBy("key").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
-    others = (found.join(frequent, "feature", "left_anti").join(weights, "feature")
-              .groupBy("key").agg(F.sum("weight").alias("weight"), F.lit(0).cast("long").alias("n")))
-    return (first.union(others).groupBy("key")
-            .agg((F.coalesce(F.sum("weight"), F.lit(0)) * UNIT / F.sum("n")).alias("score")))
+def score(hashes: Column, weights: Column) -> Column:
+    """The mean weight of a text's words and pairs; 0 without words."""
+    both = F.transform(hashes, lambda h, i: F.get(weights, bucket(h)) + F.get(weights, bucket(h, F.get(hashes, i + 1))))
+    total = F.aggregate(both, F.lit(0).cast("long"), lambda a, x: a + x)
+    return F.round(F.coalesce(F.try_divide(total * UNIT, 2 * F.size(hashes)), F.lit(0.0)), 6)
 
 
 def rate(docs: DataFrame, weights: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS,
@@ -127,16 +121,17 @@ def rate(docs: DataFrame, weights: DataFrame, threshold: float = THRESHOLD, min_
 
     docs: doc_id, text and any others, which ``row`` keeps.
     """
+    # As a constant of the plan: lambda functions cannot hold a subquery.
+    found = F.from_json(F.lit(weights.select(F.to_json("weights")).first()[0]), "array<int>")
+
     def measured(words: Column) -> Column:
         return let(hashes_of(words), lambda hashes: F.struct(
-            *[c.alias(name) for name, c in figures(F.col("row.text"), words, hashes).items()]))
+            *[c.alias(name) for name, c in figures(F.col("row.text"), words, hashes).items()], score(hashes, found).alias("score")))
 
-    keyed = docs.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64("row.doc_id", "row.text"))
-    rated = keyed.select("row", "key", F.inline(F.array(let(words_of(F.col("row.text")), measured))))
+    rated = docs.select(F.struct("*").alias("row"))
+    rated = rated.select("row", F.inline(F.array(let(words_of(F.col("row.text")), measured))))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
-    return (rated.join(scores(keyed.select("key", "row.text"), weights), "key", "left").drop("key")
-            .withColumn("score", F.round(F.coalesce("score", F.lit(0.0)), 6)).withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)))
+    return rated.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
 
 
 def judge(docs: DataFrame, weights: DataFrame, **limits: float) -> DataFrame:
