@@ -3,12 +3,15 @@
 The sites of a line are counted with one HyperLogLog sketch per line hash, merged
 by aggregation, so a line on a third of all pages costs no more than any other.
 Only lines whose estimate lies near the threshold get an exact distinct count.
+
+A widespread line stays in one document, that of the lowest id, and goes from all
+others.  So a page that was copied to many sites survives once, and no text is
+lost everywhere.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prodtrack.llm.simhash import near_duplicates
 from prodtrack.llm.storage import stored
 from prodtrack.llm.text import BLANKS
 
@@ -27,48 +30,38 @@ def line_hashes(text: Column) -> Column:
 
 
 def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes of the lines on at least ``min_sites`` distinct sites.
+    """``line``, the hash of each line on at least ``min_sites`` distinct sites, and ``keeper``, the document it stays in.
 
-    lines: line, site; null sites are not counted.
+    lines: line, site, doc (comparable); null sites are not counted.
     """
     # A line on n sites occurs n times at least, which most lines do not.
-    spread = (lines.groupBy("line").agg(F.count("site").alias("n"), F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sites"))
+    spread = (lines.groupBy("line").agg(F.count("site").alias("n"), F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sites"), F.min("doc").alias("keeper"))
               .where(F.col("n") >= min_sites)
-              .select("line", F.hll_sketch_estimate("sites").alias("sites")))
+              .select("line", "keeper", F.hll_sketch_estimate("sites").alias("sites")))
     spread = stored(spread.where(F.col("sites") >= min_sites * (1 - NEAR)), "line-spread")
     near = spread.where(F.col("sites") <= min_sites * (1 + NEAR)).select("line")
     exact = (lines.join(near, "line").groupBy("line", "site").count()
              .groupBy("line").agg(F.count("site").alias("sites")).where(F.col("sites") >= min_sites).select("line"))
-    return spread.where(F.col("sites") > min_sites * (1 + NEAR)).select("line").union(exact)
-
-
-def copied_pages(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """Keys of the documents whose widespread lines are the page itself, copied to many sites.
-
-    docs: key, text.  places: key, ``places`` of the widespread lines.  Such a document consists mostly of widespread
-    lines and has a near-duplicate that does too.  Cutting the lines would take the page out of every copy; which copy
-    stays is for a near-duplicate step to judge.  A short page below a long footer has no such twin.
-    """
-    mostly = docs.join(places, "key").where(2 * F.size("places") > F.size(line_hashes(F.col("text"))))
-    groups = stored(near_duplicates(mostly.select(F.col("key").alias("doc_id"), "text")), "page-copies")
-    several = groups.groupBy("component_id").count().where("count > 1").select("component_id")
-    return groups.join(several, "component_id").select(F.col("doc_id").alias("key")).distinct()
+    return (spread.where(F.col("sites") > min_sites * (1 + NEAR)).select("line", "keeper")
+            .union(spread.join(exact, "line", "left_semi").select("line", "keeper")))
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """One row per document: doc_id, ``text`` without boilerplate lines, ``n_lines``, ``n_removed``, and its ``row``.
 
-    docs: doc_id, text, source (the site) and any others, which ``row`` keeps.  Copies of a page stay whole, see
-    ``copied_pages``.  A null text stays null.  Rows that share an id and a text get the same result.
+    docs: doc_id, text, source (the site) and any others, which ``row`` keeps.  A null text stays null.  Rows
+    that share an id and a text get the same result.  Documents without an id keep a line only if no other has it.
     """
     docs = docs.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64("row.doc_id", "row.text"))
-    lines = (docs.select("key", F.col("row.source").cast("string").alias("site"), F.explode(line_hashes(F.col("row.text"))).alias("x"))
-             .select("key", "site", "x.*"))
-    common = stored(boilerplate(lines.select("line", "site"), min_sites), "boilerplate")
-    places = stored(lines.join(common, "line").groupBy("key").agg(F.collect_set("at").alias("places")), "boilerplate-places")
-    places = places.join(copied_pages(docs.select("key", "row.text"), places), "key", "left_anti")
+    doc = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("id"), "key")
+    lines = (docs.select(doc.alias("doc"), F.col("row.source").cast("string").alias("site"), F.explode(line_hashes(F.col("row.text"))).alias("x"))
+             .select("doc", "site", "x.*"))
+    common = stored(boilerplate(lines.select("line", "site", "doc"), min_sites), "boilerplate")
+    # One way to join at every size: what is sent to all tasks would grow with the documents.
+    places = (lines.select("line", "at", "doc").join(common.hint("merge"), "line").where(F.col("doc") != F.col("keeper"))
+              .groupBy(F.col("doc.key").alias("key")).agg(F.collect_set("at").alias("places")))
     text = F.col("row.text")
-    marked = docs.join(places, "key", "left").select("row", "places", F.size(line_hashes(text)).cast("long").alias("n_lines"))
+    marked = docs.join(places.hint("merge"), "key", "left").select("row", "places", F.size(line_hashes(text)).cast("long").alias("n_lines"))
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("places", i)), "\n")
     return marked.select("row.doc_id", F.when(F.col("places").isNull(), text).otherwise(kept).alias("text"), "n_lines",
                          F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_removed"), "row")
