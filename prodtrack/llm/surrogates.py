@@ -1,12 +1,17 @@
 """Replaces personal data by surrogates of the same kind.
 
 E-mail addresses, phone numbers, card numbers, IP addresses and titled names are
-found in every text.  A surrogate keeps an entity's format: digits stay digits,
-letters keep their case and script, the top-level domain and a title stay, and a
-title's gender picks the list of names.  It is keyed, so the same entity gets the
-same surrogate everywhere and nobody without the key can redo the mapping.
-Candidates that two entities share, or that are real entities themselves, are
-drawn again.  Everything runs as DataFrame expressions.
+found in every text.  What is drawn is a surrogate of the entity, not of its
+spelling: an address in other letter case, a phone number with other blanks and a
+surname with or without a given name stay recognisable as the same.  The result is
+written as the entity was: letters keep their case and script, digits their
+grouping; the top-level domain, country code and title stay, and a title's gender
+picks the given name.
+
+Surrogates are keyed, so the same entity gets the same one everywhere and nobody
+without the key can redo the mapping.  Candidates that two entities share, or that
+are real entities themselves, are drawn again, longer and longer if need be.
+Everything runs as DataFrame expressions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +24,7 @@ from prodtrack.llm.text import let, narrow
 TITLES = {"f": "Mrs|Ms|Frau|Señora|Sra|Mme|Madame", "m": "Mr|Herr|Señor|Sr|Monsieur"}
 NAMES = {"f": "Anna Maria Julia Laura Clara Elena Sofia Nora Emma Alice Ines Marta".split(),
          "m": "Paul Martin Daniel Victor Hugo Leon Oscar Simon Adrian Felix Bruno Thomas".split()}
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9][A-Za-z0-9-]*(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 CARD = r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)"
 # International numbers have 7 to 15 digits in groups of any length; an address or a card behind one is no part of it.
@@ -32,14 +37,37 @@ NAME = rf"{TITLE} {NAME_PART}(?: (?!{TITLE} ){NAME_PART})*"
 ENTITY = "|".join((EMAIL, IP, CARD, PHONE, NAME))
 
 
+# Calling codes of countries; all others have three digits.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# Consonants and vowels of surrogate names, by script.
+SCRIPTS = {"Cyrillic": ("бвгдклмнрст", "аеиоу"), "Greek": ("βγδκλμνπρτ", "αειοω"), "Latin": ("bdfglmnrst", "aeiou")}
+# Turns in which surrogates are as long as the entity.
+SAME_LENGTH = 3
+
+
 def kind_of(entity: Column) -> Column:
     return (F.when(entity.contains("@"), "email").when(entity.rlike(rf"^(?:{IP})$"), "ip")
-            .when(entity.rlike(r"^[+(]"), "phone").when(entity.rlike(r"^\d"), "card").otherwise("name"))
+            .when(entity.rlike(r"^[+(]|^\d{3}[ .-]\d{3}[ .-]"), "phone").when(entity.rlike(r"^\d"), "card").otherwise("name"))
+
+
+def units(entity: Column, kind: Column) -> Column:
+    """What an entity stands for, apart from its spelling: one (kind, unit), or two for a given name and a surname."""
+    bare = F.regexp_replace(entity, rf"^{TITLE} ", "")
+    given = F.regexp_replace(bare, r" ?\S+$", "")
+    gender = F.when(entity.rlike(rf"^(?:{TITLES['f']})\b"), "f").otherwise("m")
 
+    def unit(kind: Column, text: Column) -> Column:
+        return F.struct(kind.alias("kind"), text.alias("unit"))
 
-def drawn(entity: Column, kind: Column, key: str, turn: Column) -> Column:
+    plain = F.when(kind == "email", F.lower(entity)).when(kind == "ip", entity).otherwise(F.regexp_replace(entity, "[^+0-9]", ""))
+    names = F.array(unit(F.lit("surname"), F.regexp_extract(bare, r"\S+$", 0)), unit(gender, given))
+    return F.when(kind == "name", F.filter(names, lambda x: x["unit"] != "")).otherwise(F.array(unit(kind, plain)))
+
+
+def drawn(unit: Column, kind: Column, key: str, turn: int) -> Column:
     """The candidate of one turn."""
-    seed = F.sha2(F.concat_ws("\n", F.lit(key), kind, entity, turn.cast("string")), 512)
+    seed = F.sha2(F.concat_ws("\n", F.lit(key), kind, unit, F.lit(str(turn))), 512)
+    more = max(0, turn - SAME_LENGTH)
 
     def number(i: Column, most: int) -> Column:
         return F.pmod(F.xxhash64(seed, i), F.lit(most)).cast("int")
@@ -47,52 +75,70 @@ def drawn(entity: Column, kind: Column, key: str, turn: Column) -> Column:
     def pick(letters: str, i: Column) -> Column:
         return F.substring(F.lit(letters), number(i, len(letters)) + 1, F.lit(1))
 
-    def character(c: Column, i: Column) -> Column:
-        return (F.when(c.rlike("[0-9]"), pick("0123456789", i)).when(c.rlike("[a-z]"), pick("abcdefghijklmnopqrstuvwxyz", i))
-                .when(c.rlike("[A-Z]"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", i)).otherwise(c))
-
     def scrambled(text: Column) -> Column:
-        return F.array_join(F.transform(F.split(text, ""), character), "")
+        return F.array_join(F.transform(F.split(text, ""), lambda c, i: F.when(c.rlike("[0-9]"), pick("0123456789", i))
+                                        .when(c.rlike("[a-z]"), pick("abcdefghijklmnopqrstuvwxyz", i)).otherwise(c)), "")
 
-    def name(gender: str) -> Column:
-        last = F.initcap(F.concat(*[pick("bdfglmnrst" if i % 2 == 0 else "aeiou", F.lit(i)) for i in range(8)]))
-        first = F.element_at(F.array(*map(F.lit, NAMES[gender])), number(F.lit(99), len(NAMES[gender])) + 1)
-        return F.concat(F.regexp_extract(entity, r"^\S+ ", 0), first, F.lit(" "), last)
+    def word(size: int, end: str = "") -> Column:
+        def of(letters: tuple[str, str]) -> Column:
+            return F.initcap(F.concat(*[pick(letters[i % 2], F.lit(i)) for i in range(size + more)], F.lit(end)))
 
-    top = F.regexp_extract(entity, r"\.[A-Za-z]+$", 0)
-    address = F.array_join(F.transform(F.split(entity, r"\."), lambda part, i: F.pmod(
-        F.xxhash64(seed, i), F.lit(254)) + 1), ".")
-    return (F.when(kind == "email", F.concat(scrambled(F.regexp_replace(entity, r"\.[A-Za-z]+$", "")), top))
-            .when(kind == "ip", address)
-            .when(kind == "name", F.when(entity.rlike(rf"^(?:{TITLES['f']})\b"), name("f")).otherwise(name("m")))
-            # The country code and a card's first digit say what a number is.
-            .when(kind == "phone", F.concat(F.regexp_extract(entity, r"^\+\d{1,3}", 0),
-                                            scrambled(F.regexp_replace(entity, r"^\+\d{1,3}", ""))))
-            .otherwise(F.concat(F.substring(entity, 1, 1), scrambled(F.substring(entity, 2, 1000)))))
+        return (F.when(unit.rlike(r"\p{IsCyrillic}"), of(SCRIPTS["Cyrillic"])).when(unit.rlike(r"\p{IsGreek}"), of(SCRIPTS["Greek"]))
+                .otherwise(of(SCRIPTS["Latin"])))
+
+    def given(gender: str) -> Column:
+        known = F.element_at(F.array(*map(F.lit, NAMES[gender])), number(F.lit(99), len(NAMES[gender])) + 1)
+        return F.when(F.lit(turn == 0) & ~unit.rlike(r"\p{IsCyrillic}|\p{IsGreek}"), known).otherwise(word(6))
+
+    def kept(pattern: str, rest: str) -> Column:
+        """What the pattern finds at the start stays; further digits make room if numbers of this length are used up."""
+        return F.concat(F.regexp_extract(unit, pattern, 0), scrambled(F.concat(F.regexp_replace(unit, pattern, ""), F.lit(rest * more))))
+
+    top = F.regexp_extract(unit, r"\.[a-z]+$", 0)
+    address = F.array_join(F.transform(F.split(unit, r"\."), lambda part, i: number(i, 254) + 1), ".")
+    return (F.when(kind == "email", F.concat(scrambled(F.concat(F.lit("a" * more), F.regexp_replace(unit, r"\.[a-z]+$", ""))), top))
+            .when(kind == "ip", address).when(kind == "surname", word(8)).when(kind == "f", given("f")).when(kind == "m", given("m"))
+            .when(kind == "phone", kept(COUNTRY, "0")).otherwise(kept("^.", "0")))
 
 
 def assign(entities: DataFrame, key: str) -> DataFrame:
-    """``entity`` and ``surrogate``: distinct for distinct entities, and no entity itself.
+    """``kind``, ``unit`` and ``surrogate``: distinct for distinct units of a kind, and no unit itself.
 
-    entities: entity, distinct.  Each turn keeps the free candidates and draws
+    entities: kind, unit; distinct.  Each turn keeps the free candidates and draws
     anew for the others, of which a turn leaves few.
     """
-    left = entities.select("entity", kind_of(F.col("entity")).alias("kind"))
-    done, turn = None, 0
+    left, done, turn = entities, None, 0
     while True:
-        tried = left.withColumn("surrogate", drawn(F.col("entity"), F.col("kind"), key, F.lit(turn)))
-        taken = entities.select(F.col("entity").alias("surrogate"))
+        tried = left.withColumn("surrogate", drawn(F.col("unit"), F.col("kind"), key, turn))
+        taken = entities.select("kind", F.col("unit").alias("surrogate"))
         if done is not None:
-            taken = taken.union(done.select("surrogate"))
-        first = tried.groupBy("surrogate").agg(F.min("entity").alias("entity")).join(taken, "surrogate", "left_anti")
-        free = stored(first.select("entity", "surrogate"), "surrogates")
+            taken = taken.union(done.select("kind", "surrogate"))
+        first = tried.groupBy("kind", "surrogate").agg(F.min("unit").alias("unit")).join(taken, ["kind", "surrogate"], "left_anti")
+        free = stored(first.select("kind", "unit", "surrogate"), "surrogates")
         done = free if done is None else done.union(free)
-        left = stored(left.join(free, "entity", "left_anti"), "entities-left")
+        left = stored(left.join(free, ["kind", "unit"], "left_anti"), "entities-left")
         if left.isEmpty():
             return done
         turn += 1
 
 
+def spelled(entity: Column, kind: Column, new: Column, given: Column) -> Column:
+    """The surrogate written as the entity was."""
+    longer = F.length(new) - F.length(entity)
+    cased = F.array_join(F.transform(F.split(new, ""), lambda c, i: F.when(
+        F.substring(entity, F.greatest(i - longer + 1, F.lit(1)), F.lit(1)).rlike("[A-Z]"), F.upper(c)).otherwise(c)), "")
+    digits = F.regexp_replace(new, r"\D", "")
+
+    def count(text: Column) -> Column:
+        return F.length(F.regexp_replace(text, r"\D", ""))
+
+    grouped = F.array_join(F.transform(F.split(entity, ""), lambda c, i: F.when(
+        c.rlike("[0-9]"), F.substring(digits, count(F.substring(entity, F.lit(1), i + 1)), F.lit(1))).otherwise(c)), "")
+    rest = F.substring(digits, count(entity) + 1, F.length(digits))
+    name = F.concat(F.regexp_extract(entity, rf"^{TITLE} ", 0), F.coalesce(F.concat(given, F.lit(" ")), F.lit("")), new)
+    return F.when(kind == "email", cased).when(kind == "ip", new).when(kind == "name", name).otherwise(F.concat(grouped, rest))
+
+
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """One row per document: doc_id, ``text`` with surrogates, and ``n_replaced``.
 
@@ -102,7 +148,13 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     docs = narrow(docs, "doc_id", "text").withColumn("key", F.xxhash64("doc_id", "text"))
     found = stored(docs.select("key", F.posexplode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("at", "entity"))
                    .distinct(), "entities")
-    mapping = assign(found.select("entity").distinct(), key)
+    entities = found.select("entity").distinct().withColumn("as", kind_of(F.col("entity")))
+    parts = stored(entities.select("entity", "as", F.inline(units(F.col("entity"), F.col("as")))), "entity-units")
+    new = assign(parts.select("kind", "unit").distinct(), key)
+    given = F.col("kind").isin("f", "m")
+    mapping = (parts.join(new, ["kind", "unit"]).groupBy("entity", "as")
+               .agg(F.max(F.when(~given, F.col("surrogate"))).alias("new"), F.max(F.when(given, F.col("surrogate"))).alias("given"))
+               .select("entity", spelled(F.col("entity"), F.col("as"), F.col("new"), F.col("given")).alias("surrogate")))
     lists = (found.join(mapping, "entity").groupBy("key")
              .agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("new")))
     joined = let(F.split("text", ENTITY), lambda gaps: F.array_join(F.transform(
