@@ -12,7 +12,8 @@ import re
 from collections.abc import Iterator
 from itertools import chain
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
@@ -177,13 +178,17 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     # A worker process keeps the encoder, and what it remembers, from task to task.
     shared = spark.sparkContext.broadcast(TextEncoder(ByteBpe(load_ranks(rank_file))))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value
         for b in batches:
             for at in range(0, len(b), 256):
-                part = b.iloc[at:at + 256]
-                ids = [encoder.encode(t) for t in part["text"]]
-                yield pd.DataFrame({"doc_id": part["doc_id"].array, "ids": ids,
-                                    "decoded": [encoder.bpe.decode(i) for i in ids]})
-
-    return narrow(docs, "doc_id", "text").mapInPandas(run, "doc_id long, ids array<int>, decoded binary")
+                part = b.slice(at, 256)
+                ids = [encoder.encode(t) for t in part.column("text").to_pylist()]
+                # One flat array of ids with the places where documents end.
+                flat = np.fromiter(chain.from_iterable(ids), np.int32)
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").cast(pa.int64()), pa.ListArray.from_arrays(ends, flat), pa.array(map(encoder.bpe.decode, ids), pa.binary())],
+                    ["doc_id", "ids", "decoded"])
+
+    return narrow(docs, "doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
