@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodtrack.llm.storage import stored
-from prodtrack.llm.text import narrow
+from prodtrack.llm.text import map_texts, narrow
 from prodtrack.session import ship_package
 
 LENGTH = 200
@@ -183,7 +183,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             rows = [cut(t, () if s is None else s) for t, s in zip(b["text"], b["spans"])]
-            yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"]).assign(doc_id=b["doc_id"].array)
+            yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"]).assign(doc_id=b["doc_id"].tolist())
 
-    return (docs.join(spans, "key", "left").select("doc_id", "text", "spans")
-            .mapInPandas(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    return map_texts(docs.join(spans, "key", "left").select("doc_id", "text", "spans"), run,
+                     "n_bytes long, n_removed long, n_spans long, kept binary")

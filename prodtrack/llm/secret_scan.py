@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from prodtrack.llm.text import narrow
+from prodtrack.llm.text import map_texts, narrow
 from prodtrack.session import ship_package
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -102,7 +102,7 @@ def scan(docs: DataFrame, words: list[str] = WORDS, min_guesses: float = MIN_GUE
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cost = GuessCost(words)
         for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"], "secrets": [
+            yield pd.DataFrame({"doc_id": b["doc_id"].tolist(), "secrets": [
                 [{"kind": KINDS[k], "start": s, "end": e} for s, k, e in find_secrets(t, cost, min_guesses)] for t in b["text"]]})
 
-    return narrow(docs, "doc_id", "text").mapInPandas(run, "doc_id long, secrets array<struct<kind:string,start:int,end:int>>")
+    return map_texts(narrow(docs, "doc_id", "text"), run, "secrets array<struct<kind:string,start:int,end:int>>")

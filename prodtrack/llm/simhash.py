@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodtrack.llm.components import components
-from prodtrack.llm.text import BLANKS, narrow
+from prodtrack.llm.text import BLANKS, map_texts, narrow
 from prodtrack.session import ship_package
 
 SHINGLE_WORDS = 3
@@ -47,9 +47,9 @@ def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"], "fp": [fingerprint(t, size) for t in b["text"]]})
+            yield pd.DataFrame({"doc_id": b["doc_id"].tolist(), "fp": [fingerprint(t, size) for t in b["text"]]})
 
-    return narrow(docs, "doc_id", "text").mapInPandas(run, "doc_id long, fp long")
+    return map_texts(narrow(docs, "doc_id", "text"), run, "fp long")
 
 
 def near_pairs(table: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:

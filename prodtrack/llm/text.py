@@ -1,7 +1,8 @@
 """Column helpers shared by the text operators."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +30,10 @@ def words_of(text: Column) -> Column:
 def narrow(docs: DataFrame, *columns: str) -> DataFrame:
     """Only the columns an operator reads, so that further columns cannot clash with its own."""
     return docs.select(*[F.col(f"`{c}`") for c in columns])
+
+
+def map_texts(docs: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """``doc_id`` and the columns of ``schema`` that ``run`` makes from batches of documents."""
+    # As text, ids stay exact beside missing ones.
+    named = docs.withColumn("doc_id", F.col("doc_id").cast("string"))
+    return named.mapInPandas(run, f"doc_id string, {schema}").withColumn("doc_id", F.col("doc_id").cast("long"))

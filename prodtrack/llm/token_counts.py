@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from prodtrack.llm.byte_bpe import load_ranks
 from prodtrack.llm.simhash import TO_BLANK
-from prodtrack.llm.text import narrow
+from prodtrack.llm.text import map_texts, narrow
 from prodtrack.session import ship_package
 
 REMEMBERED = 400_000
@@ -86,7 +86,7 @@ def count_tokens(docs: DataFrame, rank_file: str) -> DataFrame:
                 part = b.iloc[at:at + 256]
                 texts = [Counter(w for w in (t or "").translate(TO_BLANK).split(" ") if w) for t in part["text"]]
                 counter.learn(set().union(*texts))
-                yield pd.DataFrame({"doc_id": part["doc_id"].array, "n_words": [c.total() for c in texts],
+                yield pd.DataFrame({"doc_id": part["doc_id"].tolist(), "n_words": [c.total() for c in texts],
                                     "n_tokens": [sum(n * counter.known[w] for w, n in c.items()) for c in texts]})
 
-    return narrow(docs, "doc_id", "text").mapInPandas(run, "doc_id long, n_words long, n_tokens long")
+    return map_texts(narrow(docs, "doc_id", "text"), run, "n_words long, n_tokens long")
