@@ -7,8 +7,8 @@ per word and pair, so it does not depend on length, and one threshold decides
 every document.
 
 Everything runs as DataFrame expressions.  Words and pairs are counted in a fixed
-number of hashed buckets over all documents.  The buckets' weights are one array
-that every task holds, so each text is scored where it is read.
+number of hashed buckets over all documents.  The buckets' weights are one string
+that every task holds, a byte each, so each text is scored where it is read.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +22,9 @@ THRESHOLD = -0.06
 PRIOR = 1.0
 # Occurrences at the corpus's own ratio that are added to those of each feature, so that rare ones weigh little.
 SMOOTHING = 30
-# Weights are whole numbers of this size, so that sums do not depend on their order.
-UNIT = 1e-6
+# Weights are whole numbers of steps, at most LIMIT either way; a byte holds one, and sums do not depend on their order.
+STEP = 0.03
+LIMIT = 63
 BUCKETS = 1 << 20
 # Trusted documents that are used at most, chosen by the hash of their id.
 MAX_TRUSTED = 1 << 16
@@ -80,7 +81,7 @@ def bucket(*parts: Column) -> Column:
 
 
 def fit_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row with ``weights``: per bucket, the log ratio of the trusted to the corpus probability, in UNITs.
+    """One row with ``weights``, a character per bucket: the log ratio of the trusted to the corpus probability.
 
     docs: doc_id, text; all of them make up the corpus.  labels: doc_id,
     quality; documents of quality 1 are trusted.  A bucket that occurs once says
@@ -100,19 +101,22 @@ def fit_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ratio = (F.col("good") + SMOOTHING * share) / ((F.col("n") + SMOOTHING) * F.lit(share))
     # The trusted side is mixed with the corpus, so a word that trusted documents
     # happen to lack counts against a text only a little.
-    weight = F.round(F.log((ratio + PRIOR) / (1 + PRIOR)) / UNIT).cast("int")
-    weighed = counted.where((F.col("n") > 1) & F.lit(share > 0)).select("bucket", weight.alias("weight"))
-    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"), F.lit(0).alias("weight"))
-    whole = weighed.union(every).groupBy("bucket").agg(F.sum("weight").cast("int").alias("weight"))
-    placed = F.sort_array(F.collect_list(F.struct("bucket", "weight")))
-    return stored(whole.agg(F.transform(placed, lambda x: x["weight"]).alias("weights")), "bucket-weights")
+    steps = F.greatest(F.least(F.round(F.log((ratio + PRIOR) / (1 + PRIOR)) / STEP), F.lit(LIMIT)), F.lit(-LIMIT))
+    weighed = counted.where((F.col("n") > 1) & F.lit(share > 0)).select("bucket", steps.cast("int").alias("steps"))
+    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"), F.lit(0).alias("steps"))
+    whole = weighed.union(every).groupBy("bucket").agg(F.char(F.sum("steps") + LIMIT + 1).alias("steps"))
+    placed = F.sort_array(F.collect_list(F.struct("bucket", "steps")))
+    return stored(whole.agg(F.array_join(F.transform(placed, lambda x: x["steps"]), "").alias("weights")), "bucket-weights")
 
 
 def score(hashes: Column, weights: Column) -> Column:
     """The mean weight of a text's words and pairs; 0 without words."""
-    both = F.transform(hashes, lambda h, i: F.get(weights, bucket(h)) + F.get(weights, bucket(h, F.get(hashes, i + 1))))
+    def weight(at: Column) -> Column:
+        return F.ascii(F.substring(weights, at + 1, F.lit(1)).cast("string")) - (LIMIT + 1)
+
+    both = F.transform(hashes, lambda h, i: weight(bucket(h)) + weight(bucket(h, F.get(hashes, i + 1))))
     total = F.aggregate(both, F.lit(0).cast("long"), lambda a, x: a + x)
-    return F.round(F.coalesce(F.try_divide(total * UNIT, 2 * F.size(hashes)), F.lit(0.0)), 6)
+    return F.round(F.coalesce(F.try_divide(total * STEP, 2 * F.size(hashes)), F.lit(0.0)), 6)
 
 
 def rate(docs: DataFrame, weights: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS,
@@ -122,7 +126,7 @@ def rate(docs: DataFrame, weights: DataFrame, threshold: float = THRESHOLD, min_
     docs: doc_id, text and any others, which ``row`` keeps.
     """
     # As a constant of the plan: lambda functions cannot hold a subquery.
-    found = F.from_json(F.lit(weights.select(F.to_json("weights")).first()[0]), "array<int>")
+    found = F.lit(weights.first()["weights"]).cast("binary")
 
     def measured(words: Column) -> Column:
         return let(hashes_of(words), lambda hashes: F.struct(
