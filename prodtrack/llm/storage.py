@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from prodtrack.session import shared_dir
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark, name: str) -> str:
     """A path of its own for this run below the shared folder."""
@@ -13,7 +15,16 @@ def new_folder(spark, name: str) -> str:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows written once as Parquet and read back, so that no later step computes them again."""
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """The rows written once as Parquet and read back, so that no later step computes them again.
+
+    Once they are written, Spark drops the shuffle files behind them.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, name)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
