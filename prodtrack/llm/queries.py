@@ -25,7 +25,7 @@ def rank_file(folder: str | None = None) -> str:
 
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets per document: how many of each fixed kind, and where all of them are."""
-    found = secret_scan.scan(table(spark, data_dir, "documents"))
+    found = secret_scan.scan(table(spark, data_dir, "documents"), secret_scan.common_words(rank_file()))
 
     def number(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")

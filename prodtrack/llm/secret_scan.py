@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from prodtrack.llm.byte_bpe import load_ranks
 from prodtrack.llm.text import map_texts, narrow
 from prodtrack.session import ship_package
 
@@ -21,10 +22,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "guess")
 
-# Names that announce a credential, and the value behind them.
+# Names that announce a credential, alone or at the end of a longer name, and the value behind them.
 CONTEXT = re.compile(r"""(?:(?:api|access|auth|private|secret)[_-]?key|pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|login)"""
-                     r"""["']?\x20*(?:(?:[:=]|\bis\b)\x20*)?["']?""", re.I | re.A)
-VALUE = re.compile(r"""[^\s"',;]{6,}""")
+                     r"""(?![a-z-])["']?\x20*(?:(?:[:=]|\bis\b)\x20*)?["']?""", re.I | re.A)
+# An address of a page is no secret, unless it holds a user's password.
+VALUE = re.compile(r"""(?!https?://[^\s@]*(?:\s|$))[^\s"',;]{6,}""", re.I)
 # Frequent parts of guessed passwords and of placeholders.
 WORDS = ("password passwd pass secret token admin root user login welcome letmein monkey dragon master shadow sunshine "
          "princess football baseball superman batman iloveyou trustno hello test example sample changeme default your "
@@ -32,11 +34,18 @@ WORDS = ("password passwd pass secret token admin root user login welcome letmei
          "winter spring autumn love king queen star blue green black white house money computer internet").split()
 KEYBOARD = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
 # A year alone is no date here: it costs less as four digits.
-DATE = re.compile(r"(?:19|20)\d\d[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01])"
-                  r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
+DAY, MONTH, YEAR, SEP = r"(?:0[1-9]|[12]\d|3[01])", r"(?:0[1-9]|1[0-2])", r"(?:19|20)\d\d", "[-/.]?"
+DATE = re.compile("|".join(SEP.join(order) for order in [(YEAR, MONTH, DAY), (DAY, MONTH, YEAR), (MONTH, DAY, YEAR)]))
 MIN_GUESSES = 10.0
 
 
+def common_words(rank_file: str) -> list[str]:
+    """Frequent words, most frequent first: those made for guessing, then the whole words of a byte-level vocabulary."""
+    ranks = load_ranks(rank_file)
+    known = (t[1:].decode().lower() for t in sorted(ranks, key=ranks.get) if len(t) > 3 and t[:1] == b" " and t[1:].isalpha())
+    return list(dict.fromkeys([*WORDS, *known]))
+
+
 class GuessCost:
     """Guesses needed for a value, as a power of ten."""
 
@@ -80,12 +89,16 @@ def find_secrets(text: str | None, cost: GuessCost, min_guesses: float = MIN_GUE
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     fixed = sorted((s, e) for s, _, e in found)
-    end = 0
+    # Values come in order, so one step through the fixed spans serves all of them.
+    end, at, covered = 0, 0, 0
     for m in CONTEXT.finditer(text):
         # A name can be the value of the one before it, as in "login password: ..."; what follows it is a value of its own.
         if m.end() >= end and (value := VALUE.match(text, m.end())):
             start, end = value.span()
-            if not any(s <= start and end <= e for s, e in fixed) and cost(value[0]) >= min_guesses:
+            while at < len(fixed) and fixed[at][0] <= start:
+                covered = max(covered, fixed[at][1])
+                at += 1
+            if end > covered and cost(value[0]) >= min_guesses:
                 found.append((start, 3, end))
     return sorted(found)
 
@@ -93,8 +106,9 @@ def find_secrets(text: str | None, cost: GuessCost, min_guesses: float = MIN_GUE
 def scan(docs: DataFrame, words: list[str] = WORDS, min_guesses: float = MIN_GUESSES) -> DataFrame:
     """One row per document: doc_id and ``secrets``, an array of kind, start and end.
 
-    docs: doc_id, text.  Null texts are empty; repeated rows give repeated
-    results.  ``guess`` spans cover values that no fixed pattern covers whole and
+    docs: doc_id, text.  words: most frequent first, as ``common_words`` lists
+    them.  Null texts are empty; repeated rows give repeated results; an empty
+    table gives an empty result.  ``guess`` spans cover values that no fixed pattern covers whole and
     whose guess cost, a power of ten, reaches ``min_guesses``.
     """
     ship_package(docs.sparkSession)
