@@ -11,6 +11,7 @@ question and its answer, word for word.
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prodtrack.llm.storage import stored
 from prodtrack.llm.text import narrow
 from prodtrack.session import ship_package
 
@@ -45,25 +47,34 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(real), before[np.r_[0, ends]]
 
 
+class Totals(NamedTuple):
+    """Figures of all test items: their number, and the mean and highest number of words."""
+    items: int = 0
+    mean: float = 1.0
+    longest: int = 0
+
+
 class Index:
-    """BM25 postings of test items, weighted so that an item scores 1 against itself."""
+    """BM25 postings of some test items, weighted so that an item scores 1 against itself.
+
+    items: id, text, and in how many of all items each of its words occurs.
+    """
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str, dict[str, int]]], totals: Totals):
         items = sorted(items, key=lambda item: len(item[1]))
-        cuts = [max((m.end() for m in LAST_SENTENCE.finditer(t)), default=len(t)) for _, t in items]
+        cuts = [max((m.end() for m in LAST_SENTENCE.finditer(t)), default=len(t)) for _, t, _ in items]
         # The last sentence is the answer.
-        halves = [half for (_, t), cut in zip(items, cuts) for half in (t[:cut], t[cut:])]
+        halves = [half for (_, t, _), cut in zip(items, cuts) for half in (t[:cut], t[cut:])]
         words, ends = split_words(pa.array(halves, pa.string()))
         numbers: dict[str, int] = {}
         sequence = [numbers.setdefault(w, len(numbers)) for w in words.to_pylist()]
-        spans = [(i, *ends[2 * n:2 * n + 3]) for n, (i, _) in enumerate(items) if ends[2 * n] < ends[2 * n + 2]]
+        spans = [(i, *ends[2 * n:2 * n + 3]) for n, (i, *_) in enumerate(items) if ends[2 * n] < ends[2 * n + 2]]
         self.ids = [i for i, *_ in spans]
         self.parts = [[shingles(s) for s in (sequence[a:b], sequence[b:c]) if s] for _, a, b, c in spans]
         self.terms = pa.array(list(numbers), pa.string())
         texts = [sequence[a:c] for _, a, _, c in spans]
-        self.longest = max(map(len, texts), default=0)
-        held = Counter(t for s in texts for t in set(s))
-        mean = len(sequence) / max(1, len(texts))
+        self.longest = totals.longest
+        held = {numbers[w]: n for *_, words_of in items for w, n in words_of.items()}
         self.highest = np.zeros((len(numbers), -(-len(texts) // BLOCK_ITEMS)), np.float32)
         # Terms of each block, in order, and their weight in each of its items.
         self.blocks: list[tuple[np.ndarray, np.ndarray]] = []
@@ -73,8 +84,8 @@ class Index:
             weights = np.zeros((len(terms), len(some)))
             for i, s in enumerate(some):
                 for t, n in Counter(s).items():
-                    weights[np.searchsorted(terms, t), i] = (np.log(1 + (len(texts) - held[t] + 0.5) / (held[t] + 0.5))
-                                                             * n * (K1 + 1) / (n + K1 * (1 - B + B * len(s) / mean)))
+                    weights[np.searchsorted(terms, t), i] = (np.log(1 + (totals.items - held[t] + 0.5) / (held[t] + 0.5))
+                                                             * n * (K1 + 1) / (n + K1 * (1 - B + B * len(s) / totals.mean)))
             weights /= weights.sum(axis=0)
             self.highest[terms, begin // BLOCK_ITEMS] = weights.max(axis=1)
             self.blocks.append((terms, weights))
@@ -132,34 +143,53 @@ def leaks(texts: pa.Array, index: Index, min_score: float, min_overlap: float) -
     return found
 
 
-def index_blocks(items: DataFrame, block_bytes: int = INDEX_BYTES) -> Iterator[list[tuple[int, str]]]:
-    """The test items in lists of bounded size, streamed to the driver."""
+def with_words(items: DataFrame) -> DataFrame:
+    """Distinct test items that have words, with these words in order."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            words, ends = split_words(b["text"])
+            yield pa.RecordBatch.from_arrays([b["item_id"], b["text"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words)],
+                                             names=["item_id", "text", "words"])
+
+    return (narrow(items, "item_id", "text").distinct()
+            .mapInArrow(run, "item_id long, text string, words array<string>").where(F.size("words") > 0))
+
+
+def index_blocks(listed: DataFrame, block_bytes: int) -> Iterator[list[tuple[int, str, dict[str, int]]]]:
+    """The test items, each with its words' numbers of items, in lists of bounded size, streamed to the driver."""
+    words = listed.select("item_id", "text", F.explode(F.array_distinct("words")).alias("word"))
+    known = words.join(words.groupBy("word").agg(F.count("*").alias("n")), "word")
+    rows = known.groupBy("item_id", "text").agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("held"))
     block, size = [], 0
-    for r in narrow(items, "item_id", "text").where("text is not null").distinct().orderBy("item_id", "text").toLocalIterator():
+    for r in rows.orderBy("item_id", "text").toLocalIterator():
         if block and size + len(r["text"]) > block_bytes:
             yield block
             block, size = [], 0
-        block.append((r["item_id"], r["text"]))
+        block.append((r["item_id"], r["text"], r["held"]))
         size += len(r["text"])
     yield block
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, min_overlap: float = MIN_OVERLAP) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, min_overlap: float = MIN_OVERLAP,
+               block_bytes: int = INDEX_BYTES) -> DataFrame:
     """One row per document and test item found in it: doc_id, item_id, ``score``, ``question`` and ``answer`` overlap.
 
     docs: doc_id, text.  items: item_id, text.  All documents are held against
-    every block of the index.  Null and empty texts hold nothing; repeated rows
+    every block of the index, whose size changes no score.  Null and empty texts hold nothing; repeated rows
     give repeated results; without items the result is empty.
     """
     spark = docs.sparkSession
     ship_package(spark)
     docs = narrow(docs, "doc_id", "text")
+    listed = stored(with_words(items), "test-items")
+    size = F.size("words")
+    totals = Totals(*listed.agg(F.count("*"), F.coalesce(F.avg(size), F.lit(1.0)), F.coalesce(F.max(size), F.lit(0))).first())
     result = None
-    for block in index_blocks(items):
+    for block in index_blocks(listed, block_bytes):
         shared = spark.sparkContext.broadcast(block)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index = Index(shared.value)
+            index = Index(shared.value, totals)
             for b in batches:
                 for at in range(0, len(b), SOME_DOCUMENTS):
                     part = b.slice(at, SOME_DOCUMENTS)
