@@ -70,12 +70,12 @@ BACKLOG = ["backlog", "backlog_kpis", "backlog_by_line", "backlog_by_product", "
            "top_backlog_products", "fifo_queue", "backlog_drilldown", "backlog_trend", "backlog_age_buckets"]
 
 FOLDED = ["apply_declarations", "upsert_actuals", "declaration_outcome_summary", "declaration_lateness",
-          "export_actuals_sheet"]
+          "export_actuals_sheet", "suspect_declared_quantities"]
 
 PLAIN = ["ingest_products", "ingest_schedules", "load_actuals", "master_duplicate_codes", "actuals_key_conflicts",
          "schedule_coverage", "available_dates", "available_lines", "line_name_variants", "unknown_schedule_codes",
          "duplicate_documents", "schedule_date_conflicts", "unresolved_schedule_dates", "invalid_quantities",
-         "orphan_actuals", "date_labels", "product_labels"]
+         "orphan_actuals", "date_labels", "product_labels", "plant_completion_rollup"]
 LISTING = ["bad_schedule_files", "schedule_manifest", "validate_inputs"]
 
 HISTORY = ["daily_board_history", "status_counts_by_day", "line_summary_history"]

@@ -18,7 +18,7 @@ from prodtrack.sources.tables import read_table
 from prodtrack.streaming.declarations import DeclarationStream
 from prodtrack.streaming.schedules import ScheduleStream
 from prodtrack.operators import plan
-from prodtrack.operators.filters import as_date, earliest_due_date, latest_due_date, resolve_day
+from prodtrack.operators.filters import as_date, earliest_due_date, filter_overdue, latest_due_date, resolve_day
 from prodtrack.plans import backlog, daily, declarations, nightly, progress, quality, recording
 from prodtrack.sources import actuals, files, products, schedules, sinks, workbooks
 from prodtrack.sources.stored import new_folder, write_table
@@ -145,6 +145,17 @@ def unplanned_production(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.unplanned_production(*_clean(spark, data_dir))
 
 
+def plant_completion_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return progress.plant_completion_rollup(*_clean(spark, data_dir))
+
+
+def progress_with_workshops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Progress per product-date with the plans in whole workbook files counted too."""
+    master, schedule, totals = _clean(spark, data_dir)
+    workshops, _ = workbooks.read_schedule_workbooks(read_table(spark, data_dir, "workbook_files"))
+    return progress.progress_with_workshops(master, schedule, workshops, totals)
+
+
 def plan_by_product_date(spark: SparkSession, data_dir: str) -> DataFrame:
     master, schedule, _ = _clean(spark, data_dir)
     return plan.plan_by_product_date(schedule, master)
@@ -253,6 +264,21 @@ def upsert_actuals(spark: SparkSession, data_dir: str, folder: str | None = None
     return write_table(merged, f"{folder or new_folder(spark, 'merged')}/totals")
 
 
+def suspect_declared_quantities(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
+    return declarations.suspect_declared_quantities(read_table(spark, data_dir, "declarations"), _applied(spark, data_dir), factor)
+
+
+def backlog_clearing_forecast(spark: SparkSession, data_dir: str, as_of=None, days: int = 28) -> DataFrame:
+    """Forecast for the backlog left by all declarations (default: the day after the latest scheduled day)."""
+    master, schedule, totals = _clean(spark, data_dir)
+    as_of = F.date_add(latest_due_date(schedule), 1) if as_of is None else F.lit(as_date(as_of))
+    # Stored, since both the totals and the pace come from it.
+    applied = write_table(_applied(spark, data_dir), f"{new_folder(spark, 'applied')}/declarations")
+    merged = declarations.upsert_actuals(totals, declarations.totals_updates(applied))
+    rows = filter_overdue(backlog.pending_rows(master, schedule, merged), as_of)
+    return backlog.backlog_clearing_forecast(rows, applied, master, as_of, days)
+
+
 def declaration_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return declarations.declaration_outcome_summary(_applied(spark, data_dir))
 
@@ -302,6 +328,14 @@ def load_actuals(spark: SparkSession, data_dir: str, folder: str | None = None)
     return write_table(totals, f"{folder or new_folder(spark, 'clean')}/totals")
 
 
+def repair_actuals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Stores totals with repaired record keys in ``folder``, beside the sheet rows beyond repair, and returns the totals."""
+    folder = folder or new_folder(spark, "repaired")
+    totals, lost = actuals.repair_actuals(read_table(spark, data_dir, "actual_rows"))
+    write_table(lost, f"{folder}/quarantine")
+    return write_table(totals, f"{folder}/totals")
+
+
 def ingest_workbook_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Reads whole workbook files into a clean schedule, stores it with the list of unreadable ones and returns it."""
     folder = folder or new_folder(spark, "workbooks")

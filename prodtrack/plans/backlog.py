@@ -225,3 +225,26 @@ def backlog_age_buckets(rows: DataFrame, as_of) -> DataFrame:
         F.count(F.lit(1)).alias("items"),
         F.sum("pending_batches").alias("pending_batches"),
         F.bround(F.sum("pending_qty_dec"), 2).cast("double").alias("pending_qty"))
+
+
+def backlog_clearing_forecast(rows: DataFrame, applied: DataFrame, clean_master: DataFrame, as_of: Column, days: int = 28) -> DataFrame:
+    """Days until each overdue product-date is made up if its line keeps its pace and takes the oldest work first.
+
+    rows: the backlog at ``as_of``.  The pace is what was declared and accepted
+    for the line's products on the ``days`` days before.
+    """
+    if days < 1:
+        raise ValueError("days must be 1 or more")
+    # Summed over dates first, so that a line's whole queue never lies in one group.
+    dates = rows.groupBy("line", "due_date").agg(F.sum("pending_batches").alias("own"))
+    before = F.sum("own").over(Window.partitionBy("line").orderBy("due_date")) - F.col("own")
+    within = F.sum("pending_batches").over(Window.partitionBy("line", "due_date").orderBy("code"))
+    queue = (rows.join(dates.select("line", "due_date", before.alias("before")), ["line", "due_date"])
+             .withColumn("queue_batches", F.col("before") + within))
+    declared = F.col("declared_at").cast("date")
+    recent = applied.where((F.col("outcome") == "accepted") & (declared < as_of) & (declared >= F.date_sub(as_of, days)))
+    pace = (recent.groupBy("code").agg(F.sum("batches").alias("made")).join(clean_master.select("code", "line"), "code")
+            .groupBy("line").agg(F.sum("made").alias("pace")))
+    return (queue.join(pace, "line", "left").withColumn("pace_batches", F.coalesce("pace", _zero_long()))
+            .select("due_date", "code", "line", "pending_batches", "queue_batches", "pace_batches",
+                    F.expr(f"(queue_batches * {days} + pace - 1) div pace").alias("days_to_clear")))

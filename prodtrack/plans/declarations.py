@@ -292,3 +292,19 @@ def operator_work_list(clean_master: DataFrame, clean_schedule: DataFrame, total
         production_status("plan_batches", "total_batches").alias("status"),
         "plan_batches", F.col("total_batches").alias("actual_batches"), left.alias("pending_batches"),
         qty_left.cast("double").alias("pending_qty"), left.alias("max_batches"), most.cast("double").alias("max_qty"))
+
+
+def suspect_declared_quantities(declarations: DataFrame, applied: DataFrame, factor: float = 5.0) -> DataFrame:
+    """Declarations whose quantity per batch is ``factor`` times the product's median or more, or as far below it.
+
+    Those without batches or quantity take no part.  Copies count once.
+    """
+    if factor <= 1:
+        raise ValueError("factor must lie above 1")
+    unit = F.col("qty").cast("double") / F.col("batches")
+    comparable = (F.col("batches") >= 1) & (F.col("qty") > 0)
+    usual = (declarations.where(comparable).dropDuplicates(["seq"]).select("code", unit.alias("unit_qty"))
+             .groupBy("code").agg(F.median("unit_qty").alias("usual_qty")))
+    far = (F.col("unit_qty") >= factor * F.col("usual_qty")) | (F.col("unit_qty") <= F.col("usual_qty") / factor)
+    return (applied.where(comparable).withColumn("unit_qty", unit).join(usual, "code").where(far)
+            .select("seq", "due_date", "code", "batches", "qty", "unit_qty", "usual_qty", "outcome"))

@@ -6,7 +6,7 @@ row (overproduction never offsets a shortfall elsewhere), ignores production
 without a schedule row and gives a null percent for a zero plan.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prodtrack.functions.labels import batch_progress_text, pct_text
@@ -204,3 +204,50 @@ def unplanned_production(clean_master: DataFrame, clean_schedule: DataFrame, tot
 __all__ = ["progress_rows", "progress_detail", "progress_kpis", "progress_by_date", "progress_by_line", "weekly_line_completion",
            "progress_band_counts", "completion_percentiles_by_line", "quantity_variance_by_product",
            "overproduction_report", "unplanned_production", "known_products"]
+
+
+ROLLUP_LEVELS = {0: "month", 1: "line", 3: "plant", 7: "total"}
+
+
+def plant_completion_rollup(clean_master: DataFrame, clean_schedule: DataFrame, totals: DataFrame) -> DataFrame:
+    """Finished share of each plant's plan per line and month, with subtotals per line, per plant and over all.
+
+    A planned batch counts as finished when nothing is pending for its product and date, over all plants.
+    """
+    per_plant = (clean_schedule.where(F.col("due_date").isNotNull() & F.col("doc_no").isNotNull())
+                 .groupBy("due_date", "code", "folder").agg(F.count("*").alias("batches")))
+    named = clean_master.where(F.col("code").isNotNull() & F.col("product").isNotNull() & F.col("line").isNotNull()).select("code", "line")
+    # At most one row per plant in a group.
+    everywhere = F.sum("batches").over(Window.partitionBy("due_date", "code"))
+    rows = attach_totals(per_plant.withColumn("plan", everywhere).join(named, "code"), totals)
+    per_code = rows.groupBy("folder", "line", F.trunc("due_date", "month").alias("month"), "code").agg(
+        F.sum("batches").alias("plan"), F.sum(F.when(F.col("total_batches") >= F.col("plan"), F.col("batches")).otherwise(0)).alias("finished"))
+    level = F.element_at(F.create_map(*[F.lit(x) for pair in ROLLUP_LEVELS.items() for x in pair]), F.grouping_id().cast("int"))
+    return (per_code.rollup("folder", "line", "month")
+            .agg(level.alias("level"), F.count_distinct("code").alias("products"), F.sum("plan").alias("plan_batches"),
+                 F.sum("finished").alias("finished_batches"))
+            .select("level", "folder", "line", "month", "products", "plan_batches", "finished_batches",
+                    completion_pct("finished_batches", "plan_batches").alias("pct")))
+
+
+def progress_with_workshops(clean_master: DataFrame, plants: DataFrame, workshops: DataFrame, totals: DataFrame) -> DataFrame:
+    """Plan against production per product-date with the workshops' plan beside the plants'.
+
+    plants, workshops: clean schedules.  ``explained_batches`` is the part of the
+    plants' surplus that the workshops' plan accounts for.
+    """
+    def rows(schedule: DataFrame, plant: bool) -> DataFrame:
+        return schedule.select("due_date", "code", "doc_no", "qty", F.lit(plant).alias("plant"))
+
+    planned = F.col("doc_no").isNotNull()
+    per_key = (rows(plants, True).union(rows(workshops, False)).where(F.col("due_date").isNotNull()).groupBy("due_date", "code")
+               .agg(F.count_if(planned & F.col("plant")).alias("plant_batches"), F.count_if(planned & ~F.col("plant")).alias("workshop_batches"),
+                    F.sum("qty").alias("plan_qty")))
+    named = clean_master.where(F.col("code").isNotNull() & F.col("product").isNotNull() & F.col("line").isNotNull())
+    zero, plan = F.lit(0).cast("long"), F.col("plant_batches") + F.col("workshop_batches")
+    return (attach_totals(per_key.join(named.select("code", "product", "line"), "code"), totals)
+            .withColumn("surplus_batches", F.greatest(F.col("total_batches") - plan, zero))
+            .select("due_date", "code", "product", "line", "plant_batches", "workshop_batches", "plan_qty",
+                    F.col("total_batches").alias("actual_batches"), F.greatest(plan - F.col("total_batches"), zero).alias("pending_batches"),
+                    "surplus_batches",
+                    (F.greatest(F.col("total_batches") - F.col("plant_batches"), zero) - F.col("surplus_batches")).alias("explained_batches")))

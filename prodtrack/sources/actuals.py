@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from prodtrack.functions.cells import key_code, key_date
+from prodtrack.functions.cells import key_code, key_date, record_key
 from prodtrack.schemas import QTY
 from prodtrack.sources.sinks import EXACT_CSV
 
@@ -57,6 +57,34 @@ def actuals_key_conflicts(actual_rows: DataFrame) -> DataFrame:
                     "kept_qty"))
 
 
+# A date with dashes or slashes, one or two bars, then the code.
+DAMAGED_KEY = r"(?s)^([0-9]{4})([-/])([0-9]{2})\2([0-9]{2})[|]{1,2}([^|].*)"
+
+
+def repair_actuals(actual_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Totals per product-date with damaged or missing record keys repaired, and the sheet rows beyond repair.
+
+    Date and code come from the key if it can still be read, otherwise from the
+    row's own columns.  Codes that lost leading zeros get them back.  The highest
+    sheet row of a product-date wins; ``repaired`` says that its key was not in order.
+    """
+    def part(n: int):
+        return F.regexp_extract("record_key", DAMAGED_KEY, n)
+
+    key_day = F.concat_ws("-", part(1), part(3), part(4)).try_cast("date")
+    rows = actual_rows.withColumns({"day": F.coalesce(key_day, "due_date"), "item": F.when(key_day.isNotNull(), part(5)).otherwise(F.col("code"))})
+    known = F.col("day").isNotNull() & F.coalesce(F.col("item") != "", F.lit(False))
+    code = F.when(F.col("item").rlike(r"^[0-9]{1,7}\z"), F.lpad("item", 8, "0")).otherwise(F.col("item"))
+    found = rows.where(known).select(
+        "row_no", F.col("day").alias("due_date"), code.alias("code"), F.col("record_key").alias("written"),
+        F.coalesce("actual_batches", F.lit(0).cast("long")).alias("actual_batches"),
+        F.coalesce("actual_qty", F.lit(0).cast(QTY)).alias("actual_qty"), "updated_at")
+    found = found.withColumn("repaired", ~F.col("written").eqNullSafe(record_key("due_date", "code")))
+    values = ["actual_batches", "actual_qty", "updated_at", "repaired"]
+    totals = found.groupBy("due_date", "code").agg(*[F.max_by(c, "row_no").alias(c) for c in values])
+    return totals.select(record_key("due_date", "code").alias("record_key"), "due_date", "code", *values), rows.where(~known).select(*actual_rows.columns)
+
+
 def rows_for_day(actual_rows: DataFrame, day: str) -> DataFrame:
     """Sheet rows whose key can name ``day`` ('YYYY-MM-DD||...'), pushed to the scan."""
     return actual_rows.where(F.col("record_key").startswith(f"{day}||"))
