@@ -26,7 +26,7 @@ PIECES = regex.compile(PATTERN)
 # A space before a visible character always begins a piece, so the stretches
 # between such places can be split, and remembered, on their own.
 STRETCHES = re.compile(r"(?<=\S)(?= \S)")
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 64
 # Long pieces begin with the stored tokens of their first bytes.
 PREFIX = 8
