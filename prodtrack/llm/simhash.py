@@ -66,7 +66,8 @@ def near_pairs(table: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     probes = (table.select(F.col("fp").alias("a"), F.explode(halves).alias("x")).select("a", "x.*")
               .select("a", "half", "bits", F.explode(ball).alias("flip"))
               .select("a", "half", F.col("bits").bitwiseXOR(F.col("flip")).alias("bits")))
-    return (probes.join(entries, ["half", "bits"]).where("a < b")
+    # Spark takes a table for as small as it was before its arrays were exploded, and would broadcast all the variants.
+    return (probes.join(entries.hint("merge"), ["half", "bits"]).where("a < b")
             .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b").distinct())
 
 
@@ -88,4 +89,5 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int =
                .select("fp", "first", F.coalesce("component", "fp").alias("component")))
     lowest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     classes = grouped.join(lowest, "component").select("fp", "component_id")
-    return prints.join(classes, "fp").select("doc_id", "fp", "component_id")
+    # Every fingerprint has a class; in a left join, Spark never broadcasts the table that has a row per document.
+    return prints.join(classes, "fp", "left").select("doc_id", "fp", "component_id")
