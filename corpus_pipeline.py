@@ -35,6 +35,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     rows = keyed.groupBy(KEY).agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
     first = stored(rows.join(groups.distinct(), KEY).groupBy("component_id")
                    .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", KEY, "n")).alias("x")).select(f"x.{KEY}", "x.n"), "first-copies")
+    # Spark takes this table, a row per group, for as small as its file and would broadcast it.
+    first = first.hint("merge")
     # Only rows that are repeated as they stand need to be told apart.
     once = keyed.join(first.where("n = 1"), KEY, "left_semi")
     repeated = keyed.join(first.where("n > 1"), KEY, "left_semi").dropDuplicates([KEY])
