backlog_trend: read the pending product-dates once

Symptom: backlog_trend moved 293 MB through shuffles for 0.07 GB of input tables.
Evidence: new work per due date and the first pending date per product were two aggregates of the same rows with different columns, so Spark read, joined and shuffled the schedule and the totals once for each.
Fix: one aggregate with two grouping sets gives both, and the full join that brought them together is gone.
Effect: at 1 GB of input CPU 872 -> 593 s, shuffle 3.01 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.53 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 512 -> 520 MB; at 6 GB of input CPU 4410 -> 2430 s, shuffle 18.31 -> 11.64 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 3.16 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 956 -> 688 MB; with hot keys, at 1 GB of input CPU 904 -> 599 s, shuffle 3.03 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.52 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 512 -> 520 MB.

@@ -180,15 +180,12 @@ def backlog_trend(pending: DataFrame, start, end) -> DataFrame:
     end_c = end if isinstance(end, Column) else F.lit(end).cast("date")
     days = (pending.sparkSession.range(1)
             .select(F.explode(F.when(start_c <= end_c, F.sequence(start_c, end_c))).alias("as_of")))
-    per_date = pending.groupBy("due_date").agg(
-        F.sum("pending_batches").alias("b"), F.sum("pending_qty_dec").alias("q"))
-    first_due = pending.groupBy("code").agg(F.min("due_date").alias("due_date")) \
-        .groupBy("due_date").agg(F.count(F.lit(1)).alias("p"))
-    events = (per_date.join(first_due, "due_date", "full")
-              .select(F.date_add("due_date", 1).alias("as_of"), F.lit(1).alias("d"),
-                      F.coalesce("b", _zero_long()).alias("b"),
-                      F.coalesce("q", F.lit(0).cast("decimal(28,4)")).alias("q"),
-                      F.coalesce("p", _zero_long()).alias("p")))
+    # Both kinds of events come from one pass over the pending rows: p is 1 for a product's first date and 0 for a due date.
+    events = (pending.groupingSets([["due_date"], ["code"]], "due_date", "code")
+              .agg(F.grouping("due_date").cast("long").alias("p"), F.min("due_date").alias("due"),
+                   F.sum("pending_batches").alias("b"), F.sum("pending_qty_dec").alias("q"))
+              .select(F.date_add("due", 1).alias("as_of"), (1 - F.col("p")).alias("d"),
+                      F.when(F.col("p") == 0, F.col("b")).alias("b"), F.when(F.col("p") == 0, F.col("q")).alias("q"), "p"))
     # Events due on or before the first day are all already counted on it.
     clamped = (events.where(F.col("as_of") <= end_c)
                .select(F.greatest(F.col("as_of"), start_c).alias("as_of"), "d", "b", "q", "p")

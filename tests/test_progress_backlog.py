@@ -103,6 +103,22 @@ def test_trend_never_decreases(spark, sf001):
                      checksql.backlog("backlog_trend", start="2024-01-01", end="2024-07-10"))
 
 
+def test_trend_reads_the_pending_rows_once(spark, scratch):
+    from datetime import date
+    from decimal import Decimal
+
+    from prodtrack.plans import backlog
+
+    rows = [("A", 1, 2), ("A", 3, 4), ("A", 3, 4), ("B", 3, 1), (None, 2, 5), ("C", None, 7), ("D", 5, 9)]
+    made = spark.createDataFrame([(c, d and date(2024, 1, d), n, Decimal(n)) for c, d, n in rows],
+                                 "code string, due_date date, pending_batches long, pending_qty_dec decimal(28,4)")
+    made.write.parquet(f"{scratch}/pending")
+    trend = backlog.backlog_trend(spark.read.parquet(f"{scratch}/pending"), "2024-01-01", "2024-01-05")
+    assert [tuple(r)[1:] for r in trend.orderBy("as_of").collect()] == [
+        (0, 0, 0, 0.0), (1, 1, 2, 2.0), (2, 2, 7, 7.0), (3, 3, 16, 16.0), (3, 3, 16, 16.0)]
+    assert trend._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
 def test_surplus_covers_the_oldest_dates(spark):
     from datetime import date
     from decimal import Decimal
