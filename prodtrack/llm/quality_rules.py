op5: count neighbouring word buckets in one row

Symptom: the quality rules moved 419 MB through shuffles for 0.51 GB of documents, 390 MB of it while counting words.
Evidence: each task that reads text finds nearly all of the 2^20 buckets, so 32 tasks sent 31.7 million rows, each with its own key.
Fix: eight neighbouring buckets share a row and its key until they are added up; the counts stay the same.
Effect: at 0.6 GB of input CPU 763 -> 723 s, shuffle 0.21 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 105 -> 42 MB; at 6 GB of input CPU 5692 -> 5199 s, shuffle 0.65 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 80 -> 76 s, peak JVM execution memory of a task 105 -> 42 MB; with hot keys, at 0.6 GB of input CPU 352 -> 343 s, shuffle 0.17 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 105 -> 42 MB.

@@ -26,6 +26,8 @@ SMOOTHING = 30
 STEP = 0.03
 LIMIT = 63
 BUCKETS = 1 << 20
+# So many neighbouring buckets are counted in one row.
+NEIGHBOURS = 8
 # Trusted documents that are used at most, chosen by the hash of their id.
 MAX_TRUSTED = 1 << 16
 MIN_WORDS = 50
@@ -80,6 +82,23 @@ def bucket(*parts: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit(len(parts)), *parts), F.lit(BUCKETS)).cast("int")
 
 
+def count_buckets(found: DataFrame) -> DataFrame:
+    """How often each bucket occurs, as ``n``, and how often in trusted documents, as ``good``.
+
+    found: bucket, and trusted, which is null outside trusted documents.  A task
+    that reads much text finds nearly all buckets and sends counts for each.
+    Neighbours share a row and its key, which takes about half the space.
+    """
+    place = F.col("bucket") % NEIGHBOURS
+    # Keys without gaps, which Spark's hash tables find faster than multiples.
+    together = found.withColumn("part", F.expr(f"int(bucket div {NEIGHBOURS})")).groupBy("part").agg(
+        *[F.count(F.when(place == i, 1)).alias(f"n{i}") for i in range(NEIGHBOURS)],
+        *[F.count(F.when(place == i, F.col("trusted"))).alias(f"good{i}") for i in range(NEIGHBOURS)])
+    return together.select(F.inline(F.array(*[
+        F.struct((F.col("part") * NEIGHBOURS + i).alias("bucket"), F.col(f"n{i}").alias("n"), F.col(f"good{i}").alias("good"))
+        for i in range(NEIGHBOURS)]))).where("n > 0")
+
+
 def fit_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row with ``weights``, a character per bucket: the log ratio of the trusted to the corpus probability.
 
@@ -94,8 +113,8 @@ def fit_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # Each word in a row with its successor, so that counting runs as compiled code.
     pairs = words.select("trusted", F.inline(F.arrays_zip(
         F.col("words").alias("word"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("next"))))
-    counted = stored(pairs.select("trusted", F.explode(F.array(bucket(F.col("word")), bucket(F.col("word"), F.col("next")))).alias("bucket"))
-                     .groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("good")), "bucket-counts")
+    found = pairs.select("trusted", F.explode(F.array(bucket(F.col("word")), bucket(F.col("word"), F.col("next")))).alias("bucket"))
+    counted = stored(count_buckets(found), "bucket-counts")
     total, good = counted.agg(F.sum("n"), F.sum("good")).first()
     share = (good or 0) / (total or 1)
     ratio = (F.col("good") + SMOOTHING * share) / ((F.col("n") + SMOOTHING) * F.lit(share))
